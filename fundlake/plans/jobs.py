@@ -6,15 +6,18 @@ and applies one report. Everything is lazy; the caller decides the sink.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators import profiling
 from fundlake.operators.validation import missing_children, referential_integrity_report
-from fundlake.plans import funds, investors, kpis, portfolio, timeseries
+from fundlake.plans import funds, investors, kpis, pipeline, portfolio, timeseries
 from fundlake.plans.catalog import Landing
 from fundlake.plans.cleaners import income_bounds
 from fundlake.schemas import DATASETS, FUND_CHILDREN
+from fundlake.session import scratch_path
 from fundlake.sources import nav_feed
 
 FM, SP, TX = "fund_master", "scheme_performance", "investor_transactions"
@@ -345,3 +348,48 @@ def nav_feed_summary(spark: SparkSession, root: str) -> DataFrame:
 def nav_feed_merge(spark: SparkSession, root: str) -> DataFrame:
     land = Landing(spark, root)
     return nav_feed.merge_nav_feed(land.clean(NAV), nav_feed.flatten_nav_feed(land.raw("nav_feed")))
+
+
+# --- batch pipeline -------------------------------------------------------------------------------
+
+
+def _run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run's outputs under the shared checkpoint folder."""
+    return scratch_path(spark, f"{job}-{uuid.uuid4().hex}")
+
+
+def cleaning_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Clean every dataset of the landing folder into a run folder; rows in and out per dataset."""
+    return pipeline.run_cleaning(spark, root, _run_folder(spark, "cleaning-run"))
+
+
+def cleaning_audit_log(spark: SparkSession, root: str) -> DataFrame:
+    return pipeline.audit_log(spark, root)
+
+
+def basic_clean_datasets(spark: SparkSession, root: str) -> DataFrame:
+    return pipeline.basic_clean(spark, root, _run_folder(spark, "basic-clean"))
+
+
+def load_fund_tables(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return pipeline.load_tables(spark, {n: land.clean(n) for n in DATASETS}, _run_folder(spark, "load"))
+
+
+def load_contract_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return pipeline.load_with_quarantine(land.clean(TX), land.clean(FM), _run_folder(spark, "quarantine"))
+
+
+def fund_code_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of every requested code change; the changed tables are written to a run folder."""
+    land = Landing(spark, root)
+    children = {c: land.clean(c) for c in FUND_CHILDREN}
+    outcomes = pipeline.code_change_outcomes(land.raw("fund_code_changes"), land.clean(FM), children)
+    pipeline.apply_code_changes(outcomes, land.clean(FM), children, _run_folder(spark, "code-changes"))
+    return outcomes
+
+
+def star_schema_build(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return pipeline.build_star_schema(spark, {n: land.clean(n) for n in DATASETS}, _run_folder(spark, "star"))
