@@ -19,6 +19,7 @@ from fundlake.plans.cleaners import income_bounds
 from fundlake.schemas import DATASETS, FUND_CHILDREN
 from fundlake.session import scratch_path
 from fundlake.sources import nav_feed
+from fundlake.streaming import ingest
 
 FM, SP, TX = "fund_master", "scheme_performance", "investor_transactions"
 NAV, PH, AUM = "nav_history", "portfolio_holdings", "aum_by_fund_house"
@@ -393,3 +394,31 @@ def fund_code_cascade(spark: SparkSession, root: str) -> DataFrame:
 def star_schema_build(spark: SparkSession, root: str) -> DataFrame:
     land = Landing(spark, root)
     return pipeline.build_star_schema(spark, {n: land.clean(n) for n in DATASETS}, _run_folder(spark, "star"))
+
+
+# --- streaming ------------------------------------------------------------------------------------
+
+
+def transaction_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed transactions through the cleaner into a clean table; the stored rows."""
+    run = _run_folder(spark, "tx-stream")
+    target = f"{run}/investor_transactions"
+    ingest.ingest_transactions(spark, f"{root.rstrip('/')}/{TX}.parquet", target, f"{run}/checkpoint")
+    return ingest.read_batches(spark, target)
+
+
+def nav_feed_stream_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed feed documents into the clean NAV history; the stored NAV table."""
+    run = _run_folder(spark, "nav-stream")
+    target = f"{run}/nav_history"
+    history = Landing(spark, root).clean(NAV)
+    ingest.merge_nav_feed_stream(spark, f"{root.rstrip('/')}/nav_feed.parquet", history, target, f"{run}/checkpoint")
+    return ingest.read_batches(spark, target)
+
+
+def daily_flow_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Running daily totals per transaction type, maintained by a stateful stream; the final table."""
+    run = _run_folder(spark, "daily-flows")
+    target = f"{run}/daily_flows"
+    ingest.daily_flows_stream(spark, f"{root.rstrip('/')}/{TX}.parquet", target, f"{run}/checkpoint")
+    return spark.read.parquet(target)
