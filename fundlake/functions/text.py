@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.util import col_of
 
-# Leading or trailing white space: blanks, tabs, line breaks and the Unicode
-# space characters (no-break space, em space, ...). `trim` alone keeps tabs.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode white-space characters: tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark, en quad
+# to hair space (U+2000-U+200A), line separator, paragraph separator, narrow
+# no-break space, medium mathematical space, ideographic space.
+# `trim` alone removes only blanks, so tabs and no-break spaces would survive.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Zero-width boundaries on both sides of every non-letter character, so a
 # split yields runs of letters and single non-letters.
@@ -18,17 +25,25 @@ _LETTER_RUN_BOUNDARY = r"(?<=\P{L})|(?=\P{L})"
 
 def trim_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space; NULL stays NULL."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def title_case(c: Column | str) -> Column:
     """Each run of letters starts upper case, the rest lower case.
 
     ``NetBanking`` becomes ``Netbanking`` and ``net-banking`` becomes
-    ``Net-Banking``. Spark's ``initcap`` alone only splits on spaces.
+    ``Net-Banking``. Spark's ``initcap`` alone only splits on spaces, so it is
+    used directly only for text of letters and blanks; text without letters is
+    unchanged; anything else is split into letter runs first.
     """
-    pieces = F.split(col_of(c), _LETTER_RUN_BOUNDARY)
-    return F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
+    x = col_of(c)
+    pieces = F.split(x, _LETTER_RUN_BOUNDARY)
+    general = F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
+    return (
+        F.when(~x.rlike(r"\p{L}"), x)
+        .when(~x.rlike(r"[^\p{L} ]"), F.initcap(x))
+        .otherwise(general)
+    )
 
 
 def trigram_set(c: Column | str) -> Column:

@@ -10,7 +10,7 @@ needs the clean table pays nothing for them.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,15 +50,27 @@ INCOME_PERCENTILES = (0.01, 0.99)
 DEFAULT_AS_OF = dt.date(2025, 12, 31)
 
 TRANSACTION_LABELS = ("transaction_type", "city_tier", "age_group", "gender", "payment_mode", "kyc_status")
+UPPER_LABELS = ("transaction_type", "city_tier")
 
 
-@dataclass
 class Cleaned:
-    """A clean table together with the audit findings of producing it."""
+    """A clean table together with the audit findings of producing it.
 
-    name: str
-    table: DataFrame
-    audit: DataFrame
+    The audit is built on first use: reports that only need the clean table
+    never pay for planning the audit aggregations.
+    """
+
+    def __init__(self, name: str, table: DataFrame, audit: Callable[[], DataFrame]):
+        self.name = name
+        self.table = table
+        self._audit_fn = audit
+        self._audit: DataFrame | None = None
+
+    @property
+    def audit(self) -> DataFrame:
+        if self._audit is None:
+            self._audit = self._audit_fn()
+        return self._audit
 
 
 def _trim_rules(raw: DataFrame, cols: list[str]) -> list[Rule]:
@@ -88,56 +100,58 @@ def clean_fund_master(raw: DataFrame) -> Cleaned:
     parsed = strip_columns(raw, strings).withColumn("launch_date", parse_date("launch_date"))
     table = keep_first(parsed, ["amfi_code"]).select(*clean_columns("fund_master"))
 
-    before = raw.withColumn("_launch", parse_date("launch_date"))
-    plan = trim_ws("plan")
-    expense = F.col("expense_ratio_pct")
-    rules = _trim_rules(raw, strings) + [
-        Rule(
-            "launch_date",
-            "DATE_PARSE_ERROR",
-            F.count_if(F.col("launch_date").isNotNull() & F.col("_launch").isNull()),
-            "Could not parse {n} launch dates",
-        ),
-        Rule(
-            "expense_ratio_pct",
-            "OUTLIER_DETECTED",
-            F.count_if(~F.coalesce(expense.between(0, MAX_EXPENSE_RATIO), F.lit(True))),
-            "{n} expense ratios outside 0..2.5",
-        ),
-        Rule(
-            "plan",
-            "ENUM_VIOLATION",
-            F.count_if(~in_set(plan, PLANS)),
-            "{n} plans not in Direct/Regular",
-            sample=sample_values(plan, ~in_set(plan, PLANS)),
-        ),
-    ]
-    first = findings("fund_master", before, rules)
-    dedupe = findings(
-        "fund_master",
-        row_counts(raw, table),
-        [
+    def build_audit() -> DataFrame:
+        before = raw.withColumn("_launch", parse_date("launch_date"))
+        plan = trim_ws("plan")
+        expense = F.col("expense_ratio_pct")
+        rules = _trim_rules(raw, strings) + [
             Rule(
-                "amfi_code",
-                "DROP_DUPLICATE_PK",
-                F.sum(F.col("rows_before") - F.col("rows_after")),
-                "Dropped {n} repeated scheme codes, first row kept",
-                passed=("UNIQUENESS_CHECK", "All scheme codes are unique"),
-            )
-        ],
-        first_step=len(rules),
-    )
-    negatives = findings(
-        "fund_master",
-        table,
-        [
-            Rule(c, "NEGATIVE_VALUE", F.count_if(F.col(c) < 0), "Found {n} negative amounts")
-            for c in ("min_sip_amount", "min_lumpsum_amount")
-        ],
-        first_step=len(rules) + 1,
-    )
-    audit = union_all([first, dedupe, negatives, summary("fund_master", raw, table, len(rules) + 3)])
-    return Cleaned("fund_master", table, audit)
+                "launch_date",
+                "DATE_PARSE_ERROR",
+                F.count_if(F.col("launch_date").isNotNull() & F.col("_launch").isNull()),
+                "Could not parse {n} launch dates",
+            ),
+            Rule(
+                "expense_ratio_pct",
+                "OUTLIER_DETECTED",
+                F.count_if(~F.coalesce(expense.between(0, MAX_EXPENSE_RATIO), F.lit(True))),
+                "{n} expense ratios outside 0..2.5",
+            ),
+            Rule(
+                "plan",
+                "ENUM_VIOLATION",
+                F.count_if(~in_set(plan, PLANS)),
+                "{n} plans not in Direct/Regular",
+                sample=sample_values(plan, ~in_set(plan, PLANS)),
+            ),
+        ]
+        first = findings("fund_master", before, rules)
+        dedupe = findings(
+            "fund_master",
+            row_counts(raw, table),
+            [
+                Rule(
+                    "amfi_code",
+                    "DROP_DUPLICATE_PK",
+                    F.sum(F.col("rows_before") - F.col("rows_after")),
+                    "Dropped {n} repeated scheme codes, first row kept",
+                    passed=("UNIQUENESS_CHECK", "All scheme codes are unique"),
+                )
+            ],
+            first_step=len(rules),
+        )
+        negatives = findings(
+            "fund_master",
+            table,
+            [
+                Rule(c, "NEGATIVE_VALUE", F.count_if(F.col(c) < 0), "Found {n} negative amounts")
+                for c in ("min_sip_amount", "min_lumpsum_amount")
+            ],
+            first_step=len(rules) + 1,
+        )
+        return union_all([first, dedupe, negatives, summary("fund_master", raw, table, len(rules) + 3)])
+
+    return Cleaned("fund_master", table, build_audit)
 
 
 # --- nav_history ----------------------------------------------------------------------------------
@@ -154,35 +168,38 @@ def clean_nav_history(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Cleaned
     flagged = _nav_flags(raw)
     survivors = flagged.where(F.col("_date_ok") & F.col("_nav_ok")).select("amfi_code", "nav_date", "nav", "line_no")
     table = keep_first(survivors, ["amfi_code", "nav_date"]).select(*clean_columns("nav_history"))
-    rules = [
-        Rule("date", "DROP_INVALID_DATE", F.count_if(~F.col("_date_ok")), "Dropped {n} rows with unparsable dates"),
-        Rule(
-            "nav",
-            "DROP_INVALID_NAV",
-            F.count_if(F.col("_date_ok") & ~F.col("_nav_ok")),
-            "Dropped {n} rows with NULL or non-positive NAV",
-        ),
-    ]
-    drops = findings("nav_history", flagged, rules)
-    counts = survivors.agg(F.count(F.lit(1)).alias("survivors")).crossJoin(
-        table.agg(F.count(F.lit(1)).alias("kept"), F.count_if(F.col("nav_date") > F.lit(as_of)).alias("future"))
-    )
-    after = findings(
-        "nav_history",
-        counts,
-        [
+
+    def build_audit() -> DataFrame:
+        rules = [
+            Rule("date", "DROP_INVALID_DATE", F.count_if(~F.col("_date_ok")), "Dropped {n} rows with unparsable dates"),
             Rule(
-                "amfi_code,nav_date",
-                "DROP_DUPLICATE",
-                F.sum(F.col("survivors") - F.col("kept")),
-                "Dropped {n} later rows of a repeated (scheme, date)",
+                "nav",
+                "DROP_INVALID_NAV",
+                F.count_if(F.col("_date_ok") & ~F.col("_nav_ok")),
+                "Dropped {n} rows with NULL or non-positive NAV",
             ),
-            Rule("nav_date", "FUTURE_DATE_WARNING", F.sum("future"), "{n} kept rows dated after " + str(as_of)),
-        ],
-        first_step=2,
-    )
-    audit = union_all([drops, after, summary("nav_history", raw, table, 4)])
-    return Cleaned("nav_history", table, audit)
+        ]
+        drops = findings("nav_history", flagged, rules)
+        counts = survivors.agg(F.count(F.lit(1)).alias("survivors")).crossJoin(
+            table.agg(F.count(F.lit(1)).alias("kept"), F.count_if(F.col("nav_date") > F.lit(as_of)).alias("future"))
+        )
+        after = findings(
+            "nav_history",
+            counts,
+            [
+                Rule(
+                    "amfi_code,nav_date",
+                    "DROP_DUPLICATE",
+                    F.sum(F.col("survivors") - F.col("kept")),
+                    "Dropped {n} later rows of a repeated (scheme, date)",
+                ),
+                Rule("nav_date", "FUTURE_DATE_WARNING", F.sum("future"), "{n} kept rows dated after " + str(as_of)),
+            ],
+            first_step=2,
+        )
+        return union_all([drops, after, summary("nav_history", raw, table, 4)])
+
+    return Cleaned("nav_history", table, build_audit)
 
 
 # --- aum_by_fund_house ----------------------------------------------------------------------------
@@ -193,33 +210,36 @@ def clean_aum_by_fund_house(raw: DataFrame) -> Cleaned:
     parsed = raw.withColumns({"snapshot_date": parse_date("date"), "fund_house": trim_ws("fund_house")})
     typed = parsed.select("snapshot_date", "fund_house", "aum_lakh_crore", "aum_crore", "num_schemes", "line_no")
     table = keep_first(typed, ["snapshot_date", "fund_house"]).select(*clean_columns("aum_by_fund_house"))
-    gap = F.abs(F.col("aum_crore") - F.col("aum_lakh_crore") * F.lit(100000))
-    rules = _trim_rules(raw, ["fund_house"]) + [
-        Rule(
-            "aum_crore/aum_lakh_crore",
-            "CONSISTENCY_WARNING",
-            F.count_if(F.coalesce(gap > AUM_UNIT_TOLERANCE_CRORE, F.lit(False))),
-            "{n} rows where crore and lakh-crore figures differ by more than 5000 crore",
-            passed=("CONSISTENCY_CHECK", "AUM units consistent"),
-        ),
-    ]
-    dedupe = findings(
-        "aum_by_fund_house",
-        row_counts(typed, table),
-        [
+
+    def build_audit() -> DataFrame:
+        gap = F.abs(F.col("aum_crore") - F.col("aum_lakh_crore") * F.lit(100000))
+        rules = _trim_rules(raw, ["fund_house"]) + [
             Rule(
-                "date+fund_house",
-                "DROP_DUPLICATE",
-                F.sum(F.col("rows_before") - F.col("rows_after")),
-                "Removed {n} repeated (date, house) rows",
-            )
-        ],
-        first_step=len(rules),
-    )
-    audit = union_all(
-        [findings("aum_by_fund_house", typed, rules), dedupe, summary("aum_by_fund_house", raw, table, len(rules) + 1)]
-    )
-    return Cleaned("aum_by_fund_house", table, audit)
+                "aum_crore/aum_lakh_crore",
+                "CONSISTENCY_WARNING",
+                F.count_if(F.coalesce(gap > AUM_UNIT_TOLERANCE_CRORE, F.lit(False))),
+                "{n} rows where crore and lakh-crore figures differ by more than 5000 crore",
+                passed=("CONSISTENCY_CHECK", "AUM units consistent"),
+            ),
+        ]
+        dedupe = findings(
+            "aum_by_fund_house",
+            row_counts(typed, table),
+            [
+                Rule(
+                    "date+fund_house",
+                    "DROP_DUPLICATE",
+                    F.sum(F.col("rows_before") - F.col("rows_after")),
+                    "Removed {n} repeated (date, house) rows",
+                )
+            ],
+            first_step=len(rules),
+        )
+        return union_all(
+            [findings("aum_by_fund_house", typed, rules), dedupe, summary("aum_by_fund_house", raw, table, len(rules) + 1)]
+        )
+
+    return Cleaned("aum_by_fund_house", table, build_audit)
 
 
 # --- monthly_sip_inflows --------------------------------------------------------------------------
@@ -228,23 +248,26 @@ def clean_aum_by_fund_house(raw: DataFrame) -> Cleaned:
 def clean_monthly_sip_inflows(raw: DataFrame) -> Cleaned:
     """Type the month; keep first-year NULL growth (documented) and report negative inflows."""
     table = raw.withColumn("month", parse_month("month")).select(*clean_columns("monthly_sip_inflows"))
-    rules = [
-        Rule(
-            "yoy_growth_pct",
-            "NULL_DOCUMENTED_BUSINESS_LOGIC",
-            F.count_if(F.col("yoy_growth_pct").isNull()),
-            "{n} NULL growth values kept: no prior year to compare",
-            always=True,
-        ),
-        Rule(
-            "sip_inflow_crore",
-            "NEGATIVE_VALUE_ERROR",
-            F.count_if(F.col("sip_inflow_crore") < 0),
-            "Found {n} negative inflows",
-        ),
-    ]
-    audit = union_all([findings("monthly_sip_inflows", table, rules), summary("monthly_sip_inflows", raw, table, 2)])
-    return Cleaned("monthly_sip_inflows", table, audit)
+
+    def build_audit() -> DataFrame:
+        rules = [
+            Rule(
+                "yoy_growth_pct",
+                "NULL_DOCUMENTED_BUSINESS_LOGIC",
+                F.count_if(F.col("yoy_growth_pct").isNull()),
+                "{n} NULL growth values kept: no prior year to compare",
+                always=True,
+            ),
+            Rule(
+                "sip_inflow_crore",
+                "NEGATIVE_VALUE_ERROR",
+                F.count_if(F.col("sip_inflow_crore") < 0),
+                "Found {n} negative inflows",
+            ),
+        ]
+        return union_all([findings("monthly_sip_inflows", table, rules), summary("monthly_sip_inflows", raw, table, 2)])
+
+    return Cleaned("monthly_sip_inflows", table, build_audit)
 
 
 # --- category_inflows -----------------------------------------------------------------------------
@@ -255,13 +278,16 @@ def clean_category_inflows(raw: DataFrame) -> Cleaned:
     table = raw.withColumns({"month": parse_month("month"), "category": trim_ws("category")}).select(
         *clean_columns("category_inflows")
     )
-    audit = union_all(
-        [
-            findings("category_inflows", raw, _trim_rules(raw, ["category"])),
-            summary("category_inflows", raw, table, 1),
-        ]
-    )
-    return Cleaned("category_inflows", table, audit)
+
+    def build_audit() -> DataFrame:
+        return union_all(
+            [
+                findings("category_inflows", raw, _trim_rules(raw, ["category"])),
+                summary("category_inflows", raw, table, 1),
+            ]
+        )
+
+    return Cleaned("category_inflows", table, build_audit)
 
 
 # --- industry_folio_count -------------------------------------------------------------------------
@@ -281,17 +307,20 @@ def folio_mismatch(df: DataFrame | None = None) -> Column:
 def clean_industry_folio_count(raw: DataFrame) -> Cleaned:
     """Type the month and check that the four folio classes add up to the total."""
     table = raw.withColumn("month", parse_month("month")).select(*clean_columns("industry_folio_count"))
-    rules = [
-        Rule(
-            "total_folios_crore",
-            "SUM_MISMATCH_WARNING",
-            F.count_if(folio_mismatch()),
-            "{n} months where the classes do not add up to the total",
-            passed=("INTEGRITY_CHECK", "Folio totals consistent"),
-        )
-    ]
-    audit = union_all([findings("industry_folio_count", table, rules), summary("industry_folio_count", raw, table, 1)])
-    return Cleaned("industry_folio_count", table, audit)
+
+    def build_audit() -> DataFrame:
+        rules = [
+            Rule(
+                "total_folios_crore",
+                "SUM_MISMATCH_WARNING",
+                F.count_if(folio_mismatch()),
+                "{n} months where the classes do not add up to the total",
+                passed=("INTEGRITY_CHECK", "Folio totals consistent"),
+            )
+        ]
+        return union_all([findings("industry_folio_count", table, rules), summary("industry_folio_count", raw, table, 1)])
+
+    return Cleaned("industry_folio_count", table, build_audit)
 
 
 # --- scheme_performance ---------------------------------------------------------------------------
@@ -304,34 +333,37 @@ def clean_scheme_performance(raw: DataFrame) -> Cleaned:
     table = raw.withColumns({c: trim_ws(c) for c in PERFORMANCE_NAMES}).withColumn(
         "max_drawdown_pct", fix_sign_negative("max_drawdown_pct")
     ).select(*clean_columns("scheme_performance"))
-    rating = F.col("morningstar_rating")
-    plan = trim_ws("plan")
-    rules = _trim_rules(raw, list(PERFORMANCE_NAMES)) + [
-        Rule(
-            "morningstar_rating",
-            "RANGE_VIOLATION",
-            F.count_if(~F.coalesce(rating.between(MIN_RATING, MAX_RATING), F.lit(False))),
-            "{n} ratings NULL or outside 1..5",
-        ),
-        Rule("beta", "ANOMALY_FLAG", F.count_if(F.col("beta") <= 0), "{n} non-positive betas"),
-        Rule(
-            "max_drawdown_pct",
-            "SIGN_ERROR",
-            F.count_if(F.col("max_drawdown_pct") > 0),
-            "Repaired {n} positive drawdowns to negative",
-        ),
-        Rule(
-            "plan",
-            "ENUM_VIOLATION",
-            F.count_if(~in_set(plan, PLANS)),
-            "{n} plans not in Direct/Regular",
-            sample=sample_values(plan, ~in_set(plan, PLANS)),
-        ),
-    ]
-    audit = union_all(
-        [findings("scheme_performance", raw, rules), summary("scheme_performance", raw, table, len(rules))]
-    )
-    return Cleaned("scheme_performance", table, audit)
+
+    def build_audit() -> DataFrame:
+        rating = F.col("morningstar_rating")
+        plan = trim_ws("plan")
+        rules = _trim_rules(raw, list(PERFORMANCE_NAMES)) + [
+            Rule(
+                "morningstar_rating",
+                "RANGE_VIOLATION",
+                F.count_if(~F.coalesce(rating.between(MIN_RATING, MAX_RATING), F.lit(False))),
+                "{n} ratings NULL or outside 1..5",
+            ),
+            Rule("beta", "ANOMALY_FLAG", F.count_if(F.col("beta") <= 0), "{n} non-positive betas"),
+            Rule(
+                "max_drawdown_pct",
+                "SIGN_ERROR",
+                F.count_if(F.col("max_drawdown_pct") > 0),
+                "Repaired {n} positive drawdowns to negative",
+            ),
+            Rule(
+                "plan",
+                "ENUM_VIOLATION",
+                F.count_if(~in_set(plan, PLANS)),
+                "{n} plans not in Direct/Regular",
+                sample=sample_values(plan, ~in_set(plan, PLANS)),
+            ),
+        ]
+        return union_all(
+            [findings("scheme_performance", raw, rules), summary("scheme_performance", raw, table, len(rules))]
+        )
+
+    return Cleaned("scheme_performance", table, build_audit)
 
 
 # --- investor_transactions ------------------------------------------------------------------------
@@ -342,11 +374,11 @@ def normalize_transactions(raw: DataFrame) -> DataFrame:
 
     Pure per-row projection: batch and streaming ingestion share it.
     """
-    labels = {c: normalize_label(c) for c in TRANSACTION_LABELS}
-    out = raw.withColumns({"transaction_date": parse_date("transaction_date"), **labels})
-    out = out.withColumns(
-        {"transaction_type": canonical_type("transaction_type"), "city_tier": F.upper(F.col("city_tier"))}
-    )
+    # Type and tier are upper-cased after title-casing, which makes the
+    # title-casing step a no-op for them: upper(title(x)) == upper(x).
+    labels = {c: normalize_label(c) for c in TRANSACTION_LABELS if c not in UPPER_LABELS}
+    upper = {"transaction_type": canonical_type(trim_ws("transaction_type")), "city_tier": F.upper(trim_ws("city_tier"))}
+    out = raw.withColumns({"transaction_date": parse_date("transaction_date"), **labels, **upper})
     return out.withColumns(
         {"_date_ok": F.col("transaction_date").isNotNull(), "_amount_ok": positive("amount_inr")}
     )
@@ -390,60 +422,63 @@ def clean_investor_transactions(raw: DataFrame) -> Cleaned:
     """
     normalized = normalize_transactions(raw)
     table = kept_transactions(normalized)
-    date_ok, amount_ok = F.col("_date_ok"), F.col("_amount_ok")
-    kept = date_ok & amount_ok
-    ttype, tier, kyc = F.col("transaction_type"), F.col("city_tier"), F.col("kyc_status")
-    rules = [
-        Rule("transaction_date", "DROP_INVALID_DATE", F.count_if(~date_ok), "Dropped {n} rows with invalid dates"),
-        Rule(
-            "transaction_type",
-            "ENUM_VIOLATION",
-            F.count_if(date_ok & ~in_set(ttype, CANONICAL_TYPES)),
-            "{n} rows with unknown transaction types",
-            sample=sample_values(ttype, date_ok & ~in_set(ttype, CANONICAL_TYPES)),
-        ),
-        Rule(
-            "amount_inr",
-            "DROP_NON_POSITIVE",
-            F.count_if(date_ok & ~amount_ok),
-            "Dropped {n} rows with NULL or non-positive amounts",
-        ),
-        Rule(
-            "city_tier",
-            "ENUM_VIOLATION",
-            F.count_if(kept & ~in_set(tier, CITY_TIERS)),
-            "{n} rows with unknown city tiers",
-            sample=sample_values(tier, kept & ~in_set(tier, CITY_TIERS)),
-        ),
-        Rule(
-            "kyc_status",
-            "ENUM_VIOLATION",
-            F.count_if(kept & ~in_set(kyc, KYC_STATUSES)),
-            "{n} rows with unknown KYC status",
-            sample=sample_values(kyc, kept & ~in_set(kyc, KYC_STATUSES)),
-        ),
-    ]
-    outliers = income_bounds(table).select(
-        F.lit("investor_transactions").alias("dataset"),
-        F.lit("annual_income_lakh").alias("column"),
-        F.lit("OUTLIER_FLAGGED").alias("action"),
-        F.format_string(
-            "%d incomes outside the 1st-99th percentile [%s, %s]; flagged, not dropped",
-            "flagged_rows",
-            F.col("lower_bound").cast("string"),
-            F.col("upper_bound").cast("string"),
-        ).alias("details"),
-        F.col("flagged_rows").alias("rows_affected"),
-        F.lit(len(rules)).alias("step"),
-    ).where("rows_affected > 0")
-    audit = union_all(
-        [
-            findings("investor_transactions", normalized, rules),
-            outliers,
-            summary("investor_transactions", raw, table, len(rules) + 1),
+
+    def build_audit() -> DataFrame:
+        date_ok, amount_ok = F.col("_date_ok"), F.col("_amount_ok")
+        kept = date_ok & amount_ok
+        ttype, tier, kyc = F.col("transaction_type"), F.col("city_tier"), F.col("kyc_status")
+        rules = [
+            Rule("transaction_date", "DROP_INVALID_DATE", F.count_if(~date_ok), "Dropped {n} rows with invalid dates"),
+            Rule(
+                "transaction_type",
+                "ENUM_VIOLATION",
+                F.count_if(date_ok & ~in_set(ttype, CANONICAL_TYPES)),
+                "{n} rows with unknown transaction types",
+                sample=sample_values(ttype, date_ok & ~in_set(ttype, CANONICAL_TYPES)),
+            ),
+            Rule(
+                "amount_inr",
+                "DROP_NON_POSITIVE",
+                F.count_if(date_ok & ~amount_ok),
+                "Dropped {n} rows with NULL or non-positive amounts",
+            ),
+            Rule(
+                "city_tier",
+                "ENUM_VIOLATION",
+                F.count_if(kept & ~in_set(tier, CITY_TIERS)),
+                "{n} rows with unknown city tiers",
+                sample=sample_values(tier, kept & ~in_set(tier, CITY_TIERS)),
+            ),
+            Rule(
+                "kyc_status",
+                "ENUM_VIOLATION",
+                F.count_if(kept & ~in_set(kyc, KYC_STATUSES)),
+                "{n} rows with unknown KYC status",
+                sample=sample_values(kyc, kept & ~in_set(kyc, KYC_STATUSES)),
+            ),
         ]
-    )
-    return Cleaned("investor_transactions", table, audit)
+        outliers = income_bounds(table).select(
+            F.lit("investor_transactions").alias("dataset"),
+            F.lit("annual_income_lakh").alias("column"),
+            F.lit("OUTLIER_FLAGGED").alias("action"),
+            F.format_string(
+                "%d incomes outside the 1st-99th percentile [%s, %s]; flagged, not dropped",
+                "flagged_rows",
+                F.col("lower_bound").cast("string"),
+                F.col("upper_bound").cast("string"),
+            ).alias("details"),
+            F.col("flagged_rows").alias("rows_affected"),
+            F.lit(len(rules)).alias("step"),
+        ).where("rows_affected > 0")
+        return union_all(
+            [
+                findings("investor_transactions", normalized, rules),
+                outliers,
+                summary("investor_transactions", raw, table, len(rules) + 1),
+            ]
+        )
+
+    return Cleaned("investor_transactions", table, build_audit)
 
 
 # --- portfolio_holdings ---------------------------------------------------------------------------
@@ -467,29 +502,32 @@ def clean_portfolio_holdings(raw: DataFrame) -> Cleaned:
         .withColumns({"portfolio_date": parse_date("portfolio_date"), "stock_symbol": F.upper(trim_ws("stock_symbol"))})
         .select(*clean_columns("portfolio_holdings"))
     )
-    weight = F.col("weight_pct")
-    rules = _trim_rules(raw, strings) + [
-        Rule(
-            "weight_pct",
-            "RANGE_VIOLATION",
-            F.count_if(~F.coalesce(weight.between(0, 100), F.lit(False))),
-            "{n} weights NULL or outside 0..100",
-        )
-    ]
-    overweight = findings(
-        "portfolio_holdings",
-        overweight_funds(table),
-        [Rule("weight_pct", "PORTFOLIO_OVERWEIGHT", F.count(F.lit(1)), "{n} schemes with weights above 101 in total")],
-        first_step=len(rules),
-    )
-    audit = union_all(
-        [
-            findings("portfolio_holdings", raw, rules),
-            overweight,
-            summary("portfolio_holdings", raw, table, len(rules) + 1),
+
+    def build_audit() -> DataFrame:
+        weight = F.col("weight_pct")
+        rules = _trim_rules(raw, strings) + [
+            Rule(
+                "weight_pct",
+                "RANGE_VIOLATION",
+                F.count_if(~F.coalesce(weight.between(0, 100), F.lit(False))),
+                "{n} weights NULL or outside 0..100",
+            )
         ]
-    )
-    return Cleaned("portfolio_holdings", table, audit)
+        overweight = findings(
+            "portfolio_holdings",
+            overweight_funds(table),
+            [Rule("weight_pct", "PORTFOLIO_OVERWEIGHT", F.count(F.lit(1)), "{n} schemes with weights above 101 in total")],
+            first_step=len(rules),
+        )
+        return union_all(
+            [
+                findings("portfolio_holdings", raw, rules),
+                overweight,
+                summary("portfolio_holdings", raw, table, len(rules) + 1),
+            ]
+        )
+
+    return Cleaned("portfolio_holdings", table, build_audit)
 
 
 # --- benchmark_indices ----------------------------------------------------------------------------
@@ -505,34 +543,37 @@ def clean_benchmark_indices(raw: DataFrame) -> Cleaned:
         "index_date", "index_name", "close_value", "line_no"
     )
     table = keep_first(survivors, ["index_date", "index_name"]).select(*clean_columns("benchmark_indices"))
-    drops = findings(
-        "benchmark_indices",
-        flagged,
-        [
-            Rule("date", "DROP_INVALID_DATE", F.count_if(F.col("index_date").isNull()), "Dropped {n} bad dates"),
-            Rule(
-                "close_value",
-                "NON_POSITIVE_CLOSE",
-                F.count_if(F.col("index_date").isNotNull() & (F.col("close_value") <= 0)),
-                "{n} non-positive closes kept",
-            ),
-        ],
-    )
-    dedupe = findings(
-        "benchmark_indices",
-        row_counts(survivors, table),
-        [
-            Rule(
-                "index_date,index_name",
-                "DROP_DUPLICATE",
-                F.sum(F.col("rows_before") - F.col("rows_after")),
-                "Removed {n} repeated (date, index) rows",
-            )
-        ],
-        first_step=2,
-    )
-    audit = union_all([drops, dedupe, summary("benchmark_indices", raw, table, 3)])
-    return Cleaned("benchmark_indices", table, audit)
+
+    def build_audit() -> DataFrame:
+        drops = findings(
+            "benchmark_indices",
+            flagged,
+            [
+                Rule("date", "DROP_INVALID_DATE", F.count_if(F.col("index_date").isNull()), "Dropped {n} bad dates"),
+                Rule(
+                    "close_value",
+                    "NON_POSITIVE_CLOSE",
+                    F.count_if(F.col("index_date").isNotNull() & (F.col("close_value") <= 0)),
+                    "{n} non-positive closes kept",
+                ),
+            ],
+        )
+        dedupe = findings(
+            "benchmark_indices",
+            row_counts(survivors, table),
+            [
+                Rule(
+                    "index_date,index_name",
+                    "DROP_DUPLICATE",
+                    F.sum(F.col("rows_before") - F.col("rows_after")),
+                    "Removed {n} repeated (date, index) rows",
+                )
+            ],
+            first_step=2,
+        )
+        return union_all([drops, dedupe, summary("benchmark_indices", raw, table, 3)])
+
+    return Cleaned("benchmark_indices", table, build_audit)
 
 
 CLEANERS = {

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlake.schemas import DATASETS, raw_schema
+from fundlake.schemas import DATASETS, RAW_DDL, raw_schema
 
 
 def _path(root: str, name: str, ext: str) -> str:
@@ -42,7 +42,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One landed dataset by table name, Parquet preferred over CSV."""
     parquet = _path(root, name, "parquet")
     if path_exists(spark, parquet):
-        return spark.read.parquet(parquet)
+        reader = spark.read.schema(raw_schema(name)) if name in RAW_DDL else spark.read
+        return reader.parquet(parquet)
     csv = _path(root, name, "csv")
     if path_exists(spark, csv):
         return read_csv(spark, csv, name)
