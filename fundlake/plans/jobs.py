@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.operators import profiling
-from fundlake.operators.validation import missing_children, referential_integrity_report
+from fundlake.operators import validation
 from fundlake.plans import funds, investors, kpis, pipeline, portfolio, timeseries
 from fundlake.plans.catalog import Landing
 from fundlake.plans.cleaners import income_bounds
@@ -325,14 +325,15 @@ def return_box_stats(spark: SparkSession, root: str) -> DataFrame:
 # --- integrity ------------------------------------------------------------------------------------
 
 
-def referential_integrity(spark: SparkSession, root: str) -> DataFrame:
+def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Orphan scheme codes per child table of the clean register."""
     land = Landing(spark, root)
-    return referential_integrity_report(land.clean(FM), {c: land.clean(c) for c in FUND_CHILDREN})
+    return validation.referential_integrity_report(land.clean(FM), {c: land.clean(c) for c in FUND_CHILDREN})
 
 
 def fund_nav_coverage(spark: SparkSession, root: str) -> DataFrame:
     land = Landing(spark, root)
-    return missing_children(land.clean(FM), land.clean(NAV)).select("amfi_code", "scheme_name")
+    return validation.missing_children(land.clean(FM), land.clean(NAV)).select("amfi_code", "scheme_name")
 
 
 # --- NAV feed -------------------------------------------------------------------------------------
@@ -422,3 +423,13 @@ def daily_flow_stream(spark: SparkSession, root: str) -> DataFrame:
     target = f"{run}/daily_flows"
     ingest.daily_flows_stream(spark, f"{root.rstrip('/')}/{TX}.parquet", target, f"{run}/checkpoint")
     return spark.read.parquet(target)
+
+
+# Every job by name, for the command line and for callers that pick jobs by name.
+JOBS = {
+    name: fn
+    for name, fn in dict(globals()).items()
+    if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == __name__
+    and name not in ("clean_table", "JOBS")
+}
+JOBS.update({f"clean_{n}": clean_table(n) for n in DATASETS})
