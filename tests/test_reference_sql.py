@@ -2,7 +2,6 @@
 
 import datetime as dt
 import math
-from collections import Counter
 from decimal import Decimal
 
 import duckdb
@@ -14,9 +13,8 @@ from fundlake.schemas import RAW_DDL
 
 
 def _norm(v):
-    if isinstance(v, (Decimal, float)):
-        f = float(v)
-        return round(f, 6) if math.isfinite(f) else f
+    if isinstance(v, Decimal):
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, list):
@@ -24,8 +22,23 @@ def _norm(v):
     return v
 
 
-def _rows(rows):
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
+def _key(row):
+    # Floats are compared with a tolerance below; coarse rounding only orders the rows.
+    return tuple((0, "") if v is None else (1, round(v, 3)) if isinstance(v, float) else (1, v) for v in row)
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))
+    return a == b
+
+
+def assert_same_rows(got, want):
+    got = sorted((tuple(_norm(v) for v in r) for r in got), key=_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in want), key=_key)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert len(g) == len(w) and all(_same(x, y) for x, y in zip(g, w)), (g, w)
 
 
 @pytest.fixture(scope="module")
@@ -37,9 +50,13 @@ def duck(data_dir):
     return con
 
 
+# Reports that are empty on well-covered data (every registered scheme has NAVs).
+MAY_BE_EMPTY = {"fund_nav_coverage"}
+
+
 @pytest.mark.parametrize("name", names())
 def test_report_matches_reference_sql(spark, data_dir, duck, name):
     got = JOBS[name](spark, f"{data_dir}/sf0.01").collect()
     want = duck.execute(reference_sql(name)).fetchall()
-    assert len(got) > 0
-    assert _rows(got) == _rows(want)
+    assert len(got) > 0 or name in MAY_BE_EMPTY
+    assert_same_rows(got, want)
