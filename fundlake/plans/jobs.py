@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fundlake.operators import profiling
 from fundlake.operators import validation
-from fundlake.plans import funds, investors, kpis, pipeline, portfolio, timeseries
+from fundlake.plans import funds, investors, kpis, pipeline, portfolio, recommend, timeseries
 from fundlake.plans.catalog import Landing
 from fundlake.plans.cleaners import income_bounds
 from fundlake.schemas import DATASETS, FUND_CHILDREN
@@ -208,6 +208,12 @@ def approx_income_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return investors.approx_income_percentiles(_tx(spark, root))
 
 
+def fund_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Five schemes per investor, popular in their segment and not yet held."""
+    land = Landing(spark, root)
+    return recommend.recommend_funds(land.clean(TX), land.clean(FM))
+
+
 # --- series ---------------------------------------------------------------------------------------
 
 
