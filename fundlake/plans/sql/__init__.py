@@ -19,6 +19,9 @@ def reference_sql(name: str) -> str:
     """The full statement for ``name``: the clean tables as CTEs, then the query."""
     clean = "\n".join(line for line in (HERE / "clean_tables.sql").read_text().splitlines() if not line.startswith("--"))
     query = "\n".join(line for line in (HERE / f"{name}.sql").read_text().splitlines() if not line.startswith("--"))
-    if query.lstrip().upper().startswith("WITH "):
-        return "WITH " + clean + ",\n" + query.lstrip()[5:]
+    head = query.lstrip()
+    if head.upper().startswith("WITH RECURSIVE "):
+        return "WITH RECURSIVE " + clean + ",\n" + head[len("WITH RECURSIVE ") :]
+    if head.upper().startswith("WITH "):
+        return "WITH " + clean + ",\n" + head[5:]
     return "WITH " + clean + "\n" + query
