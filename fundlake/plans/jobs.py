@@ -346,16 +346,21 @@ def fund_nav_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nav_feed_flatten(spark: SparkSession, root: str) -> DataFrame:
-    return nav_feed.flatten_nav_feed(Landing(spark, root).raw("nav_feed"))
+    """Feed documents flattened and stored one folder per scheme (rejects beside them); the stored rows."""
+    return pipeline.land_nav_feed(spark, Landing(spark, root).raw("nav_feed"), _run_folder(spark, "nav-feed"))
 
 
 def nav_feed_summary(spark: SparkSession, root: str) -> DataFrame:
-    return nav_feed.feed_summary(nav_feed_flatten(spark, root))
+    return nav_feed.feed_summary(nav_feed.flatten_nav_feed(Landing(spark, root).raw("nav_feed")))
 
 
 def nav_feed_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Store the clean NAV history, append feed NAVs of keys it lacks; the stored table."""
     land = Landing(spark, root)
-    return nav_feed.merge_nav_feed(land.clean(NAV), nav_feed.flatten_nav_feed(land.raw("nav_feed")))
+    stored = f"{_run_folder(spark, 'nav-merge')}/nav_history"
+    land.clean(NAV).write.parquet(stored)
+    pipeline.append_new_navs(spark, nav_feed.flatten_nav_feed(land.raw("nav_feed")), stored)
+    return spark.read.parquet(stored)
 
 
 # --- batch pipeline -------------------------------------------------------------------------------

@@ -18,8 +18,10 @@ from fundlake.operators.cleaning import keep_first
 from fundlake.operators.validation import ContractRule, check, enforce_contract, not_null, referential_integrity_report
 from fundlake.plans.cleaners import CANONICAL_TYPES, CITY_TIERS, CLEANERS, GENDERS, KYC_STATUSES
 from fundlake.schemas import DATASETS, FUND_CHILDREN, clean_schema
-from fundlake.sinks.tables import SAVE_MODES, table_path, write_audit, write_clean
+from fundlake.session import checkpoint_dir
+from fundlake.sinks.tables import SAVE_MODES, table_path, write_audit, write_clean, write_partitioned_by_scheme
 from fundlake.sources.landing import discover, read_table
+from fundlake.sources.nav_feed import feed_batch, flatten_nav_feed, rejected_documents
 
 # Date column of each landed dataset, parsed by the light cleaner.
 DATE_COLUMNS = {
@@ -123,6 +125,40 @@ def basic_clean(spark: SparkSession, landing: str, out: str) -> DataFrame:
     return union_all(rows)
 
 
+# --- NAV feed -------------------------------------------------------------------------------------
+
+FEED_COLUMNS = ("amfi_code", "nav_date", "nav", "fetched_at")
+
+
+def land_nav_feed(spark: SparkSession, feed: DataFrame, out: str) -> DataFrame:
+    """Flatten feed documents into ``out/nav_feed_rows`` (one folder per scheme) and rejects into
+    ``out/nav_feed_rejects``; returns the stored rows."""
+    write_partitioned_by_scheme(flatten_nav_feed(feed), out, "nav_feed_rows")
+    rejected_documents(feed).write.mode("overwrite").parquet(table_path(out, "nav_feed_rejects"))
+    stored = spark.read.parquet(table_path(out, "nav_feed_rows"))
+    return stored.select(
+        F.col("amfi_code").cast("long").alias("amfi_code"), "nav_date", "nav", "fetched_at"
+    )
+
+
+def append_new_navs(spark: SparkSession, feed_rows: DataFrame, stored_path: str) -> DataFrame:
+    """Append feed NAVs whose (scheme, date) the stored NAV table lacks; stored rows never change.
+
+    Returns one row: rows inserted and batch rows skipped as already stored.
+    Running it again with the same rows inserts nothing.
+    """
+    checkpoint_dir(spark)
+    batch = feed_batch(feed_rows).select("amfi_code", "nav_date", "nav")
+    stored_keys = spark.read.parquet(stored_path).select("amfi_code", "nav_date")
+    new = batch.join(stored_keys, ["amfi_code", "nav_date"], "left_anti")
+    # Materialise the new rows before appending to the table they were compared with.
+    new = new.checkpoint()
+    inserted = new.count()
+    new.write.mode("append").parquet(stored_path)
+    total = batch.count()
+    return spark.createDataFrame([(inserted, total - inserted)], "rows_inserted long, rows_skipped long")
+
+
 # --- loading --------------------------------------------------------------------------------------
 
 

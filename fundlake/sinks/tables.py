@@ -29,9 +29,14 @@ def write_clean(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> st
 
 
 def write_partitioned_by_scheme(df: DataFrame, root: str, name: str) -> str:
-    """One folder per scheme code (``amfi_code=<code>``)."""
+    """One folder per scheme code (``amfi_code=<code>``).
+
+    Rows are rebalanced by scheme before writing so each scheme lands in few
+    files; adaptive execution splits a scheme that holds a large share of rows
+    over several tasks instead of one.
+    """
     path = table_path(root, name)
-    df.repartition("amfi_code").write.mode("overwrite").partitionBy("amfi_code").parquet(path)
+    df.hint("rebalance", "amfi_code").write.mode("overwrite").partitionBy("amfi_code").parquet(path)
     return path
 
 
