@@ -73,7 +73,8 @@ class Cleaned:
         return self._audit
 
 
-def _trim_rules(raw: DataFrame, cols: list[str]) -> list[Rule]:
+def _trim_rules(cols: list[str]) -> list[Rule]:
+    """Cells that trimming changes, per column; evaluate over the raw rows."""
     return [
         Rule(c, "STRIP_WHITESPACE", F.count_if(changed_by_trim(c)), "Removed leading/trailing white space in {n} cells")
         for c in cols
@@ -104,7 +105,7 @@ def clean_fund_master(raw: DataFrame) -> Cleaned:
         before = raw.withColumn("_launch", parse_date("launch_date"))
         plan = trim_ws("plan")
         expense = F.col("expense_ratio_pct")
-        rules = _trim_rules(raw, strings) + [
+        rules = _trim_rules(strings) + [
             Rule(
                 "launch_date",
                 "DATE_PARSE_ERROR",
@@ -213,7 +214,7 @@ def clean_aum_by_fund_house(raw: DataFrame) -> Cleaned:
 
     def build_audit() -> DataFrame:
         gap = F.abs(F.col("aum_crore") - F.col("aum_lakh_crore") * F.lit(100000))
-        rules = _trim_rules(raw, ["fund_house"]) + [
+        rules = _trim_rules(["fund_house"]) + [
             Rule(
                 "aum_crore/aum_lakh_crore",
                 "CONSISTENCY_WARNING",
@@ -236,7 +237,7 @@ def clean_aum_by_fund_house(raw: DataFrame) -> Cleaned:
             first_step=len(rules),
         )
         return union_all(
-            [findings("aum_by_fund_house", typed, rules), dedupe, summary("aum_by_fund_house", raw, table, len(rules) + 1)]
+            [findings("aum_by_fund_house", raw, rules), dedupe, summary("aum_by_fund_house", raw, table, len(rules) + 1)]
         )
 
     return Cleaned("aum_by_fund_house", table, build_audit)
@@ -282,7 +283,7 @@ def clean_category_inflows(raw: DataFrame) -> Cleaned:
     def build_audit() -> DataFrame:
         return union_all(
             [
-                findings("category_inflows", raw, _trim_rules(raw, ["category"])),
+                findings("category_inflows", raw, _trim_rules(["category"])),
                 summary("category_inflows", raw, table, 1),
             ]
         )
@@ -295,7 +296,7 @@ def clean_category_inflows(raw: DataFrame) -> Cleaned:
 FOLIO_PARTS = ("equity_folios_crore", "debt_folios_crore", "hybrid_folios_crore", "others_folios_crore")
 
 
-def folio_mismatch(df: DataFrame | None = None) -> Column:
+def folio_mismatch() -> Column:
     """abs(total - sum of the four classes) > 0.1 in exact decimals; a NULL part passes."""
     parts = F.col(FOLIO_PARTS[0])
     for p in FOLIO_PARTS[1:]:
@@ -337,7 +338,7 @@ def clean_scheme_performance(raw: DataFrame) -> Cleaned:
     def build_audit() -> DataFrame:
         rating = F.col("morningstar_rating")
         plan = trim_ws("plan")
-        rules = _trim_rules(raw, list(PERFORMANCE_NAMES)) + [
+        rules = _trim_rules(list(PERFORMANCE_NAMES)) + [
             Rule(
                 "morningstar_rating",
                 "RANGE_VIOLATION",
@@ -390,26 +391,23 @@ def kept_transactions(normalized: DataFrame) -> DataFrame:
 
 
 def income_bounds(kept: DataFrame, percentiles: tuple[float, float] = INCOME_PERCENTILES) -> DataFrame:
-    """One row: exact interpolated percentile bounds of non-NULL incomes, and rows outside them."""
-    income = F.col("annual_income_lakh")
-    bounds = kept.agg(F.percentile(income.cast("double"), list(percentiles)).alias("_b")).select(
+    """One row: exact interpolated percentile bounds of non-NULL incomes, and rows outside them.
+
+    The bounds are a one-row aggregate; broadcasting that single row to the
+    second pass is the only cross join.
+    """
+    income = F.col("annual_income_lakh").cast("double")
+    bounds = kept.agg(F.percentile(income, list(percentiles)).alias("_b")).select(
         F.col("_b")[0].alias("lower_bound"), F.col("_b")[1].alias("upper_bound")
     )
-    outside = (income.cast("double") < F.col("lower_bound")) | (income.cast("double") > F.col("upper_bound"))
+    outside = F.coalesce((income < F.col("lower_bound")) | (income > F.col("upper_bound")), F.lit(False))
     return (
         kept.select("annual_income_lakh")
         .crossJoin(F.broadcast(bounds))
-        .groupBy("lower_bound", "upper_bound")
-        .agg(F.count_if(F.coalesce(outside, F.lit(False))).alias("flagged_rows"))
-        .unionByName(
-            # A table without any income still yields its one row.
-            bounds.select("lower_bound", "upper_bound", F.lit(0).cast("long").alias("flagged_rows"))
-        )
-        .groupBy()
         .agg(
             F.max("lower_bound").alias("lower_bound"),
             F.max("upper_bound").alias("upper_bound"),
-            F.sum("flagged_rows").cast("long").alias("flagged_rows"),
+            F.count_if(outside).alias("flagged_rows"),
         )
     )
 
@@ -505,7 +503,7 @@ def clean_portfolio_holdings(raw: DataFrame) -> Cleaned:
 
     def build_audit() -> DataFrame:
         weight = F.col("weight_pct")
-        rules = _trim_rules(raw, strings) + [
+        rules = _trim_rules(strings) + [
             Rule(
                 "weight_pct",
                 "RANGE_VIOLATION",

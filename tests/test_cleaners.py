@@ -236,3 +236,15 @@ def test_cleaning_is_idempotent_and_rows_add_up(spark, data_dir):
         tx.withColumn("transaction_date", tx["transaction_date"].cast("string"))
     ).table
     assert Counter(map(tuple, again.collect())) == Counter(map(tuple, tx.collect()))
+
+
+def test_aum_reports_trimmed_house_names(raw):
+    rows = [("2024-03-31", " House A", None, D("1.00"), 1, 1), ("2024-03-31", "House B\t", None, D("1.00"), 1, 2)]
+    counts = audit_counts(clean_aum_by_fund_house(raw("aum_by_fund_house", rows)))
+    assert counts[("fund_house", "STRIP_WHITESPACE")] == 2
+
+
+def test_income_bounds_of_a_table_without_incomes(raw):
+    cleaned = clean_investor_transactions(raw("investor_transactions", [tx_row(income=None)]))
+    row = income_bounds(cleaned.table).first()
+    assert row["lower_bound"] is None and row["flagged_rows"] == 0
