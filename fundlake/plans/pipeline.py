@@ -19,7 +19,15 @@ from fundlake.operators.validation import ContractRule, check, enforce_contract,
 from fundlake.plans.cleaners import CANONICAL_TYPES, CITY_TIERS, CLEANERS, GENDERS, KYC_STATUSES
 from fundlake.schemas import DATASETS, FUND_CHILDREN, clean_schema
 from fundlake.session import checkpoint_dir
-from fundlake.sinks.tables import SAVE_MODES, table_path, write_audit, write_clean, write_partitioned_by_scheme
+from fundlake.sinks.tables import (
+    SAVE_MODES,
+    table_path,
+    target_defaults,
+    with_defaults,
+    write_audit,
+    write_clean,
+    write_partitioned_by_scheme,
+)
 from fundlake.sources.landing import discover, read_table
 from fundlake.sources.nav_feed import feed_batch, flatten_nav_feed, rejected_documents
 
@@ -172,15 +180,19 @@ def load_tables(
 ) -> DataFrame:
     """Load clean tables into target tables, parent first; verify by counting the targets.
 
-    Rows whose columns are all NULL are not loaded. Each target row gets a
-    load timestamp and a surrogate id; on append the ids continue after the
-    largest stored id. ``policy`` is replace, append or fail (if the target exists).
+    Rows whose columns are all NULL are not loaded. Columns the input lacks
+    get the target's defaults (:func:`target_defaults`); NULLs stay NULL. Each
+    target row gets a load timestamp and a surrogate id; on append the ids
+    continue after the largest stored id. ``policy`` is replace, append or
+    fail (if the target exists).
     """
     mode = SAVE_MODES[policy]
     order = [n for n in DATASETS if n in tables] + [n for n in tables if n not in DATASETS]
     for name in order:
         path = table_path(target_root, name)
-        rows = cast_to_target(tables[name], name).dropna(how="all")
+        defaults = target_defaults(name)
+        rows = cast_to_target(with_defaults(tables[name], defaults), name).dropna(how="all")
+        rows = with_defaults(rows, defaults)
         offset = F.lit(0).cast("long")
         if policy == "append":
             try:

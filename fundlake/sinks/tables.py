@@ -6,13 +6,29 @@ given by the caller; nothing is written elsewhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Save modes by their load-policy names.
 SAVE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
 
+def with_defaults(df: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
+    """Add each default column that ``df`` lacks; columns it has, NULLs included, are kept."""
+    return df.withColumns({c: v for c, v in defaults.items() if c not in df.columns})
+
+
+def target_defaults(name: str) -> dict[str, Column]:
+    """Values a target table fills in for columns its input does not have."""
+    defaults = {
+        "fund_master": {"exit_load_pct": F.lit(0).cast("decimal(5,2)")},
+        "scheme_performance": {"as_of_date": F.current_date()},
+    }
+    return defaults.get(name, {})
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 

@@ -121,3 +121,17 @@ def test_cleaning_run_writes_tables_and_audit(spark, data_dir):
     audit = spark.read.json(f"{out}/audit_log")
     assert audit.where("action = 'SUMMARY'").count() == len(DATASETS)
     assert audit.where("action LIKE 'REFERENTIAL_INTEGRITY_%'").count() == 4
+
+
+def test_defaults_fill_absent_columns_not_nulls(spark, odd):
+    target = tempfile.mkdtemp(prefix="fundlake-test-")
+    fm = odd.clean("fund_master")
+    tables = {"fund_master": fm.drop("exit_load_pct"), "scheme_performance": odd.clean("scheme_performance")}
+    pipeline.load_tables(spark, tables, target)
+    loaded = spark.read.parquet(f"{target}/fund_master")
+    assert {r[0] for r in loaded.select("exit_load_pct").distinct().collect()} == {D("0.00")}
+    pipeline.load_tables(spark, {"fund_master": fm}, target)
+    nulls_in = fm.where("exit_load_pct IS NULL").count()
+    assert spark.read.parquet(f"{target}/fund_master").where("exit_load_pct IS NULL").count() == nulls_in
+    perf = spark.read.parquet(f"{target}/scheme_performance")
+    assert perf.where("as_of_date IS NULL").count() == 0 and "loaded_at" in perf.columns
