@@ -25,8 +25,9 @@ def kpi_snapshot(fm: DataFrame, aum: DataFrame, sip: DataFrame, tx: DataFrame) -
         .agg(F.sum("aum_crore").alias("total"))
         .agg(F.max_by("total", "snapshot_date").cast("decimal(24,2)").alias("latest_industry_aum_crore"))
     )
+    # The latest month's inflow; should two rows share the month, the larger inflow.
     latest_sip = sip.where(F.col("month").isNotNull()).agg(
-        F.max_by("sip_inflow_crore", "month").alias("latest_monthly_sip_crore")
+        F.max(F.struct("month", "sip_inflow_crore"))["sip_inflow_crore"].alias("latest_monthly_sip_crore")
     )
     activity = tx.agg(
         F.count_distinct("investor_id").alias("total_unique_investors"), F.count(F.lit(1)).alias("total_transactions")

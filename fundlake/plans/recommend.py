@@ -23,10 +23,12 @@ SEGMENT = ("age_group", "income_segment")
 
 
 def investor_profiles(tx: DataFrame) -> DataFrame:
-    """Per investor: the segment of their latest transaction (latest date, then latest arrival)."""
-    latest = F.max_by(
-        F.struct("age_group", "annual_income_lakh"), F.struct("transaction_date", "received_at")
-    ).alias("_p")
+    """Per investor: the segment of their latest transaction (latest date, then latest arrival).
+
+    Rows equal in date and arrival are ordered by age group, then income, a
+    NULL lowest, so the choice is the same however the rows are partitioned.
+    """
+    latest = F.max(F.struct("transaction_date", "received_at", "age_group", "annual_income_lakh")).alias("_p")
     return tx.groupBy("investor_id").agg(latest).select(
         "investor_id",
         F.col("_p.age_group").alias("age_group"),
