@@ -60,7 +60,7 @@ class Cleaned:
     never pay for planning the audit aggregations.
     """
 
-    def __init__(self, name: str, table: DataFrame, audit: Callable[[], DataFrame]):
+    def __init__(self, name: str, table: DataFrame, audit: Callable[..., DataFrame]):
         self.name = name
         self.table = table
         self._audit_fn = audit
@@ -72,6 +72,14 @@ class Cleaned:
             self._audit = self._audit_fn()
         return self._audit
 
+    def audit_over(self, stored: DataFrame) -> DataFrame:
+        """The audit with counts of kept rows taken from ``stored``, the written clean table.
+
+        A run that has written the table counts what it stored instead of
+        evaluating the cleaning plan (and its de-duplication shuffle) again.
+        """
+        return self._audit_fn(stored)
+
 
 def _trim_rules(cols: list[str]) -> list[Rule]:
     """Cells that trimming changes, per column; evaluate over the raw rows."""
@@ -101,7 +109,7 @@ def clean_fund_master(raw: DataFrame) -> Cleaned:
     parsed = strip_columns(raw, strings).withColumn("launch_date", parse_date("launch_date"))
     table = keep_first(parsed, ["amfi_code"]).select(*clean_columns("fund_master"))
 
-    def build_audit() -> DataFrame:
+    def build_audit(table: DataFrame = table) -> DataFrame:
         before = raw.withColumn("_launch", parse_date("launch_date"))
         plan = trim_ws("plan")
         expense = F.col("expense_ratio_pct")
@@ -170,7 +178,7 @@ def clean_nav_history(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Cleaned
     survivors = flagged.where(F.col("_date_ok") & F.col("_nav_ok")).select("amfi_code", "nav_date", "nav", "line_no")
     table = keep_first(survivors, ["amfi_code", "nav_date"]).select(*clean_columns("nav_history"))
 
-    def build_audit() -> DataFrame:
+    def build_audit(table: DataFrame = table) -> DataFrame:
         rules = [
             Rule("date", "DROP_INVALID_DATE", F.count_if(~F.col("_date_ok")), "Dropped {n} rows with unparsable dates"),
             Rule(
@@ -212,7 +220,7 @@ def clean_aum_by_fund_house(raw: DataFrame) -> Cleaned:
     typed = parsed.select("snapshot_date", "fund_house", "aum_lakh_crore", "aum_crore", "num_schemes", "line_no")
     table = keep_first(typed, ["snapshot_date", "fund_house"]).select(*clean_columns("aum_by_fund_house"))
 
-    def build_audit() -> DataFrame:
+    def build_audit(table: DataFrame = table) -> DataFrame:
         gap = F.abs(F.col("aum_crore") - F.col("aum_lakh_crore") * F.lit(100000))
         rules = _trim_rules(["fund_house"]) + [
             Rule(
@@ -250,7 +258,7 @@ def clean_monthly_sip_inflows(raw: DataFrame) -> Cleaned:
     """Type the month; keep first-year NULL growth (documented) and report negative inflows."""
     table = raw.withColumn("month", parse_month("month")).select(*clean_columns("monthly_sip_inflows"))
 
-    def build_audit() -> DataFrame:
+    def build_audit(table: DataFrame = table) -> DataFrame:
         rules = [
             Rule(
                 "yoy_growth_pct",
@@ -280,7 +288,7 @@ def clean_category_inflows(raw: DataFrame) -> Cleaned:
         *clean_columns("category_inflows")
     )
 
-    def build_audit() -> DataFrame:
+    def build_audit(table: DataFrame = table) -> DataFrame:
         return union_all(
             [
                 findings("category_inflows", raw, _trim_rules(["category"])),
@@ -309,7 +317,7 @@ def clean_industry_folio_count(raw: DataFrame) -> Cleaned:
     """Type the month and check that the four folio classes add up to the total."""
     table = raw.withColumn("month", parse_month("month")).select(*clean_columns("industry_folio_count"))
 
-    def build_audit() -> DataFrame:
+    def build_audit(table: DataFrame = table) -> DataFrame:
         rules = [
             Rule(
                 "total_folios_crore",
@@ -335,7 +343,7 @@ def clean_scheme_performance(raw: DataFrame) -> Cleaned:
         "max_drawdown_pct", fix_sign_negative("max_drawdown_pct")
     ).select(*clean_columns("scheme_performance"))
 
-    def build_audit() -> DataFrame:
+    def build_audit(table: DataFrame = table) -> DataFrame:
         rating = F.col("morningstar_rating")
         plan = trim_ws("plan")
         rules = _trim_rules(list(PERFORMANCE_NAMES)) + [
@@ -421,7 +429,7 @@ def clean_investor_transactions(raw: DataFrame) -> Cleaned:
     normalized = normalize_transactions(raw)
     table = kept_transactions(normalized)
 
-    def build_audit() -> DataFrame:
+    def build_audit(table: DataFrame = table) -> DataFrame:
         date_ok, amount_ok = F.col("_date_ok"), F.col("_amount_ok")
         kept = date_ok & amount_ok
         ttype, tier, kyc = F.col("transaction_type"), F.col("city_tier"), F.col("kyc_status")
@@ -501,7 +509,7 @@ def clean_portfolio_holdings(raw: DataFrame) -> Cleaned:
         .select(*clean_columns("portfolio_holdings"))
     )
 
-    def build_audit() -> DataFrame:
+    def build_audit(table: DataFrame = table) -> DataFrame:
         weight = F.col("weight_pct")
         rules = _trim_rules(strings) + [
             Rule(
@@ -542,7 +550,7 @@ def clean_benchmark_indices(raw: DataFrame) -> Cleaned:
     )
     table = keep_first(survivors, ["index_date", "index_name"]).select(*clean_columns("benchmark_indices"))
 
-    def build_audit() -> DataFrame:
+    def build_audit(table: DataFrame = table) -> DataFrame:
         drops = findings(
             "benchmark_indices",
             flagged,

@@ -66,12 +66,12 @@ def run_cleaning(spark: SparkSession, landing: str, out: str) -> DataFrame:
     """
     names = discover(spark, landing)
     raws = {n: read_table(spark, landing, n) for n in names}
-    audits = []
+    cleaners = {}
     for name in names:
-        cleaned = CLEANERS[name](raws[name])
-        write_clean(cleaned.table, out, name)
-        audits.append(cleaned.audit)
+        cleaners[name] = CLEANERS[name](raws[name])
+        write_clean(cleaners[name].table, out, name)
     stored = {n: spark.read.parquet(table_path(out, f"cleaned_{n}")) for n in names}
+    audits = [cleaners[n].audit_over(stored[n]) for n in names]
     if "fund_master" in stored:
         children = {c: stored[c] for c in FUND_CHILDREN if c in stored}
         if children:

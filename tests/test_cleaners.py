@@ -248,3 +248,14 @@ def test_income_bounds_of_a_table_without_incomes(raw):
     cleaned = clean_investor_transactions(raw("investor_transactions", [tx_row(income=None)]))
     row = income_bounds(cleaned.table).first()
     assert row["lower_bound"] is None and row["flagged_rows"] == 0
+
+
+def test_audit_over_the_stored_table_equals_the_planned_audit(spark, data_dir, tmp_path):
+    from fundlake.plans.catalog import Landing
+
+    land = Landing(spark, f"{data_dir}/odd")
+    for name in ("nav_history", "investor_transactions", "fund_master"):
+        cleaned = land.cleaned(name)
+        cleaned.table.write.parquet(str(tmp_path / name))
+        stored = spark.read.parquet(str(tmp_path / name))
+        assert Counter(map(tuple, cleaned.audit_over(stored).collect())) == Counter(map(tuple, cleaned.audit.collect()))
