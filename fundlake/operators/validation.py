@@ -67,6 +67,16 @@ def check(name: str, ok: Column) -> ContractRule:
     return ContractRule(name, ~F.coalesce(ok, F.lit(True)))
 
 
+def max_length(name: str, col: str, n: int) -> ContractRule:
+    """Text no longer than ``n`` characters (NULL passes)."""
+    return check(name, F.length(col) <= n)
+
+
+def fits_decimal(name: str, col: str, precision: int, scale: int) -> ContractRule:
+    """A number that a ``decimal(precision, scale)`` column stores without overflow (NULL passes)."""
+    return ContractRule(name, F.col(col).isNotNull() & F.col(col).try_cast(f"decimal({precision},{scale})").isNull())
+
+
 def failed_rules(rules: Sequence[ContractRule]) -> Column:
     """Sorted names of the rules a row breaks (empty array when none)."""
     names = F.array(*[F.when(r.failed, F.lit(r.name)) for r in rules])
@@ -77,15 +87,30 @@ def enforce_contract(
     df: DataFrame,
     rules: Sequence[ContractRule],
     references: Mapping[str, tuple[str, DataFrame, str]] | None = None,
+    unique: Mapping[str, Sequence[str]] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Split rows into (passing, quarantined-with-``failed_rules``).
 
     ``references`` maps a rule name to (column, parent table, parent key): a
     foreign-key rule that passes on NULL. The parent key set is joined once
     (left outer, dimension-sized) and marked per row.
+
+    ``unique`` maps a rule name to key columns that must not repeat: every row
+    of a repeated key breaks it. Repeats are counted by an aggregation per key
+    (combined map-side) and joined back, so a hot key is never sorted in one
+    task the way a per-key window would.
     """
     flagged = df
     all_rules = list(rules)
+    for name, keys in (unique or {}).items():
+        marker = f"_dup_{name}"
+        repeated = (
+            df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+            .withColumn(marker, F.lit(True))
+        )
+        on = [flagged[k].eqNullSafe(repeated[k]) for k in keys]
+        flagged = flagged.join(repeated, on, "left").select(flagged["*"], repeated[marker])
+        all_rules.append(ContractRule(name, F.col(marker).isNotNull()))
     for name, (col, parent, pkey) in (references or {}).items():
         marker = f"_ref_{name}"
         keys = parent.select(F.col(pkey).alias(col)).distinct().withColumn(marker, F.lit(True))
