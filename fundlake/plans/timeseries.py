@@ -36,8 +36,12 @@ def sip_trend(sip: DataFrame) -> DataFrame:
 
 
 def category_inflow_change(inflows: DataFrame) -> DataFrame:
-    """Change of net inflow against the category's previous month present."""
-    prev = F.lag("net_inflow_crore").over(Window.partitionBy("category").orderBy("month"))
+    """Change of net inflow against the category's previous month present.
+
+    A row whose month did not parse sorts after the real months, so it never
+    becomes a real month's predecessor.
+    """
+    prev = F.lag("net_inflow_crore").over(Window.partitionBy("category").orderBy(F.asc_nulls_last("month")))
     return inflows.select(
         "category",
         "month",

@@ -205,3 +205,11 @@ def test_stock_overlap_threshold(spark):
     got = portfolio.stock_overlap(clean(spark, "portfolio_holdings", rows)).collect()
     assert [(r["stock_symbol"], r["fund_count"], r["avg_weight_pct"]) for r in got] == [("TCS", 3, D("5.00"))]
     assert got[0]["total_market_value_cr"] == D("3.03")
+
+
+def test_inflow_change_keeps_unparsed_months_last(spark):
+    rows = [(None, "Large Cap", D("5")), (dt.date(2024, 1, 1), "Large Cap", D("10")),
+            (dt.date(2024, 3, 1), "Large Cap", D("7.5"))]
+    got = timeseries.category_inflow_change(clean(spark, "category_inflows", rows)).collect()
+    assert [(r["month"], r["mom_change_crore"]) for r in got] == [
+        (dt.date(2024, 1, 1), None), (dt.date(2024, 3, 1), D("-2.50")), (None, D("-2.50"))]
