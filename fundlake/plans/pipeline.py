@@ -29,7 +29,7 @@ from fundlake.sinks.tables import (
     write_partitioned_by_scheme,
 )
 from fundlake.sources.landing import discover, read_table
-from fundlake.sources.nav_feed import feed_batch, flatten_nav_feed, rejected_documents
+from fundlake.sources.nav_feed import feed_batch, flatten_nav_feed, insert_if_absent, rejected_documents
 
 # Date column of each landed dataset, parsed by the light cleaner.
 DATE_COLUMNS = {
@@ -157,8 +157,7 @@ def append_new_navs(spark: SparkSession, feed_rows: DataFrame, stored_path: str)
     """
     checkpoint_dir(spark)
     batch = feed_batch(feed_rows).select("amfi_code", "nav_date", "nav")
-    stored_keys = spark.read.parquet(stored_path).select("amfi_code", "nav_date")
-    new = batch.join(stored_keys, ["amfi_code", "nav_date"], "left_anti")
+    new = insert_if_absent(spark.read.parquet(stored_path), batch, ["amfi_code", "nav_date"])
     # Materialise the new rows before appending to the table they were compared with.
     new = new.checkpoint()
     inserted = new.count()

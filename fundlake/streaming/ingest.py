@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundlake.operators.audit import Rule, findings
-from fundlake.plans.cleaners import CANONICAL_TYPES, kept_transactions, normalize_transactions
 from fundlake.operators.cleaning import in_set
+from fundlake.plans.cleaners import CANONICAL_TYPES, kept_transactions, normalize_transactions
 from fundlake.schemas import raw_schema
 from fundlake.session import checkpoint_dir
 from fundlake.sinks.tables import table_path
 from fundlake.sources.landing import path_exists
-from fundlake.sources.nav_feed import feed_batch, flatten_nav_feed, rejected_documents
+from fundlake.sources.nav_feed import feed_batch, flatten_nav_feed, insert_if_absent, rejected_documents
 
 BASE_BATCH = -1
 
@@ -142,8 +142,9 @@ def merge_nav_feed_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = flatten_nav_feed(batch)
-        stored = spark.read.parquet(target).where(F.col("batch_id") != batch_id).select("amfi_code", "nav_date")
-        new = feed_batch(rows).join(stored, ["amfi_code", "nav_date"], "left_anti").select("amfi_code", "nav_date", "nav")
+        stored = spark.read.parquet(target).where(F.col("batch_id") != batch_id)
+        keys = ["amfi_code", "nav_date"]
+        new = insert_if_absent(stored, feed_batch(rows), keys).select("amfi_code", "nav_date", "nav")
         # Cut the plan's dependency on the stored table before overwriting one of its partitions.
         new = new.checkpoint()
         new.write.mode("overwrite").parquet(_batch_path(target, batch_id))
