@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundlake.schemas import DATASETS, RAW_DDL, raw_schema
 
@@ -28,35 +29,67 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_csv(spark: SparkSession, path: str, name: str | None = None, infer: bool = False) -> DataFrame:
-    """Header CSV with an empty field as NULL; typed by the declared schema of ``name``.
+    """Header CSV with an empty field as NULL, typed by the declared schema of ``name``.
 
+    Columns are matched by header name, so their order in the file does not
+    matter; a value that does not fit its declared type becomes NULL. A
+    declared column missing from the file is NULL, except ``line_no``, which
+    is then taken from the landing order at the scan, before any shuffle:
+    rows keep their order within a split and splits follow the file.
     ``infer=True`` infers types instead, for profiling unknown files only.
     """
     reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
     if infer or name is None:
         return reader.option("inferSchema", True).csv(path)
-    return reader.schema(raw_schema(name)).csv(path)
+    text = reader.csv(path)
+    cols = []
+    for field in raw_schema(name).fields:
+        if field.name in text.columns:
+            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+        elif field.name == "line_no":
+            cols.append((F.monotonically_increasing_id() + 1).alias("line_no"))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return text.select(*cols)
+
+
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(hpath) or []
+    return sorted(str(status.getPath()) for status in found)
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One landed dataset by table name, Parquet preferred over CSV."""
+def locate(spark: SparkSession, root: str, name: str) -> tuple[str, str] | None:
+    """(format, path) of dataset ``name`` in ``root``: ``<name>.parquet``, ``<name>.csv`` or ``NN_<name>.csv``."""
     parquet = _path(root, name, "parquet")
     if path_exists(spark, parquet):
-        reader = spark.read.schema(raw_schema(name)) if name in RAW_DDL else spark.read
-        return reader.parquet(parquet)
+        return "parquet", parquet
     csv = _path(root, name, "csv")
     if path_exists(spark, csv):
-        return read_csv(spark, csv, name)
-    raise FileNotFoundError(f"dataset {name!r} not found under {root}")
+        return "csv", csv
+    numbered = _glob(spark, f"{root.rstrip('/')}/[0-9][0-9]_{name}.csv")
+    if numbered:
+        return "csv", numbered[0]
+    return None
+
+
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One landed dataset by table name, Parquet preferred over CSV."""
+    found = locate(spark, root, name)
+    if found is None:
+        raise FileNotFoundError(f"dataset {name!r} not found under {root}")
+    fmt, path = found
+    if fmt == "parquet":
+        reader = spark.read.schema(raw_schema(name)) if name in RAW_DDL else spark.read
+        return reader.parquet(path)
+    return read_csv(spark, path, name)
 
 
 def discover(spark: SparkSession, root: str, names: Iterable[str] = DATASETS) -> list[str]:
     """Registered dataset names present in the landing folder, in registry order."""
-    found = []
-    for name in names:
-        if path_exists(spark, _path(root, name, "parquet")) or path_exists(spark, _path(root, name, "csv")):
-            found.append(name)
-    return found
+    return [name for name in names if locate(spark, root, name) is not None]
 
 
 def read_datasets(spark: SparkSession, root: str, names: Iterable[str] = DATASETS) -> dict[str, DataFrame]:

@@ -62,3 +62,25 @@ def test_csv_landing_round_trip(spark, tmp_path):
     back = read_table(spark, str(landing), "nav_history")
     assert [tuple(r) for r in back.orderBy("line_no").collect()] == [tuple(r) for r in rows]
     assert set(read_datasets(spark, str(landing))) == {"nav_history"}
+
+
+def test_csv_without_line_numbers_gets_landing_order(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    lines = ["amfi_code,date,nav"] + [f"{i % 3},2024-01-{(i % 28) + 1:02d},{i}.5" for i in range(200)]
+    (landing / "nav_history.csv").write_text("\n".join(lines) + "\n")
+    df = read_table(spark, str(landing), "nav_history")
+    assert df.columns == ["amfi_code", "date", "nav", "line_no"]
+    rows = df.orderBy("line_no").collect()
+    assert [float(r["nav"]) for r in rows] == [i + 0.5 for i in range(200)]
+    assert len({r["line_no"] for r in rows}) == 200
+
+
+def test_numbered_csv_with_columns_in_any_order(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "05_category_inflows.csv").write_text(
+        "net_inflow_crore,month,category\n12.5,2024-01, Large Cap\nnot a number,2024-02,Mid Cap\n")
+    assert discover(spark, str(landing)) == ["category_inflows"]
+    rows = [tuple(r) for r in read_table(spark, str(landing), "category_inflows").collect()]
+    assert rows == [("2024-01", " Large Cap", D("12.50")), ("2024-02", "Mid Cap", None)]
