@@ -55,12 +55,15 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set by the platform to a shared file system.
-    Only when it is unset (a local session, as in tests) a fresh local folder
-    is created and registered.
+    On a cluster this must be set by the platform to a shared file system;
+    a cluster session without it is an error, since executors could not read
+    a folder local to one machine. Only a local session (as in tests) with
+    the setting unset gets a fresh local folder, registered for the session.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on a shared file system")
         path = tempfile.mkdtemp(prefix="fundlake-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
