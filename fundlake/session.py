@@ -60,12 +60,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     a folder local to one machine. Only a local session (as in tests) with
     the setting unset gets a fresh local folder, registered for the session.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    key = "spark.checkpoint.dir"
+    path = spark.conf.get(key, None) or spark.sparkContext.getConf().get(key, None)
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on a shared file system")
         path = tempfile.mkdtemp(prefix="fundlake-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        spark.conf.set(key, path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
