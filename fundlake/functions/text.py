@@ -70,3 +70,8 @@ def trigram_similarity(a: Column, b: Column) -> Column:
     inter = F.size(F.array_intersect(a, b))
     union = F.size(F.array_union(a, b))
     return F.when(union == 0, F.lit(0.0)).otherwise(inter.cast("double") / union.cast("double"))
+
+
+def name_slug(c: Column | str) -> Column:
+    """A name as a folder name: trimmed, lower-cased, each run of blanks an underscore."""
+    return F.regexp_replace(F.lower(trim_ws(c)), r"\s+", "_")

@@ -11,6 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.functions.text import name_slug
+
 # Save modes by their load-policy names.
 SAVE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
@@ -56,6 +58,14 @@ def write_partitioned_by_scheme(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
+def write_per_scheme_name(df: DataFrame, root: str, name: str, name_col: str = "scheme_name") -> str:
+    """One folder per scheme named by its slug (lower case, blanks as underscores): ``scheme=<slug>``."""
+    path = table_path(root, name)
+    slugged = df.withColumn("scheme", name_slug(name_col)).drop(name_col)
+    slugged.hint("rebalance", "scheme").write.mode("overwrite").partitionBy("scheme").parquet(path)
+    return path
+
+
 def write_audit(audit: DataFrame, root: str) -> tuple[str, str]:
     """The audit trail as JSON records, and a per-dataset report in step order."""
     stamped = audit.withColumn("timestamp", F.current_timestamp())

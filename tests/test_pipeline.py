@@ -135,3 +135,17 @@ def test_defaults_fill_absent_columns_not_nulls(spark, odd):
     assert spark.read.parquet(f"{target}/fund_master").where("exit_load_pct IS NULL").count() == nulls_in
     perf = spark.read.parquet(f"{target}/scheme_performance")
     assert perf.where("as_of_date IS NULL").count() == 0 and "loaded_at" in perf.columns
+
+
+def test_feed_rows_written_per_scheme_name(spark):
+    from fundlake.sinks.tables import write_per_scheme_name
+    from fundlake.sources.nav_feed import flatten_nav_feed
+
+    # A made-up feed document for the test.
+    feed = spark.createDataFrame(
+        [(5, '{"meta":{"scheme_name":"  Alpha Growth  Fund "},"data":[{"date":"02-01-2024","nav":"1.5"}]}',
+          dt.datetime(2024, 1, 3))], "amfi_code long, payload string, fetched_at timestamp")
+    rows = flatten_nav_feed(feed, with_scheme_name=True)
+    out = tempfile.mkdtemp(prefix="fundlake-test-")
+    path = write_per_scheme_name(rows, out, "by_name")
+    assert os.listdir(path).count("scheme=alpha_growth_fund") == 1
