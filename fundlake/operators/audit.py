@@ -8,6 +8,7 @@ Nothing is collected to the driver.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,6 +27,9 @@ class Rule:
     ``always=True`` records it regardless, and ``passed=(action, details)``
     records that pass entry instead when the count is zero.
     ``sample`` is an optional aggregate giving a short text of example values.
+    ``extra`` names further aggregates that ``details`` may cite as ``{name}``.
+    ``step`` fixes the finding's place in the cleaner's step order; by default
+    it follows the rule's position.
     """
 
     column: str
@@ -35,13 +39,14 @@ class Rule:
     always: bool = False
     passed: tuple[str, str] | None = None
     sample: Column | None = None
+    extra: tuple[tuple[str, Column], ...] = ()
+    step: int | None = None
 
 
-def _details(template: str, n: Column) -> Column:
-    pieces = template.split("{n}")
-    parts: list[Column] = [F.lit(pieces[0])]
-    for piece in pieces[1:]:
-        parts.extend([n.cast("string"), F.lit(piece)])
+def _details(template: str, values: dict[str, Column]) -> Column:
+    parts: list[Column] = []
+    for i, piece in enumerate(re.split(r"\{(\w+)\}", template)):
+        parts.append(F.lit(piece) if i % 2 == 0 else values[piece].cast("string"))
     return F.concat(*parts)
 
 
@@ -52,11 +57,12 @@ def findings(dataset: str, frame: DataFrame, rules: Sequence[Rule], first_step:
         aggs.append(F.coalesce(rule.count.cast("long"), F.lit(0).cast("long")).alias(f"n{i}"))
         if rule.sample is not None:
             aggs.append(rule.sample.alias(f"s{i}"))
+        aggs.extend(expr.alias(f"x{i}_{name}") for name, expr in rule.extra)
     totals = frame.agg(*aggs)
     records = []
     for i, rule in enumerate(rules):
         n = F.col(f"n{i}")
-        details = _details(rule.details, n)
+        details = _details(rule.details, {"n": n, **{name: F.col(f"x{i}_{name}") for name, _ in rule.extra}})
         if rule.sample is not None:
             details = F.when(
                 F.col(f"s{i}").isNotNull(), F.concat(details, F.lit(" (e.g. "), F.col(f"s{i}"), F.lit(")"))
@@ -73,7 +79,7 @@ def findings(dataset: str, frame: DataFrame, rules: Sequence[Rule], first_step:
                 action.alias("action"),
                 details.alias("details"),
                 n.alias("rows_affected"),
-                F.lit(first_step + i).alias("step"),
+                F.lit(first_step + i if rule.step is None else rule.step).alias("step"),
                 keep.alias("keep"),
             )
         )
@@ -84,6 +90,19 @@ def findings(dataset: str, frame: DataFrame, rules: Sequence[Rule], first_step:
     )
 
 
+def summary_rule(rows_in: Column, rows_out: Column, step: int | None = None) -> Rule:
+    """The SUMMARY finding from two aggregates of the frame the other rules run on."""
+    return Rule(
+        "*",
+        "SUMMARY",
+        rows_in - rows_out,
+        "Rows: {rows_in} -> {rows_out}",
+        always=True,
+        extra=(("rows_in", rows_in), ("rows_out", rows_out)),
+        step=step,
+    )
+
+
 def summary(dataset: str, raw: DataFrame, clean: DataFrame, step: int) -> DataFrame:
     """The per-dataset SUMMARY record: rows in, rows out, rows removed."""
     rows_in = raw.agg(F.count(F.lit(1)).alias("rows_in"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.dates import parse_date, parse_month
 from fundlake.functions.text import trim_ws
-from fundlake.operators.audit import Rule, findings, sample_values, summary, union_all
+from fundlake.operators.audit import Rule, findings, sample_values, summary, summary_rule, union_all
 from fundlake.operators.cleaning import (
     canonical_type,
     changed_by_trim,
@@ -179,34 +179,29 @@ def clean_nav_history(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Cleaned
     table = keep_first(survivors, ["amfi_code", "nav_date"]).select(*clean_columns("nav_history"))
 
     def build_audit(table: DataFrame = table) -> DataFrame:
+        # One aggregation over the flagged rows and one over the kept rows,
+        # combined as a single row that every finding is read from.
+        date_ok, nav_ok = F.col("_date_ok"), F.col("_nav_ok")
+        flags = flagged.agg(
+            F.count(F.lit(1)).alias("rows_in"),
+            F.count_if(~date_ok).alias("bad_date"),
+            F.count_if(date_ok & ~nav_ok).alias("bad_nav"),
+            F.count_if(date_ok & nav_ok).alias("survivors"),
+        )
+        kept = table.agg(F.count(F.lit(1)).alias("kept"), F.count_if(F.col("nav_date") > F.lit(as_of)).alias("future"))
         rules = [
-            Rule("date", "DROP_INVALID_DATE", F.count_if(~F.col("_date_ok")), "Dropped {n} rows with unparsable dates"),
+            Rule("date", "DROP_INVALID_DATE", F.sum("bad_date"), "Dropped {n} rows with unparsable dates"),
+            Rule("nav", "DROP_INVALID_NAV", F.sum("bad_nav"), "Dropped {n} rows with NULL or non-positive NAV"),
             Rule(
-                "nav",
-                "DROP_INVALID_NAV",
-                F.count_if(F.col("_date_ok") & ~F.col("_nav_ok")),
-                "Dropped {n} rows with NULL or non-positive NAV",
+                "amfi_code,nav_date",
+                "DROP_DUPLICATE",
+                F.sum(F.col("survivors") - F.col("kept")),
+                "Dropped {n} later rows of a repeated (scheme, date)",
             ),
+            Rule("nav_date", "FUTURE_DATE_WARNING", F.sum("future"), "{n} kept rows dated after " + str(as_of)),
+            summary_rule(F.sum("rows_in"), F.sum("kept")),
         ]
-        drops = findings("nav_history", flagged, rules)
-        counts = survivors.agg(F.count(F.lit(1)).alias("survivors")).crossJoin(
-            table.agg(F.count(F.lit(1)).alias("kept"), F.count_if(F.col("nav_date") > F.lit(as_of)).alias("future"))
-        )
-        after = findings(
-            "nav_history",
-            counts,
-            [
-                Rule(
-                    "amfi_code,nav_date",
-                    "DROP_DUPLICATE",
-                    F.sum(F.col("survivors") - F.col("kept")),
-                    "Dropped {n} later rows of a repeated (scheme, date)",
-                ),
-                Rule("nav_date", "FUTURE_DATE_WARNING", F.sum("future"), "{n} kept rows dated after " + str(as_of)),
-            ],
-            first_step=2,
-        )
-        return union_all([drops, after, summary("nav_history", raw, table, 4)])
+        return findings("nav_history", flags.crossJoin(kept), rules)
 
     return Cleaned("nav_history", table, build_audit)
 
@@ -476,13 +471,9 @@ def clean_investor_transactions(raw: DataFrame) -> Cleaned:
             F.col("flagged_rows").alias("rows_affected"),
             F.lit(len(rules)).alias("step"),
         ).where("rows_affected > 0")
-        return union_all(
-            [
-                findings("investor_transactions", normalized, rules),
-                outliers,
-                summary("investor_transactions", raw, table, len(rules) + 1),
-            ]
-        )
+        # The summary is counted in the same aggregation as the other findings.
+        with_summary = rules + [summary_rule(F.count(F.lit(1)), F.count_if(kept), step=len(rules) + 1)]
+        return union_all([findings("investor_transactions", normalized, with_summary), outliers])
 
     return Cleaned("investor_transactions", table, build_audit)
 
