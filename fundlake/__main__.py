@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import argparse
 
+from fundlake.plans.catalog import CLEANED_DIR_CONF
 from fundlake.plans.jobs import JOBS
 from fundlake.session import build_session
 
@@ -22,6 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--out", help="write the result as Parquet to this folder")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: the platform's")
+    run.add_argument("--cleaned", default=None, help="read clean tables from this cleaning run's output folder")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(JOBS):
@@ -29,6 +31,8 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{name:36s} {doc[0] if doc else ''}")
         return
     spark = build_session(master=args.master)
+    if args.cleaned:
+        spark.conf.set(CLEANED_DIR_CONF, args.cleaned)
     result = JOBS[args.job](spark, args.landing)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

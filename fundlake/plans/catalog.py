@@ -10,13 +10,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.plans.cleaners import CLEANERS, Cleaned
-from fundlake.sources.landing import read_table
+from fundlake.schemas import clean_schema
+from fundlake.sources.landing import path_exists, read_table
+
+
+# Session setting naming a cleaning run's output folder for reports to read.
+CLEANED_DIR_CONF = "fundlake.cleaned.dir"
 
 
 class Landing:
-    def __init__(self, spark: SparkSession, root: str):
+    """Raw and clean tables of one landing folder.
+
+    With ``cleaned`` naming the output folder of a cleaning run (default: the
+    session setting ``fundlake.cleaned.dir``), clean tables are read from its
+    ``cleaned_<name>`` folders where present, so reports over a large landing
+    are not re-cleaned every time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, cleaned: str | None = None):
         self.spark = spark
         self.root = root
+        self.cleaned_root = cleaned or spark.conf.get(CLEANED_DIR_CONF, None) or None
         self._raw: dict[str, DataFrame] = {}
         self._cleaned: dict[str, Cleaned] = {}
 
@@ -31,4 +45,8 @@ class Landing:
         return self._cleaned[name]
 
     def clean(self, name: str) -> DataFrame:
+        if self.cleaned_root is not None:
+            stored = f"{self.cleaned_root.rstrip('/')}/cleaned_{name}"
+            if path_exists(self.spark, stored):
+                return self.spark.read.schema(clean_schema(name)).parquet(stored)
         return self.cleaned(name).table

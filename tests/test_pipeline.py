@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+from collections import Counter
 from decimal import Decimal as D
 
 import pytest
@@ -149,3 +150,16 @@ def test_feed_rows_written_per_scheme_name(spark):
     out = tempfile.mkdtemp(prefix="fundlake-test-")
     path = write_per_scheme_name(rows, out, "by_name")
     assert os.listdir(path).count("scheme=alpha_growth_fund") == 1
+
+
+def test_reports_over_a_cleaned_folder_equal_reports_over_the_landing(spark, data_dir):
+    from fundlake.plans import investors, timeseries
+
+    out = tempfile.mkdtemp(prefix="fundlake-test-")
+    pipeline.run_cleaning(spark, f"{data_dir}/odd", out).collect()
+    fresh = Landing(spark, f"{data_dir}/odd")
+    stored = Landing(spark, f"{data_dir}/odd", cleaned=out)
+    for report in (lambda l: investors.volume_by_type(l.clean("investor_transactions")),
+                   lambda l: timeseries.nav_moving_averages(l.clean("nav_history"), l.clean("fund_master"))):
+        assert Counter(map(tuple, report(stored).collect())) == Counter(map(tuple, report(fresh).collect()))
+    assert "cleaned_nav_history" in stored.clean("nav_history").inputFiles()[0]
