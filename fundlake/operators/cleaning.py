@@ -51,14 +51,31 @@ def fix_sign_negative(c: Column | str) -> Column:
     return -F.abs(col_of(c))
 
 
+def _fixed_width(dt: T.DataType) -> bool:
+    if isinstance(dt, T.DecimalType):
+        return dt.precision <= 18
+    return isinstance(
+        dt,
+        (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DateType,
+         T.TimestampType, T.TimestampNTZType),
+    )
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order: str = "line_no") -> DataFrame:
     """Keep, per key, the row with the lowest ``order``; NULL keys form one group.
 
-    Written as one aggregation of ``min(struct(order, ...))``: it is combined
-    map-side on every partition before the shuffle, so a hot key does not pile
-    up in one task the way a per-key window sort would.
+    One aggregation, combined map-side on every partition before the shuffle,
+    so a hot key does not pile up in one task the way a per-key window sort
+    would. When every carried column is fixed-width, each is taken with
+    ``min_by(column, order)``, which Spark hash-aggregates; otherwise the row
+    is taken as ``min(struct(order, ...))``, aggregated by sorting. Both pick
+    the same row because ``order`` identifies a row (rows sharing it are copies).
     """
     rest = [c for c in df.columns if c not in keys and c != order]
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if all(_fixed_width(types[c]) for c in [order, *rest]):
+        aggs = [F.min(order).alias(order)] + [F.min_by(c, order).alias(c) for c in rest]
+        return df.groupBy(*keys).agg(*aggs).select(*df.columns)
     first = F.min(F.struct(F.col(order), *[F.col(c) for c in rest])).alias("_first")
     out = df.groupBy(*keys).agg(first)
     return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in [order, *rest]]).select(*df.columns)

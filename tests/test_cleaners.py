@@ -259,3 +259,17 @@ def test_audit_over_the_stored_table_equals_the_planned_audit(spark, data_dir, t
         cleaned.table.write.parquet(str(tmp_path / name))
         stored = spark.read.parquet(str(tmp_path / name))
         assert Counter(map(tuple, cleaned.audit_over(stored).collect())) == Counter(map(tuple, cleaned.audit.collect()))
+
+
+def test_keep_first_picks_the_lowest_line_in_both_forms(spark):
+    from fundlake.operators.cleaning import keep_first
+
+    rows = [(1, None, D("5"), "x", 3), (1, None, None, "y", 1), (1, 2, D("7"), "z", 2), (None, None, D("9"), "w", 4),
+            (None, None, D("8"), "v", 5)]
+    df = spark.createDataFrame(rows, "a long, b long, v decimal(12,4), s string, line_no long")
+    fixed = sorted(map(tuple, keep_first(df.drop("s"), ["a", "b"]).collect()), key=str)
+    wide = sorted(map(tuple, keep_first(df, ["a", "b"]).collect()), key=str)
+    assert fixed == sorted([(1, None, None, 1), (1, 2, D("7.0000"), 2), (None, None, D("9.0000"), 4)], key=str)
+    assert [r[:3] + r[4:] for r in wide] == fixed
+    plan = keep_first(df.drop("s"), ["a", "b"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
