@@ -96,9 +96,14 @@ def ingest_transactions(
     audit_root = target.rstrip("/") + "_audit"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        normalized = normalize_transactions(batch)
-        kept_transactions(normalized).write.mode("overwrite").parquet(_batch_path(target, batch_id))
-        transaction_batch_audit(normalized, batch_id).write.mode("overwrite").parquet(_batch_path(audit_root, batch_id))
+        # The batch feeds two writes; keep it for the callback instead of reading its files twice.
+        normalized = normalize_transactions(batch).persist()
+        try:
+            kept_transactions(normalized).write.mode("overwrite").parquet(_batch_path(target, batch_id))
+            audit = transaction_batch_audit(normalized, batch_id)
+            audit.write.mode("overwrite").parquet(_batch_path(audit_root, batch_id))
+        finally:
+            normalized.unpersist()
 
     writer = (
         stream_source(spark, source, "investor_transactions", max_files_per_trigger)
@@ -141,14 +146,19 @@ def merge_nav_feed_stream(
     rejects_root = target.rstrip("/") + "_rejects"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = flatten_nav_feed(batch)
-        stored = spark.read.parquet(target).where(F.col("batch_id") != batch_id)
-        keys = ["amfi_code", "nav_date"]
-        new = insert_if_absent(stored, feed_batch(rows), keys).select("amfi_code", "nav_date", "nav")
-        # Cut the plan's dependency on the stored table before overwriting one of its partitions.
-        new = new.checkpoint()
-        new.write.mode("overwrite").parquet(_batch_path(target, batch_id))
-        rejected_documents(batch).write.mode("overwrite").parquet(_batch_path(rejects_root, batch_id))
+        # The documents feed the rows and the rejects; keep them for the callback.
+        docs = batch.persist()
+        try:
+            rows = flatten_nav_feed(docs)
+            stored = spark.read.parquet(target).where(F.col("batch_id") != batch_id)
+            keys = ["amfi_code", "nav_date"]
+            new = insert_if_absent(stored, feed_batch(rows), keys).select("amfi_code", "nav_date", "nav")
+            # Cut the plan's dependency on the stored table before overwriting one of its partitions.
+            new = new.checkpoint()
+            new.write.mode("overwrite").parquet(_batch_path(target, batch_id))
+            rejected_documents(docs).write.mode("overwrite").parquet(_batch_path(rejects_root, batch_id))
+        finally:
+            docs.unpersist()
 
     writer = (
         stream_source(spark, feed_source, "nav_feed", max_files_per_trigger)
