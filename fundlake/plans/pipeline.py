@@ -44,6 +44,16 @@ DATE_COLUMNS = {
     "benchmark_indices": "date",
 }
 
+# Column order the stored clean tables are sorted by within each file, so the
+# per-row-group min/max statistics let a scan for one scheme or a date range
+# skip the rest of the file.
+STORAGE_ORDER = {
+    "nav_history": ("amfi_code", "nav_date"),
+    "benchmark_indices": ("index_name", "index_date"),
+    "portfolio_holdings": ("amfi_code", "portfolio_date"),
+    "investor_transactions": ("amfi_code", "transaction_date"),
+}
+
 # Longest investor id the transaction target table accepts.
 MAX_INVESTOR_ID_LENGTH = 20
 
@@ -69,7 +79,10 @@ def run_cleaning(spark: SparkSession, landing: str, out: str) -> DataFrame:
     cleaners = {}
     for name in names:
         cleaners[name] = CLEANERS[name](raws[name])
-        write_clean(cleaners[name].table, out, name)
+        table = cleaners[name].table
+        if name in STORAGE_ORDER:
+            table = table.sortWithinPartitions(*STORAGE_ORDER[name])
+        write_clean(table, out, name)
     stored = {n: spark.read.parquet(table_path(out, f"cleaned_{n}")) for n in names}
     audits = [cleaners[n].audit_over(stored[n]) for n in names]
     if "fund_master" in stored:
