@@ -377,7 +377,8 @@ def cleaning_run_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cleaning_audit_log(spark: SparkSession, root: str) -> DataFrame:
-    return pipeline.audit_log(spark, root)
+    """The audit trail of cleaning every dataset, written as JSON records and a report; the stored records."""
+    return pipeline.audit_log(spark, root, _run_folder(spark, "audit"))
 
 
 def basic_clean_datasets(spark: SparkSession, root: str) -> DataFrame:

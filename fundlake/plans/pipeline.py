@@ -17,7 +17,7 @@ from fundlake.operators.audit import union_all
 from fundlake.operators.cleaning import keep_first
 from fundlake.operators.validation import ContractRule, check, enforce_contract, not_null, referential_integrity_report
 from fundlake.plans.cleaners import CANONICAL_TYPES, CITY_TIERS, CLEANERS, GENDERS, KYC_STATUSES
-from fundlake.schemas import DATASETS, FUND_CHILDREN, clean_schema
+from fundlake.schemas import AUDIT_DDL, DATASETS, FUND_CHILDREN, clean_schema
 from fundlake.session import checkpoint_dir
 from fundlake.sinks.tables import (
     SAVE_MODES,
@@ -115,11 +115,19 @@ def run_cleaning(spark: SparkSession, landing: str, out: str) -> DataFrame:
     return union_all(rows)
 
 
-def audit_log(spark: SparkSession, landing: str) -> DataFrame:
-    """The audit trail of cleaning every dataset present: one record per finding plus summaries."""
+def audit_log(spark: SparkSession, landing: str, out: str | None = None) -> DataFrame:
+    """The audit trail of cleaning every dataset present: one record per finding plus summaries.
+
+    With ``out``, the trail is written there as JSON records and a per-dataset
+    report, and the stored records are returned.
+    """
     names = discover(spark, landing)
-    audits = [CLEANERS[n](read_table(spark, landing, n)).audit for n in names]
-    return union_all(audits).orderBy("dataset", "step")
+    audits = union_all([CLEANERS[n](read_table(spark, landing, n)).audit for n in names])
+    if out is None:
+        return audits.orderBy("dataset", "step")
+    records, _ = write_audit(audits, out)
+    schema = AUDIT_DDL + ", timestamp TIMESTAMP"
+    return spark.read.schema(schema).json(records).orderBy("dataset", "step")
 
 
 # --- light cleaning -------------------------------------------------------------------------------

@@ -213,3 +213,15 @@ def test_inflow_change_keeps_unparsed_months_last(spark):
     got = timeseries.category_inflow_change(clean(spark, "category_inflows", rows)).collect()
     assert [(r["month"], r["mom_change_crore"]) for r in got] == [
         (dt.date(2024, 1, 1), None), (dt.date(2024, 3, 1), D("-2.50")), (None, D("-2.50"))]
+
+
+def test_reports_do_not_depend_on_partitioning(spark, data_dir):
+    from collections import Counter
+
+    from fundlake.plans.catalog import Landing
+
+    tx = Landing(spark, f"{data_dir}/odd").clean("investor_transactions")
+    for report in (investors.volume_by_type, investors.investor_segments, investors.investor_net_positions):
+        one = Counter(map(tuple, report(tx.coalesce(1)).collect()))
+        many = Counter(map(tuple, report(tx.repartition(7, "investor_id")).collect()))
+        assert one == many
