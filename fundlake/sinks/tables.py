@@ -67,12 +67,17 @@ def write_per_scheme_name(df: DataFrame, root: str, name: str, name_col: str = "
 
 
 def write_audit(audit: DataFrame, root: str) -> tuple[str, str]:
-    """The audit trail as JSON records, and a per-dataset report in step order."""
+    """The audit trail as JSON records, and a per-dataset report in step order.
+
+    The report is built from the stored records, so the findings are
+    evaluated once.
+    """
     stamped = audit.withColumn("timestamp", F.current_timestamp())
     records = table_path(root, "audit_log")
     stamped.orderBy("dataset", "step").write.mode("overwrite").json(records)
+    stored = audit.sparkSession.read.schema(stamped.schema).json(records)
     report = (
-        stamped.groupBy("dataset")
+        stored.groupBy("dataset")
         .agg(
             F.sort_array(F.collect_list(F.struct("step", "column", "action", "details", "rows_affected"))).alias(
                 "findings"
