@@ -2,15 +2,18 @@
 
     python -m fundlake list
     python -m fundlake run <job> <landing folder> [--out <folder>] [--show N]
+    python -m fundlake profile <landing folder>
 """
 
 from __future__ import annotations
 
 import argparse
 
+from fundlake.operators.profiling import first_rows, profile_tables, schema_report
 from fundlake.plans.catalog import CLEANED_DIR_CONF
 from fundlake.plans.jobs import JOBS
 from fundlake.session import build_session
+from fundlake.sources.landing import read_datasets
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -24,7 +27,19 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: the platform's")
     run.add_argument("--cleaned", default=None, help="read clean tables from this cleaning run's output folder")
+    prof = sub.add_parser("profile", help="shape, column types and first rows of every landed dataset")
+    prof.add_argument("landing")
+    prof.add_argument("--master", default=None)
     args = parser.parse_args(argv)
+    if args.command == "profile":
+        spark = build_session(master=args.master)
+        tables = read_datasets(spark, args.landing)
+        profile_tables(tables).show(truncate=False)
+        for name, df in tables.items():
+            print(f"== {name}")
+            schema_report(df).show(len(df.columns), truncate=False)
+            first_rows(df).show(truncate=False)
+        return
     if args.command == "list":
         for name in sorted(JOBS):
             doc = (JOBS[name].__doc__ or "").strip().splitlines()

@@ -389,8 +389,23 @@ def fund_name_search(fm: DataFrame, q: str, threshold: float = 0.3) -> DataFrame
     )
 
 
-def category_summary(fm: DataFrame) -> DataFrame:
-    """Per category: scheme count and half-even rounded means of expense and minimum amounts."""
+def category_summary(fm: DataFrame, rounded: bool = True) -> DataFrame:
+    """Per category: scheme count and half-even rounded means of expense and minimum amounts.
+
+    ``rounded=False`` gives the plain means of expense and minimum SIP (as
+    doubles), without the lump-sum column.
+    """
+    if not rounded:
+        return (
+            fm.where(F.col("category").isNotNull())
+            .groupBy("category")
+            .agg(
+                F.count("scheme_name").alias("fund_count"),
+                F.avg(F.col("expense_ratio_pct").cast("double")).alias("avg_expense_ratio"),
+                F.avg(F.col("min_sip_amount").cast("double")).alias("avg_min_sip"),
+            )
+            .orderBy("category")
+        )
     return (
         fm.where(F.col("category").isNotNull())
         .groupBy("category")

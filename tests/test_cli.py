@@ -26,3 +26,11 @@ def test_run_writes_parquet(data_dir):
     done = _run("run", "funds_per_house", f"{data_dir}/sf0.001", "--out", out_dir, "--master", "local[2]")
     assert done.returncode == 0, done.stderr[-2000:]
     assert any(name.endswith(".parquet") for name in os.listdir(out_dir))
+
+
+def test_profile_shows_every_dataset(data_dir):
+    done = _run("profile", f"{data_dir}/sf0.001", "--master", "local[2]")
+    assert done.returncode == 0, done.stderr[-2000:]
+    for name in ("fund_master", "nav_history", "investor_transactions", "benchmark_indices"):
+        assert f"== {name}" in done.stdout
+    assert "column_name" in done.stdout and "line_no" in done.stdout

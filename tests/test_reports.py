@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from fundlake.plans import funds, investors, kpis, portfolio, timeseries
 from fundlake.schemas import clean_schema
 from fundlake.sources.nav_feed import feed_summary, flatten_nav_feed, merge_nav_feed, rejected_documents
@@ -225,3 +227,16 @@ def test_reports_do_not_depend_on_partitioning(spark, data_dir):
         one = Counter(map(tuple, report(tx.coalesce(1)).collect()))
         many = Counter(map(tuple, report(tx.repartition(7, "investor_id")).collect()))
         assert one == many
+
+
+def test_category_summary_half_even_and_unrounded(spark):
+    rows = fm_rows([(1, "H", "LC", "Direct", "1.00"), (2, "H", "LC", "Direct", "1.01"), (3, "H", "LC", "Direct", None)])
+    base = clean(spark, "fund_master", rows)
+    # Minimum amounts 500 and 501 average 500.5: half to even gives 500.
+    fm = base.withColumn("min_sip_amount", F.when(F.col("amfi_code") == 2, 501).otherwise(F.col("min_sip_amount")))
+    row = funds.category_summary(fm).first()
+    assert (row["fund_count"], row["avg_expense_ratio"]) == (3, D("1.00"))
+    assert row["avg_min_sip"] == 500
+    plain = funds.category_summary(fm, rounded=False).first()
+    assert plain.asDict().keys() == {"category", "fund_count", "avg_expense_ratio", "avg_min_sip"}
+    assert abs(plain["avg_expense_ratio"] - 1.005) < 1e-12
