@@ -10,10 +10,12 @@ candidates; a link needs a Jaccard similarity of the shingle sets of at least
 ``MIN_SIMILARITY``.
 
 Buckets can be huge, so pairs are not listed. First every text is compared with
-the most central text of each of its buckets. Whatever is then not connected to
-that text is compared with the rest of the bucket, so no link between texts of
-a bucket is lost, and a group of thousands of copies costs thousands of
-comparisons.
+two texts of each of its buckets: the most central one and a random one. That
+connects nearly all of a group of copies with a number of comparisons that
+grows with the group, not with its square. For buckets that are then still in
+several parts an exact join finds the links that remain: similar sets must
+share one of their rarest shingles (prefix filtering), and heavily changed
+copies have rare shingles that nothing shares.
 """
 
 from __future__ import annotations
@@ -128,18 +130,43 @@ def text_id(text: Column) -> Column:
     return F.when(F.btrim(whole_text(text), F.lit(WORD_BREAKS)) != "", F.unhex(F.md5(text)))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _shingle_sets(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """(text_id, shingles) of the wanted text ids; exact copies are read once."""
+    once = texts.join(stored(wanted.distinct(), "wanted-texts"), "text_id", "left_semi").groupBy("text_id").agg(F.first("text").alias("text"))
+    return stored(once.mapInArrow(_shingle, "text_id binary, shingles array<long>"), "shingle-sets")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of text ids whose shingle sets are similar enough."""
-    pairs = stored(pairs, "candidate-pairs")
-    wanted = stored(pairs.select(F.col("a").alias("text_id")).union(pairs.select("b")).distinct(), "candidate-texts")
-    once = texts.join(wanted, "text_id", "left_semi").groupBy("text_id").agg(F.first("text").alias("text"))
-    sets = stored(once.mapInArrow(_shingle, "text_id binary, shingles array<long>"), "candidate-shingles")
     left = sets.select(F.col("text_id").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("text_id").alias("b"), F.col("shingles").alias("sb"))
     both = F.size(F.array_intersect("sa", "sb"))
     return stored(pairs.join(left, "a").join(right, "b").where(both >= MIN_SIMILARITY * (F.size("sa") + F.size("sb") - both)).select("a", "b"), "near-links")
 
 
+def _links_between_parts(parts: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between different parts, from (text_id, part, late); one of both ends has to be late.
+
+    Sets with a similarity of s share at least one of their first
+    n - ceil(s * n) + 1 shingles in any common order. The order here is from
+    the rarest shingle to the most frequent one.
+    """
+    sets = _shingle_sets(parts.select("text_id"), texts)
+    tokens = sets.select("text_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counts = tokens.groupBy("shingle").agg(F.count("*").alias("texts"))
+    ordered = tokens.join(counts, "shingle").groupBy("text_id", "n").agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("s"))
+    length = F.col("n") - F.ceil(F.col("n") * MIN_SIMILARITY).cast("int") + 1
+    # At the first shingle that two texts share, all that can still match lies from there on.
+    prefixes = ordered.select("text_id", "n", F.posexplode(F.slice("s", F.lit(1), length)).alias("at", "x")).where("x.texts > 1")
+    prefixes = prefixes.select("text_id", "n", (F.col("n") - F.col("at")).alias("ahead"), F.col("x.shingle").alias("shingle")).join(parts, "text_id")
+    prefixes = stored(prefixes, "shingle-prefixes")
+    late, other = prefixes.where("late").alias("x"), prefixes.alias("y")
+    possible = F.least("x.ahead", "y.ahead") * (1 + MIN_SIMILARITY) >= MIN_SIMILARITY * (F.col("x.n") + F.col("y.n")) - 1e-6
+    pairs = late.join(other, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") != F.col("y.part")) & possible)
+    ends = F.col("x.text_id"), F.col("y.text_id")
+    return _verified(pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct(), sets)
+
+
 def near_duplicate_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     """(text_id, class_text): every text that has a near duplicate, with the smallest text id of its class.
 
@@ -153,22 +180,29 @@ def near_duplicate_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     # The text with the most company over all its buckets is the likeliest original of a group of copies.
     company = shared.groupBy("text_id").agg(F.sum("size").alias("company"))
     ranked = shared.join(company, "text_id")
-    leaders = ranked.groupBy("bucket").agg(F.max(F.struct("company", "text_id")).alias("top")).select("bucket", F.col("top.text_id").alias("leader"))
-    led = stored(shared.select("bucket", "text_id").join(leaders, "bucket"), "led-buckets")
-    first = led.where("text_id != leader").select(F.least("text_id", "leader").alias("a"), F.greatest("text_id", "leader").alias("b")).distinct()
-    links = _verified(first, texts)
-
-    parts = stored(connected_components(links.select(F.col("a").alias("id")), links, src="a", dst="b"), "near-parts")
-    part = led.join(parts.withColumnRenamed("id", "text_id").withColumnRenamed("component", "part"), "text_id", "left")
-    part = part.join(parts.select(F.col("id").alias("leader"), F.col("component").alias("leader_part")), "leader", "left")
-    part = stored(part.select("bucket", "text_id", "leader", F.coalesce("part", "text_id").alias("part"), F.coalesce("leader_part", "leader").alias("leader_part")), "bucket-parts")
-    apart = part.where("part != leader_part").select("bucket", F.col("text_id").alias("x"), F.col("part").alias("x_part"))
-    rest = part.where("text_id != leader").join(apart, "bucket").where("part != x_part")
-    second = rest.select(F.least("text_id", "x").alias("a"), F.greatest("text_id", "x").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
-    links = links.unionByName(_verified(second, texts))
-    return connected_components(links.select(F.col("a").alias("id")), links, src="a", dst="b").select(
-        F.col("id").alias("text_id"), F.col("component").alias("class_text")
-    )
+    leaders = ranked.groupBy("bucket").agg(
+        F.max(F.struct("company", "text_id")).alias("top"), F.min(F.struct(F.xxhash64("text_id", "bucket"), "text_id")).alias("any")
+    ).select("bucket", F.col("top.text_id").alias("leader"), F.col("any.text_id").alias("random"))
+    led = stored(shared.select("bucket", "size", "text_id").join(leaders, "bucket"), "led-buckets")
+    other = F.explode(F.array_distinct(F.array("leader", "random")))
+    pairs = led.select("text_id", other.alias("other")).where("text_id != other")
+    pairs = stored(pairs.select(F.least("text_id", "other").alias("a"), F.greatest("text_id", "other").alias("b")).distinct(), "first-pairs")
+    links = _verified(pairs, _shingle_sets(pairs.select(F.col("a").alias("text_id")).union(pairs.select("b")), texts))
+    parts = stored(_components(links), "near-parts")
+
+    # In a bucket of two, the only pair has been compared.
+    placed = led.where("size > 2").join(parts, "text_id", "left").select("bucket", "text_id", "leader", F.coalesce("class_text", "text_id").alias("part"))
+    of_leader = parts.select(F.col("text_id").alias("leader"), F.col("class_text").alias("leader_part"))
+    placed = placed.join(of_leader, "leader", "left").withColumn("late", F.col("part") != F.coalesce("leader_part", "leader"))
+    placed = stored(placed.select("bucket", "text_id", "part", "late"), "bucket-parts")
+    open_buckets = placed.groupBy("bucket").agg(F.max("late").alias("open")).where("open").select("bucket")
+    remaining = placed.join(open_buckets, "bucket", "left_semi").groupBy("text_id", "part").agg(F.max("late").alias("late"))
+    return _components(links.unionByName(_links_between_parts(stored(remaining, "remaining-texts"), texts)))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    components = connected_components(links.select(F.col("a").alias("text_id")), links, node="text_id", src="a", dst="b")
+    return components.withColumnRenamed("component", "class_text")
 
 
 def near_duplicate_classes(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
