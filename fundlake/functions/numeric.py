@@ -33,8 +33,12 @@ def round_to(c: Column, places: int, precision: int, scale: int | None = None) -
 
 
 def share_pct(part: Column, whole: Column, places: int, precision: int) -> Column:
-    """100 * part / whole in decimal arithmetic, rounded half away from zero; NULL if whole is 0."""
-    ratio = F.try_divide(part.cast("decimal(38,10)") * F.lit(100), whole.cast("decimal(38,10)"))
+    """100 * part / whole in decimal arithmetic, rounded half away from zero; NULL if whole is 0.
+
+    Parts and wholes are counts or money. Wider decimals would leave the
+    quotient only 6 places, and rounding it again could round twice.
+    """
+    ratio = F.try_divide(part.cast("decimal(22,2)") * F.lit(100), whole.cast("decimal(22,2)"))
     return F.round(ratio, places).cast(f"decimal({precision},{places})")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.plans.cleaners import CLEANERS, Cleaned
 from fundlake.schemas import clean_schema
+from fundlake.sinks.tables import cleaned_landing
 from fundlake.sources.landing import path_exists, read_table
 
 
@@ -24,13 +25,18 @@ class Landing:
     With ``cleaned`` naming the output folder of a cleaning run (default: the
     session setting ``fundlake.cleaned.dir``), clean tables are read from its
     ``cleaned_<name>`` folders where present, so reports over a large landing
-    are not re-cleaned every time.
+    are not re-cleaned every time. The run recorded which landing folder it
+    cleaned; asking for another one's tables is an error.
     """
 
     def __init__(self, spark: SparkSession, root: str, cleaned: str | None = None):
         self.spark = spark
         self.root = root
         self.cleaned_root = cleaned or spark.conf.get(CLEANED_DIR_CONF, None) or None
+        if self.cleaned_root is not None:
+            source = cleaned_landing(spark, self.cleaned_root)
+            if source != root.rstrip("/"):
+                raise ValueError(f"{self.cleaned_root} holds clean tables of {source}, not of {root}")
         self._raw: dict[str, DataFrame] = {}
         self._cleaned: dict[str, Cleaned] = {}
 

@@ -84,7 +84,7 @@ class Cleaned:
 def _trim_rules(cols: list[str]) -> list[Rule]:
     """Cells that trimming changes, per column; evaluate over the raw rows."""
     return [
-        Rule(c, "STRIP_WHITESPACE", F.count_if(changed_by_trim(c)), "Removed leading/trailing white space in {n} cells")
+        Rule(c, "STRIP_WHITESPACE", F.count_if(changed_by_trim(c)), "{n} cells had blanks or tabs at an end and were trimmed")
         for c in cols
     ]
 
@@ -118,19 +118,19 @@ def clean_fund_master(raw: DataFrame) -> Cleaned:
                 "launch_date",
                 "DATE_PARSE_ERROR",
                 F.count_if(F.col("launch_date").isNotNull() & F.col("_launch").isNull()),
-                "Could not parse {n} launch dates",
+                "{n} launch dates have no calendar date and became NULL",
             ),
             Rule(
                 "expense_ratio_pct",
                 "OUTLIER_DETECTED",
                 F.count_if(~F.coalesce(expense.between(0, MAX_EXPENSE_RATIO), F.lit(True))),
-                "{n} expense ratios outside 0..2.5",
+                "{n} expense ratios lie outside 0 to 2.5 percent",
             ),
             Rule(
                 "plan",
                 "ENUM_VIOLATION",
                 F.count_if(~in_set(plan, PLANS)),
-                "{n} plans not in Direct/Regular",
+                "{n} plan labels are neither Direct nor Regular",
                 sample=sample_values(plan, ~in_set(plan, PLANS)),
             ),
         ]
@@ -143,8 +143,8 @@ def clean_fund_master(raw: DataFrame) -> Cleaned:
                     "amfi_code",
                     "DROP_DUPLICATE_PK",
                     F.sum(F.col("rows_before") - F.col("rows_after")),
-                    "Dropped {n} repeated scheme codes, first row kept",
-                    passed=("UNIQUENESS_CHECK", "All scheme codes are unique"),
+                    "{n} rows repeat an earlier amfi_code and were left out",
+                    passed=("UNIQUENESS_CHECK", "no amfi_code occurs on a second row"),
                 )
             ],
             first_step=len(rules),
@@ -153,7 +153,7 @@ def clean_fund_master(raw: DataFrame) -> Cleaned:
             "fund_master",
             table,
             [
-                Rule(c, "NEGATIVE_VALUE", F.count_if(F.col(c) < 0), "Found {n} negative amounts")
+                Rule(c, "NEGATIVE_VALUE", F.count_if(F.col(c) < 0), "{n} values are below zero where a minimum investment is expected")
                 for c in ("min_sip_amount", "min_lumpsum_amount")
             ],
             first_step=len(rules) + 1,
@@ -190,15 +190,15 @@ def clean_nav_history(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Cleaned
         )
         kept = table.agg(F.count(F.lit(1)).alias("kept"), F.count_if(F.col("nav_date") > F.lit(as_of)).alias("future"))
         rules = [
-            Rule("date", "DROP_INVALID_DATE", F.sum("bad_date"), "Dropped {n} rows with unparsable dates"),
-            Rule("nav", "DROP_INVALID_NAV", F.sum("bad_nav"), "Dropped {n} rows with NULL or non-positive NAV"),
+            Rule("date", "DROP_INVALID_DATE", F.sum("bad_date"), "{n} rows left out: date text names no calendar day"),
+            Rule("nav", "DROP_INVALID_NAV", F.sum("bad_nav"), "{n} rows left out: NAV missing or not above zero"),
             Rule(
                 "amfi_code,nav_date",
                 "DROP_DUPLICATE",
                 F.sum(F.col("survivors") - F.col("kept")),
-                "Dropped {n} later rows of a repeated (scheme, date)",
+                "{n} rows left out: the scheme already has a NAV for that day",
             ),
-            Rule("nav_date", "FUTURE_DATE_WARNING", F.sum("future"), "{n} kept rows dated after " + str(as_of)),
+            Rule("nav_date", "FUTURE_DATE_WARNING", F.sum("future"), "{n} rows stay although their day is later than " + str(as_of)),
             summary_rule(F.sum("rows_in"), F.sum("kept")),
         ]
         return findings("nav_history", flags.crossJoin(kept), rules)
@@ -222,8 +222,8 @@ def clean_aum_by_fund_house(raw: DataFrame) -> Cleaned:
                 "aum_crore/aum_lakh_crore",
                 "CONSISTENCY_WARNING",
                 F.count_if(F.coalesce(gap > AUM_UNIT_TOLERANCE_CRORE, F.lit(False))),
-                "{n} rows where crore and lakh-crore figures differ by more than 5000 crore",
-                passed=("CONSISTENCY_CHECK", "AUM units consistent"),
+                "{n} rows state two AUM figures more than 5000 crore apart",
+                passed=("CONSISTENCY_CHECK", "both AUM figures of every row lie within 5000 crore"),
             ),
         ]
         dedupe = findings(
@@ -234,7 +234,7 @@ def clean_aum_by_fund_house(raw: DataFrame) -> Cleaned:
                     "date+fund_house",
                     "DROP_DUPLICATE",
                     F.sum(F.col("rows_before") - F.col("rows_after")),
-                    "Removed {n} repeated (date, house) rows",
+                    "{n} rows left out: the house already has a figure for that day",
                 )
             ],
             first_step=len(rules),
@@ -259,14 +259,14 @@ def clean_monthly_sip_inflows(raw: DataFrame) -> Cleaned:
                 "yoy_growth_pct",
                 "NULL_DOCUMENTED_BUSINESS_LOGIC",
                 F.count_if(F.col("yoy_growth_pct").isNull()),
-                "{n} NULL growth values kept: no prior year to compare",
+                "{n} months have no growth figure and stay as they are",
                 always=True,
             ),
             Rule(
                 "sip_inflow_crore",
                 "NEGATIVE_VALUE_ERROR",
                 F.count_if(F.col("sip_inflow_crore") < 0),
-                "Found {n} negative inflows",
+                "{n} monthly inflows are below zero",
             ),
         ]
         return union_all([findings("monthly_sip_inflows", table, rules), summary("monthly_sip_inflows", raw, table, 2)])
@@ -318,8 +318,8 @@ def clean_industry_folio_count(raw: DataFrame) -> Cleaned:
                 "total_folios_crore",
                 "SUM_MISMATCH_WARNING",
                 F.count_if(folio_mismatch()),
-                "{n} months where the classes do not add up to the total",
-                passed=("INTEGRITY_CHECK", "Folio totals consistent"),
+                "{n} months whose fund classes sum to another total",
+                passed=("INTEGRITY_CHECK", "the fund classes sum to the total in every month"),
             )
         ]
         return union_all([findings("industry_folio_count", table, rules), summary("industry_folio_count", raw, table, 1)])
@@ -346,20 +346,20 @@ def clean_scheme_performance(raw: DataFrame) -> Cleaned:
                 "morningstar_rating",
                 "RANGE_VIOLATION",
                 F.count_if(~F.coalesce(rating.between(MIN_RATING, MAX_RATING), F.lit(False))),
-                "{n} ratings NULL or outside 1..5",
+                "{n} ratings are missing or not from 1 to 5",
             ),
-            Rule("beta", "ANOMALY_FLAG", F.count_if(F.col("beta") <= 0), "{n} non-positive betas"),
+            Rule("beta", "ANOMALY_FLAG", F.count_if(F.col("beta") <= 0), "{n} betas are zero or below"),
             Rule(
                 "max_drawdown_pct",
                 "SIGN_ERROR",
                 F.count_if(F.col("max_drawdown_pct") > 0),
-                "Repaired {n} positive drawdowns to negative",
+                "{n} drawdowns came without their minus sign, which was added",
             ),
             Rule(
                 "plan",
                 "ENUM_VIOLATION",
                 F.count_if(~in_set(plan, PLANS)),
-                "{n} plans not in Direct/Regular",
+                "{n} plan labels are neither Direct nor Regular",
                 sample=sample_values(plan, ~in_set(plan, PLANS)),
             ),
         ]
@@ -429,32 +429,32 @@ def clean_investor_transactions(raw: DataFrame) -> Cleaned:
         kept = date_ok & amount_ok
         ttype, tier, kyc = F.col("transaction_type"), F.col("city_tier"), F.col("kyc_status")
         rules = [
-            Rule("transaction_date", "DROP_INVALID_DATE", F.count_if(~date_ok), "Dropped {n} rows with invalid dates"),
+            Rule("transaction_date", "DROP_INVALID_DATE", F.count_if(~date_ok), "{n} rows left out: transaction date names no calendar day"),
             Rule(
                 "transaction_type",
                 "ENUM_VIOLATION",
                 F.count_if(date_ok & ~in_set(ttype, CANONICAL_TYPES)),
-                "{n} rows with unknown transaction types",
+                "{n} rows have a transaction type outside the known ones",
                 sample=sample_values(ttype, date_ok & ~in_set(ttype, CANONICAL_TYPES)),
             ),
             Rule(
                 "amount_inr",
                 "DROP_NON_POSITIVE",
                 F.count_if(date_ok & ~amount_ok),
-                "Dropped {n} rows with NULL or non-positive amounts",
+                "{n} rows left out: amount missing or not above zero",
             ),
             Rule(
                 "city_tier",
                 "ENUM_VIOLATION",
                 F.count_if(kept & ~in_set(tier, CITY_TIERS)),
-                "{n} rows with unknown city tiers",
+                "{n} rows have a city tier other than T30 and B30",
                 sample=sample_values(tier, kept & ~in_set(tier, CITY_TIERS)),
             ),
             Rule(
                 "kyc_status",
                 "ENUM_VIOLATION",
                 F.count_if(kept & ~in_set(kyc, KYC_STATUSES)),
-                "{n} rows with unknown KYC status",
+                "{n} rows have a KYC status outside the known ones",
                 sample=sample_values(kyc, kept & ~in_set(kyc, KYC_STATUSES)),
             ),
         ]
@@ -463,7 +463,7 @@ def clean_investor_transactions(raw: DataFrame) -> Cleaned:
             F.lit("annual_income_lakh").alias("column"),
             F.lit("OUTLIER_FLAGGED").alias("action"),
             F.format_string(
-                "%d incomes outside the 1st-99th percentile [%s, %s]; flagged, not dropped",
+                "%d rows stay with an income below %s or above %s, the outer percentiles",
                 "flagged_rows",
                 F.col("lower_bound").cast("string"),
                 F.col("upper_bound").cast("string"),
@@ -507,13 +507,13 @@ def clean_portfolio_holdings(raw: DataFrame) -> Cleaned:
                 "weight_pct",
                 "RANGE_VIOLATION",
                 F.count_if(~F.coalesce(weight.between(0, 100), F.lit(False))),
-                "{n} weights NULL or outside 0..100",
+                "{n} weights are missing or not from 0 to 100",
             )
         ]
         overweight = findings(
             "portfolio_holdings",
             overweight_funds(table),
-            [Rule("weight_pct", "PORTFOLIO_OVERWEIGHT", F.count(F.lit(1)), "{n} schemes with weights above 101 in total")],
+            [Rule("weight_pct", "PORTFOLIO_OVERWEIGHT", F.count(F.lit(1)), "{n} schemes hold more than 101 percent on one day")],
             first_step=len(rules),
         )
         return union_all(
@@ -546,12 +546,12 @@ def clean_benchmark_indices(raw: DataFrame) -> Cleaned:
             "benchmark_indices",
             flagged,
             [
-                Rule("date", "DROP_INVALID_DATE", F.count_if(F.col("index_date").isNull()), "Dropped {n} bad dates"),
+                Rule("date", "DROP_INVALID_DATE", F.count_if(F.col("index_date").isNull()), "{n} rows left out: index date names no calendar day"),
                 Rule(
                     "close_value",
                     "NON_POSITIVE_CLOSE",
                     F.count_if(F.col("index_date").isNotNull() & (F.col("close_value") <= 0)),
-                    "{n} non-positive closes kept",
+                    "{n} rows stay with a close of zero or below",
                 ),
             ],
         )
@@ -563,7 +563,7 @@ def clean_benchmark_indices(raw: DataFrame) -> Cleaned:
                     "index_date,index_name",
                     "DROP_DUPLICATE",
                     F.sum(F.col("rows_before") - F.col("rows_after")),
-                    "Removed {n} repeated (date, index) rows",
+                    "{n} rows left out: the index already has a close for that day",
                 )
             ],
             first_step=2,

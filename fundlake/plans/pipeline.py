@@ -21,6 +21,7 @@ from fundlake.schemas import AUDIT_DDL, DATASETS, FUND_CHILDREN, clean_schema
 from fundlake.session import checkpoint_dir
 from fundlake.sinks.tables import (
     SAVE_MODES,
+    record_landing,
     table_path,
     target_defaults,
     with_defaults,
@@ -28,7 +29,7 @@ from fundlake.sinks.tables import (
     write_clean,
     write_partitioned_by_scheme,
 )
-from fundlake.sources.landing import discover, read_table
+from fundlake.sources.landing import discover, path_exists, read_table
 from fundlake.sources.nav_feed import feed_batch, flatten_nav_feed, insert_if_absent, rejected_documents
 
 # Date column of each landed dataset, parsed by the light cleaner.
@@ -75,6 +76,7 @@ def run_cleaning(spark: SparkSession, landing: str, out: str) -> DataFrame:
     out per dataset, counted on the written tables.
     """
     names = discover(spark, landing)
+    record_landing(spark, out, landing)
     raws = {n: read_table(spark, landing, n) for n in names}
     cleaners = {}
     for name in names:
@@ -162,9 +164,11 @@ FEED_COLUMNS = ("amfi_code", "nav_date", "nav", "fetched_at")
 def land_nav_feed(spark: SparkSession, feed: DataFrame, out: str) -> DataFrame:
     """Flatten feed documents into ``out/nav_feed_rows`` (one folder per scheme) and rejects into
     ``out/nav_feed_rejects``; returns the stored rows."""
-    write_partitioned_by_scheme(flatten_nav_feed(feed), out, "nav_feed_rows")
+    rows = flatten_nav_feed(feed)
+    write_partitioned_by_scheme(rows, out, "nav_feed_rows")
     rejected_documents(feed).write.mode("overwrite").parquet(table_path(out, "nav_feed_rejects"))
-    stored = spark.read.parquet(table_path(out, "nav_feed_rows"))
+    # The declared schema also serves a feed without a single usable row, which leaves no file to infer from.
+    stored = spark.read.schema(rows.schema).parquet(table_path(out, "nav_feed_rows"))
     return stored.select(
         F.col("amfi_code").cast("long").alias("amfi_code"), "nav_date", "nav", "fetched_at"
     )
@@ -190,11 +194,6 @@ def append_new_navs(spark: SparkSession, feed_rows: DataFrame, stored_path: str)
 # --- loading --------------------------------------------------------------------------------------
 
 
-def cast_to_target(df: DataFrame, name: str) -> DataFrame:
-    """Columns of the target schema of ``name``, cast to its types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in clean_schema(name).fields])
-
-
 def load_tables(
     spark: SparkSession, tables: Mapping[str, DataFrame], target_root: str, policy: str = "replace"
 ) -> DataFrame:
@@ -208,18 +207,20 @@ def load_tables(
     """
     mode = SAVE_MODES[policy]
     order = [n for n in DATASETS if n in tables] + [n for n in tables if n not in DATASETS]
+    taken = [n for n in order if policy == "fail" and path_exists(spark, table_path(target_root, n))]
+    if taken:
+        raise ValueError(f"target tables exist already, nothing was loaded: {', '.join(taken)}")
     for name in order:
         path = table_path(target_root, name)
         defaults = target_defaults(name)
-        rows = cast_to_target(with_defaults(tables[name], defaults), name).dropna(how="all")
-        rows = with_defaults(rows, defaults)
+        filled = with_defaults(tables[name].dropna(how="all"), defaults)
+        declared = clean_schema(name).names
+        extra = [filled[c].cast(filled.select(v).schema[0].dataType).alias(c) for c, v in defaults.items() if c not in declared]
+        rows = filled.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in clean_schema(name).fields], *extra)
         offset = F.lit(0).cast("long")
-        if policy == "append":
-            try:
-                stored_max = spark.read.parquet(path).agg(F.max("surrogate_id")).first()[0]
-                offset = F.lit(int(stored_max or 0)).cast("long")
-            except Exception:
-                offset = F.lit(0).cast("long")
+        if policy == "append" and path_exists(spark, path):
+            stored_max = spark.read.parquet(path).agg(F.max("surrogate_id")).first()[0]
+            offset = F.lit(int(stored_max or 0)).cast("long")
         loaded = rows.withColumns(
             {"surrogate_id": F.monotonically_increasing_id() + offset + 1, "loaded_at": F.current_timestamp()}
         )
@@ -308,10 +309,17 @@ def apply_code_changes(
 ) -> dict[str, str]:
     """Write fund_master and children with renames cascaded and deletes applied, to new paths under ``out``.
 
-    Blocked deletes, conflicts and unknown codes leave rows untouched.
+    Blocked deletes, conflicts and unknown codes leave rows untouched. Of
+    several renames of one code, or to one code, that with the smallest other
+    code is applied, so no row is ever multiplied and no two schemes merge.
     """
-    renames = outcomes.where(F.col("outcome") == "updated").select(
-        F.col("old_amfi_code").alias("amfi_code"), F.col("new_amfi_code").alias("_new")
+    # Stored once: five tables are written from it.
+    checkpoint_dir(fm.sparkSession)
+    outcomes = outcomes.checkpoint()
+    renames = (
+        outcomes.where(F.col("outcome") == "updated")
+        .groupBy("old_amfi_code").agg(F.min("new_amfi_code").alias("_new"))
+        .groupBy("_new").agg(F.min("old_amfi_code").alias("amfi_code"))
     )
     deletes = outcomes.where(F.col("outcome") == "deleted").select(F.col("old_amfi_code").alias("amfi_code"))
 

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlake.functions.numeric import exact_mean, round_to
+from fundlake.functions.numeric import exact_mean, round_to, share_pct
 
 TRADING_DAYS_PER_YEAR = 252
 FIRST_YEAR_TEXT = "N/A (first year)"
@@ -103,14 +103,13 @@ def fund_house_market_share(aum: DataFrame) -> DataFrame:
     snap = Window.partitionBy("snapshot_date")
     house = Window.partitionBy("fund_house").orderBy("snapshot_date")
     total = F.sum("aum_crore").over(snap)
-    share = F.try_divide(F.col("aum_crore").cast("decimal(38,10)") * F.lit(100), total.cast("decimal(38,10)"))
     return (
         aum.where(F.col("snapshot_date").isNotNull())
         .select(
             "snapshot_date",
             "fund_house",
             "aum_crore",
-            F.round(share, 2).cast("decimal(5,2)").alias("market_share_pct"),
+            share_pct(F.col("aum_crore"), total, 2, 5).alias("market_share_pct"),
             F.rank().over(snap.orderBy(F.desc("aum_crore"))).cast("int").alias("market_rank"),
             (F.col("aum_crore") - F.lag("aum_crore").over(house)).cast("decimal(15,2)").alias("qoq_aum_change_crore"),
         )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.text import name_slug
@@ -46,6 +46,17 @@ def write_clean(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> st
     return path
 
 
+def record_landing(spark: SparkSession, root: str, landing: str) -> None:
+    """Note in a cleaning run's output which landing folder it cleaned."""
+    note = spark.range(1).select(F.lit(landing.rstrip("/")).alias("landing"))
+    note.write.mode("overwrite").parquet(table_path(root, "cleaned_from"))
+
+
+def cleaned_landing(spark: SparkSession, root: str) -> str:
+    """The landing folder whose clean tables ``root`` holds."""
+    return spark.read.schema("landing string").parquet(table_path(root, "cleaned_from")).first()["landing"]
+
+
 def write_partitioned_by_scheme(df: DataFrame, root: str, name: str) -> str:
     """One folder per scheme code (``amfi_code=<code>``).
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlake.schemas import DATASETS, RAW_DDL, raw_schema
@@ -34,25 +34,40 @@ def read_csv(spark: SparkSession, path: str, name: str | None = None, infer: boo
     Columns are matched by header name, so their order in the file does not
     matter; a value that does not fit its declared type becomes NULL. A
     declared column missing from the file is NULL, except ``line_no``, which
-    is then taken from the landing order at the scan, before any shuffle:
-    rows keep their order within a split and splits follow the file.
+    is then the row's place in the landing: files by name, rows in file order.
     ``infer=True`` infers types instead, for profiling unknown files only.
     """
     reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
     if infer or name is None:
         return reader.option("inferSchema", True).csv(path)
     text = reader.csv(path)
+    declared = raw_schema(name).names
+    if "line_no" in declared and "line_no" not in text.columns:
+        text = _numbered_rows(text)
     cols = []
     for field in raw_schema(name).fields:
         if field.name in text.columns:
             cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
-        elif field.name == "line_no":
-            cols.append((F.monotonically_increasing_id() + 1).alias("line_no"))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return text.select(*cols)
 
 
+def _numbered_rows(text: DataFrame) -> DataFrame:
+    """``text`` with ``line_no``: 1, 2, ... over its files by name, whatever order they are read in.
+
+    A scan task reads its pieces of files one after the other, so ids that rise
+    within a task count the rows of each piece. Only one row per piece is sorted.
+    """
+    piece = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start")]
+    rows = text.select("*", *piece, F.monotonically_increasing_id().alias("_id"))
+    pieces = rows.groupBy("_file", "_start").agg(F.min("_id").alias("_first"), F.count("*").alias("_rows"))
+    before = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select("_file", "_start", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    numbered = rows.join(offsets, ["_file", "_start"]).withColumn("line_no", F.col("_id") + F.col("_shift") + 1)
+    return numbered.select(*text.columns, "line_no")
+
+
 def _glob(spark: SparkSession, pattern: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(pattern)
@@ -70,6 +85,8 @@ def locate(spark: SparkSession, root: str, name: str) -> tuple[str, str] | None:
     if path_exists(spark, csv):
         return "csv", csv
     numbered = _glob(spark, f"{root.rstrip('/')}/[0-9][0-9]_{name}.csv")
+    if len(numbered) > 1:
+        raise ValueError(f"several files for dataset {name!r}: {', '.join(numbered)}; put them in one folder {name}.csv")
     if numbered:
         return "csv", numbered[0]
     return None
