@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 
 from fundlake.llm.common import unused_name, whole_text
 
-# Words are remembered up to this many per Python worker; beyond it the memory starts anew.
-REMEMBERED_WORDS = 600_000
+# Words (and twice as many token pairs) are remembered up to this many per Python worker; then the memory starts anew.
+REMEMBERED_WORDS = 250_000
 LONGEST_REMEMBERED = 64
 NEVER = 1 << 60
 
@@ -96,7 +96,7 @@ class TrieEncoder:
                     # Of two equal merges that share a piece the left one runs first.
                     if (rank := merges.get((u, v), NEVER)) < u_until and rank <= v_until and rank < NEVER:
                         known = False
-            if len(self.apart) > 4 * REMEMBERED_WORDS:
+            if len(self.apart) > 2 * REMEMBERED_WORDS:
                 self.apart.clear()
             self.apart[left, right] = known
         return known
