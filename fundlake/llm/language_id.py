@@ -8,7 +8,7 @@ cross-validation, and the cheapest codeword names the language. When the
 runner-up is almost as cheap, the text is flagged as ambiguous.
 
 The classifiers are fitted on a bounded sample of labelled rows
-(``SAMPLE_PER_LANGUAGE``); each row counts with its whole text. Prediction sums
+(``SAMPLE_ROWS``); each row counts with its whole text. Prediction sums
 one weight per n-gram, so time is linear and memory small for texts of any length.
 """
 
@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 from fundlake.llm.common import unused_name, whole_text
 
-SAMPLE_PER_LANGUAGE = 300
+# Rows to fit on, shared evenly by the languages, but at least so many of each.
+SAMPLE_ROWS = 800
+LEAST_ROWS = 20
 BUCKETS = 1 << 14
 GRAMS = (2, 3, 4)
 RIDGE = 0.05
@@ -99,34 +101,38 @@ def fit(texts: list[np.ndarray], labels: list[str]) -> LanguageModel:
     """Fit from text profiles. Each bit is a ridge regression on its +1 / -1 targets."""
     languages = sorted(set(labels))
     codes = code_matrix(len(languages))
-    x, y = np.stack(texts), codes[[languages.index(label) for label in labels]]
-    scale = 1 / np.sqrt(x.mean(axis=0) + 1e-6)  # rare n-grams tell as much as frequent ones
-    x = x * scale
+    x, y = np.stack(texts).astype(np.float32), codes[[languages.index(label) for label in labels]]
+    mean = x.mean(axis=0)
+    scale = 1 / np.sqrt(mean + np.float32(1e-6))  # rare n-grams tell as much as frequent ones
+    x -= mean
+    x *= scale
+    gram = (x @ x.T).astype(np.float64)
 
     def solve(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        mean, target = x[rows].mean(axis=0), y[rows].mean(axis=0)
-        centred = x[rows] - mean
-        gram = centred @ centred.T
-        weights = centred.T @ np.linalg.solve(gram + RIDGE * np.trace(gram) / len(rows) * np.eye(len(rows)), y[rows] - target)
-        return weights, target - mean @ weights
+        """Coefficients of the rows, and the offset."""
+        own, middle = gram[np.ix_(rows, rows)], y[rows].mean(axis=0)
+        ridge = max(RIDGE * np.trace(own) / len(rows), 1e-9)
+        return np.linalg.solve(own + ridge * np.eye(len(rows)), y[rows] - middle), middle
 
     fold = np.arange(len(x)) % FOLDS
     right = np.zeros(codes.shape[1])
     if len(x) >= 2 * FOLDS:
         for k in range(FOLDS):
-            weights, offset = solve(np.flatnonzero(fold != k))
-            right += ((x[fold == k] @ weights + offset) * y[fold == k] > 0).sum(axis=0)
+            rows, held = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
+            parts, middle = solve(rows)
+            right += ((gram[np.ix_(held, rows)] @ parts + middle) * y[held] > 0).sum(axis=0)
     reliability = np.log((right + 1) / (len(x) - right + 1)) if right.any() else np.ones(codes.shape[1])
-    weights, offset = solve(np.arange(len(x)))
-    return LanguageModel(languages, codes, weights * scale[:, None], offset, np.maximum(reliability, 0.01))
+    parts, middle = solve(np.arange(len(x)))
+    weights = (x.T @ parts) * scale[:, None]
+    return LanguageModel(languages, codes, weights, middle - mean @ weights, np.maximum(reliability, 0.01))
 
 
 def _folded(text: Column) -> Column:
     return F.lower(whole_text(text))
 
 
-def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
-    """Fit on up to ``per_language`` rows of each language, chosen by a hash of their key and text.
+def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", sample_rows: int = SAMPLE_ROWS) -> LanguageModel | None:
+    """Fit on about ``sample_rows`` rows, chosen by a hash of their key and text, as many of each language.
 
     Rows with a null language or without letters are left out; without any row
     there is no model (None). The texts become fixed-size profiles on the
@@ -137,6 +143,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not counts:
         return None
+    per_language = max(LEAST_ROWS, sample_rows // len(counts))
     # Thin out before ranking: about twice as many rows as needed are left of each language.
     shares = F.create_map(*[F.lit(v) for lang_, n in counts.items() for v in (lang_, min(1.0, 2.0 * per_language / n + 20.0 / n))])
     thinned = usable.where(F.pmod("h", F.lit(1 << 20)) < F.element_at(shares, F.col("lang")) * (1 << 20))
@@ -151,7 +158,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
 
     rows = sorted((r["lang"], bytes(r["profile"])) for r in sample.mapInArrow(profiles, "lang string, profile binary").collect())
     # Deal the languages evenly to the folds of the cross-validation.
-    return fit([np.frombuffer(p, np.float32).astype(np.float64) for _, p in rows], [label for label, _ in rows])
+    return fit([np.frombuffer(p, np.float32) for _, p in rows], [label for label, _ in rows])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
