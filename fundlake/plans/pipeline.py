@@ -117,19 +117,11 @@ def run_cleaning(spark: SparkSession, landing: str, out: str) -> DataFrame:
     return union_all(rows)
 
 
-def audit_log(spark: SparkSession, landing: str, out: str | None = None) -> DataFrame:
-    """The audit trail of cleaning every dataset present: one record per finding plus summaries.
-
-    With ``out``, the trail is written there as JSON records and a per-dataset
-    report, and the stored records are returned.
-    """
-    names = discover(spark, landing)
-    audits = union_all([CLEANERS[n](read_table(spark, landing, n)).audit for n in names])
-    if out is None:
-        return audits.orderBy("dataset", "step")
-    records, _ = write_audit(audits, out)
+def audit_log(spark: SparkSession, landing: str, out: str) -> DataFrame:
+    """Run a full cleaning into ``out`` and return its stored audit trail, integrity findings included."""
+    run_cleaning(spark, landing, out)
     schema = AUDIT_DDL + ", timestamp TIMESTAMP"
-    return spark.read.schema(schema).json(records).orderBy("dataset", "step")
+    return spark.read.schema(schema).json(table_path(out, "audit_log")).orderBy("dataset", "step")
 
 
 # --- light cleaning -------------------------------------------------------------------------------

@@ -85,3 +85,9 @@ def test_empty_feed_gives_no_rows(spark):
 def test_long_path_is_one_component(spark):
     edges = spark.range(299).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     assert [r.component for r in connected_components(spark.range(300), edges).select("component").distinct().collect()] == [0]
+
+
+def test_audit_trail_holds_integrity_findings(spark, data_dir):
+    trail = pipeline.audit_log(spark, f"{data_dir}/sf0.001", _folder())
+    found = {r.dataset for r in trail.where("details like '%missing from fund_master%'").collect()}
+    assert "nav_history" in found and "investor_transactions" in found
