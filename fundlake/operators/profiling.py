@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.numeric import share_pct
@@ -39,6 +39,17 @@ def first_rows(df: DataFrame, n: int = 5, order: str | None = "line_no") -> Data
     return df.limit(n)
 
 
+def table_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Column names and types of every table."""
+    return union_all([schema_report(df).select(F.lit(n).alias("table_name"), "*") for n, df in tables.items()])
+
+
+def table_heads(tables: Mapping[str, DataFrame], n: int = 5) -> DataFrame:
+    """The first ``n`` rows of every table in landing order, each as JSON."""
+    heads = [first_rows(df, n).select(F.lit(t).alias("table_name"), F.to_json(F.struct("*")).alias("row")) for t, df in tables.items()]
+    return union_all(heads)
+
+
 def missing_values(name: str, df: DataFrame) -> DataFrame:
     """(table, column, NULL count, NULL %) for every column holding a NULL; one scan."""
     aggs = [F.count(F.lit(1)).alias("_rows")] + [
@@ -90,6 +101,38 @@ def value_counts(table: str, df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
+def percentiles_of_counts(counts: DataFrame, percentiles: Sequence[float]) -> DataFrame:
+    """One row with the array ``bounds``: exact interpolated percentiles of numbers given as (value, n).
+
+    Each percentile lies between the values of two neighbouring ranks. A rank
+    is looked up among the counts per whole number first, then among the
+    values that share its whole part, so no task sorts all distinct values.
+    Without any value the bounds are NULL.
+    """
+    valued = counts.withColumn("whole", F.floor("value"))
+    by_whole = valued.groupBy("whole").agg(F.sum("n").alias("n")).withColumns(
+        {"upto": F.sum("n").over(Window.orderBy("whole")), "total": F.sum("n").over(Window.partitionBy())}
+    )
+    ranks = []
+    for i, p in enumerate(percentiles):
+        position = (F.col("total") - 1) * F.lit(float(p))
+        rank = F.floor(position)
+        ranks.append(F.struct(F.lit(i).alias("at"), rank.alias("rank"), (rank + 1 - position).alias("share")))
+        ranks.append(F.struct(F.lit(i).alias("at"), (rank + 1).alias("rank"), (position - rank).alias("share")))
+    before = F.col("upto") - F.col("n")
+    places = (
+        by_whole.select("whole", "upto", before.alias("before"), F.inline(F.array(*ranks)))
+        .where((F.col("share") > 0) & (F.col("rank") >= F.col("before")) & (F.col("rank") < F.col("upto")))
+        .select("whole", "at", "share", (F.col("rank") - F.col("before")).alias("left"))
+    )
+    upto = F.sum("n").over(Window.partitionBy("at", "left", "share").orderBy("value"))
+    found = valued.join(places, "whole").withColumn("upto", upto).where(
+        (F.col("left") < F.col("upto")) & (F.col("left") >= F.col("upto") - F.col("n"))
+    )
+    part = F.col("share") * F.col("value").cast("double")
+    return found.agg(F.array(*[F.sum(F.when(F.col("at") == i, part)) for i in range(len(percentiles))]).alias("bounds"))
+
+
 def describe_by(df: DataFrame, key: str, value: str) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max of ``value`` per ``key``; NULLs left out."""
     v = F.col(value).cast("double")

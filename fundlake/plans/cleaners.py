@@ -29,6 +29,7 @@ from fundlake.operators.cleaning import (
     string_columns,
     strip_columns,
 )
+from fundlake.operators.profiling import percentiles_of_counts
 from fundlake.schemas import clean_columns
 
 # Allowed values of the enumerated columns.
@@ -396,22 +397,24 @@ def kept_transactions(normalized: DataFrame) -> DataFrame:
 def income_bounds(kept: DataFrame, percentiles: tuple[float, float] = INCOME_PERCENTILES) -> DataFrame:
     """One row: exact interpolated percentile bounds of non-NULL incomes, and rows outside them.
 
-    The bounds are a one-row aggregate; broadcasting that single row to the
-    second pass is the only cross join.
+    Both come from the row counts per distinct income. The bounds are a
+    one-row aggregate; combining that single row with the counts is the only
+    cross join.
     """
-    income = F.col("annual_income_lakh").cast("double")
-    bounds = kept.agg(F.percentile(income, list(percentiles)).alias("_b")).select(
-        F.col("_b")[0].alias("lower_bound"), F.col("_b")[1].alias("upper_bound")
+    counts = (
+        kept.where(F.col("annual_income_lakh").isNotNull())
+        .groupBy(F.col("annual_income_lakh").alias("value"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    outside = F.coalesce((income < F.col("lower_bound")) | (income > F.col("upper_bound")), F.lit(False))
-    return (
-        kept.select("annual_income_lakh")
-        .crossJoin(F.broadcast(bounds))
-        .agg(
-            F.max("lower_bound").alias("lower_bound"),
-            F.max("upper_bound").alias("upper_bound"),
-            F.count_if(outside).alias("flagged_rows"),
-        )
+    bounds = percentiles_of_counts(counts, percentiles).select(
+        F.col("bounds")[0].alias("lower_bound"), F.col("bounds")[1].alias("upper_bound")
+    )
+    income = F.col("value").cast("double")
+    outside = (income < F.col("lower_bound")) | (income > F.col("upper_bound"))
+    return counts.crossJoin(F.broadcast(bounds)).agg(
+        F.max("lower_bound").alias("lower_bound"),
+        F.max("upper_bound").alias("upper_bound"),
+        F.coalesce(F.sum(F.when(outside, F.col("n"))), F.lit(0)).cast("long").alias("flagged_rows"),
     )
 
 

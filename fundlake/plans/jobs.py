@@ -1,7 +1,9 @@
 """Runnable jobs: each takes a SparkSession and a landing folder and returns a DataFrame.
 
 A job reads the raw tables it needs, cleans them with the dataset cleaners
-and applies one report. Everything is lazy; the caller decides the sink.
+and applies one report. Reports are lazy; the caller decides the sink. Jobs
+that write tables of their own do so in the folder ``out`` where they take one,
+else in a new folder under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -33,11 +35,11 @@ REGISTER_DESCRIPTIVE = ("fund_house", "category", "sub_category", "risk_category
 
 
 def clean_table(name: str):
-    def job(spark: SparkSession, root: str) -> DataFrame:
-        return Landing(spark, root).clean(name)
+    def job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+        return pipeline.clean_dataset(spark, root, name, out or _run_folder(spark, f"clean-{name}"))
 
     job.__name__ = f"clean_{name}"
-    job.__doc__ = f"The clean {name} table."
+    job.__doc__ = f"Clean {name} into the folder ``out`` with its audit trail beside it; the stored table."
     return job
 
 
@@ -297,9 +299,14 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 # --- profiling ------------------------------------------------------------------------------------
 
 
-def profile_tables(spark: SparkSession, root: str) -> DataFrame:
+def profile_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rows and columns per dataset; writes their ``column_types`` and ``first_rows`` to ``out``."""
     land = Landing(spark, root)
-    return profiling.profile_tables({name: land.raw(name) for name in DATASETS})
+    tables = {name: land.raw(name) for name in DATASETS}
+    folder = out or _run_folder(spark, "profile")
+    profiling.table_columns(tables).write.parquet(f"{folder}/column_types")
+    profiling.table_heads(tables).write.parquet(f"{folder}/first_rows")
+    return profiling.profile_tables(tables)
 
 
 def missing_value_report(spark: SparkSession, root: str) -> DataFrame:
@@ -337,9 +344,12 @@ def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     return validation.referential_integrity_report(land.clean(FM), {c: land.clean(c) for c in FUND_CHILDREN})
 
 
-def fund_nav_coverage(spark: SparkSession, root: str) -> DataFrame:
+def fund_nav_coverage(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Schemes without any NAV; writes how many codes each table has to ``code_counts`` in ``out``."""
     land = Landing(spark, root)
-    return validation.missing_children(land.clean(FM), land.clean(NAV)).select("amfi_code", "scheme_name")
+    fm, nav = land.clean(FM), land.clean(NAV)
+    validation.key_coverage_counts(fm, nav).write.parquet(f"{out or _run_folder(spark, 'nav-coverage')}/code_counts")
+    return validation.missing_children(fm, nav).select("amfi_code", "scheme_name")
 
 
 # --- NAV feed -------------------------------------------------------------------------------------
@@ -354,12 +364,17 @@ def nav_feed_summary(spark: SparkSession, root: str) -> DataFrame:
     return nav_feed.feed_summary(nav_feed.flatten_nav_feed(Landing(spark, root).raw("nav_feed")))
 
 
-def nav_feed_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Store the clean NAV history, append feed NAVs of keys it lacks; the stored table."""
+def nav_feed_merge(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the clean NAV history, append feed NAVs of keys it lacks; the stored table.
+
+    Rows inserted and skipped are written to ``merge_counts`` in ``out``.
+    """
     land = Landing(spark, root)
-    stored = f"{_run_folder(spark, 'nav-merge')}/nav_history"
+    folder = out or _run_folder(spark, "nav-merge")
+    stored = f"{folder}/nav_history"
     land.clean(NAV).write.parquet(stored)
-    pipeline.append_new_navs(spark, nav_feed.flatten_nav_feed(land.raw("nav_feed")), stored)
+    counts = pipeline.append_new_navs(spark, nav_feed.flatten_nav_feed(land.raw("nav_feed")), stored)
+    counts.write.parquet(f"{folder}/merge_counts")
     return spark.read.parquet(stored)
 
 

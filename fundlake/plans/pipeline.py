@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from fundlake.functions.dates import parse_day_or_month
 from fundlake.operators.audit import union_all
 from fundlake.operators.cleaning import keep_first
-from fundlake.operators.validation import ContractRule, check, enforce_contract, not_null, referential_integrity_report
-from fundlake.plans.cleaners import CANONICAL_TYPES, CITY_TIERS, CLEANERS, GENDERS, KYC_STATUSES
+from fundlake.operators.validation import enforce_contract, referential_integrity_report
+from fundlake.plans.cleaners import CLEANERS, Cleaned
+from fundlake.plans.targets import target_contract
 from fundlake.schemas import AUDIT_DDL, DATASETS, FUND_CHILDREN, clean_schema
 from fundlake.session import checkpoint_dir
 from fundlake.sinks.tables import (
@@ -55,9 +56,6 @@ STORAGE_ORDER = {
     "investor_transactions": ("amfi_code", "transaction_date"),
 }
 
-# Longest investor id the transaction target table accepts.
-MAX_INVESTOR_ID_LENGTH = 20
-
 
 def _count(df: DataFrame, alias: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(alias))
@@ -66,6 +64,22 @@ def _count(df: DataFrame, alias: str) -> DataFrame:
 # --- full cleaning run ----------------------------------------------------------------------------
 
 
+def _store_clean(spark: SparkSession, cleaned: Cleaned, out: str) -> DataFrame:
+    """Write a clean table in its storage order; the stored table."""
+    name, table = cleaned.name, cleaned.table
+    if name in STORAGE_ORDER:
+        table = table.sortWithinPartitions(*STORAGE_ORDER[name])
+    return spark.read.schema(clean_schema(name)).parquet(write_clean(table, out, name))
+
+
+def clean_dataset(spark: SparkSession, landing: str, name: str, out: str) -> DataFrame:
+    """Clean one dataset into ``out/cleaned_<name>``, its audit trail and report beside it; the stored table."""
+    cleaned = CLEANERS[name](read_table(spark, landing, name))
+    stored = _store_clean(spark, cleaned, out)
+    write_audit(cleaned.audit_over(stored), out)
+    return stored
+
+
 def run_cleaning(spark: SparkSession, landing: str, out: str) -> DataFrame:
     """Clean every registered dataset present in ``landing`` into ``out``.
 
@@ -78,14 +92,8 @@ def run_cleaning(spark: SparkSession, landing: str, out: str) -> DataFrame:
     names = discover(spark, landing)
     record_landing(spark, out, landing)
     raws = {n: read_table(spark, landing, n) for n in names}
-    cleaners = {}
-    for name in names:
-        cleaners[name] = CLEANERS[name](raws[name])
-        table = cleaners[name].table
-        if name in STORAGE_ORDER:
-            table = table.sortWithinPartitions(*STORAGE_ORDER[name])
-        write_clean(table, out, name)
-    stored = {n: spark.read.parquet(table_path(out, f"cleaned_{n}")) for n in names}
+    cleaners = {n: CLEANERS[n](raws[n]) for n in names}
+    stored = {n: _store_clean(spark, cleaners[n], out) for n in names}
     audits = [cleaners[n].audit_over(stored[n]) for n in names]
     if "fund_master" in stored:
         children = {c: stored[c] for c in FUND_CHILDREN if c in stored}
@@ -187,7 +195,7 @@ def append_new_navs(spark: SparkSession, feed_rows: DataFrame, stored_path: str)
 
 
 def load_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], target_root: str, policy: str = "replace"
+    spark: SparkSession, tables: Mapping[str, DataFrame], target_root: str, policy: str = "replace", checked: bool = False
 ) -> DataFrame:
     """Load clean tables into target tables, parent first; verify by counting the targets.
 
@@ -195,7 +203,9 @@ def load_tables(
     get the target's defaults (:func:`target_defaults`); NULLs stay NULL. Each
     target row gets a load timestamp and a surrogate id; on append the ids
     continue after the largest stored id. ``policy`` is replace, append or
-    fail (if the target exists).
+    fail (if the target exists). With ``checked`` only rows that keep their
+    table's contract are loaded, and only under schemes that were loaded; the
+    others go to ``<name>_quarantine`` with the rules they break.
     """
     mode = SAVE_MODES[policy]
     order = [n for n in DATASETS if n in tables] + [n for n in tables if n not in DATASETS]
@@ -209,6 +219,11 @@ def load_tables(
         declared = clean_schema(name).names
         extra = [filled[c].cast(filled.select(v).schema[0].dataType).alias(c) for c, v in defaults.items() if c not in declared]
         rows = filled.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in clean_schema(name).fields], *extra)
+        if checked:
+            parent = table_path(target_root, "fund_master")
+            funds = spark.read.parquet(parent) if name != "fund_master" and path_exists(spark, parent) else None
+            rows, refused = enforce_contract(rows, *target_contract(name, funds))
+            refused.write.mode(mode).parquet(table_path(target_root, f"{name}_quarantine"))
         offset = F.lit(0).cast("long")
         if policy == "append" and path_exists(spark, path):
             stored_max = spark.read.parquet(path).agg(F.max("surrogate_id")).first()[0]
@@ -224,26 +239,31 @@ def load_tables(
     return union_all(counts)
 
 
-def transaction_contract(fm: DataFrame) -> tuple[list[ContractRule], dict]:
-    """The declared contract of the transaction target table."""
-    rules = [not_null(c) for c in ("investor_id", "transaction_date", "amfi_code", "transaction_type", "amount_inr")]
-    rules += [
-        check("type_enum", F.col("transaction_type").isin(*CANONICAL_TYPES)),
-        check("amount_positive", F.col("amount_inr") > 0),
-        check("tier_enum", F.col("city_tier").isin(*CITY_TIERS)),
-        check("gender_enum", F.col("gender").isin(*GENDERS)),
-        check("kyc_enum", F.col("kyc_status").isin(*KYC_STATUSES)),
-        check("income_non_negative", F.col("annual_income_lakh") >= 0),
-        check("investor_id_length", F.length("investor_id") <= MAX_INVESTOR_ID_LENGTH),
-    ]
-    references = {"fund_exists": ("amfi_code", fm, "amfi_code")}
-    return rules, references
+def with_target_columns(df: DataFrame, name: str, columns: Mapping[str, str] | None = None) -> DataFrame:
+    """A file's rows under the column names and types of the target ``name``, ready to load.
+
+    ``columns`` maps the file's column names to the target's; others match by
+    name. Dates and months are parsed and other values cast; what does not fit
+    is NULL, as are columns the file lacks, unless the target has a default.
+    """
+    found = {(columns or {}).get(c, c): c for c in df.columns}
+    out = []
+    for field in clean_schema(name).fields:
+        if field.name in found:
+            source = F.col(f"`{found[field.name]}`")
+            is_date = field.dataType.typeName() == "date"
+            value = parse_day_or_month(source.cast("string")) if is_date else source.try_cast(field.dataType)
+        elif field.name in target_defaults(name):
+            continue
+        else:
+            value = F.lit(None).cast(field.dataType)
+        out.append(value.alias(field.name))
+    return df.select(*out)
 
 
 def quarantine_transactions(tx: DataFrame, fm: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(passing rows, violating rows with the sorted names of the rules they break)."""
-    rules, refs = transaction_contract(fm)
-    return enforce_contract(tx, rules, refs)
+    return enforce_contract(tx, *target_contract("investor_transactions", fm))
 
 
 def load_with_quarantine(tx: DataFrame, fm: DataFrame, target_root: str, strict: bool = False) -> DataFrame:

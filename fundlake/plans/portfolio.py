@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from fundlake.functions.numeric import exact_mean, round_to
 from fundlake.operators.graph import connected_components
 
+# Parts into which the holders of one stock are dealt when schemes are compared.
+STOCK_BLOCKS = 8
+
 
 def sector_concentration(ph: DataFrame, fm: DataFrame) -> DataFrame:
     """Weight and stock count per (scheme name, house, sector), all portfolio dates together."""
@@ -61,37 +64,22 @@ def scheme_weights(ph: DataFrame, on_date: dt.date | None = None) -> DataFrame:
 def fund_pair_overlap(ph: DataFrame, min_overlap: float = 25, on_date: dt.date | None = None) -> DataFrame:
     """Pairs of schemes (a < b) whose shared weight sum(min(w_a, w_b)) reaches ``min_overlap``.
 
-    Exact, without generating every pair that shares a popular stock
-    (prefix filtering). Stocks get one global order, rarest first. A scheme's
-    prefix is the set of its stocks from which the rest of its portfolio, in
-    that order, still weighs at least ``min_overlap``. Weight outside the
-    prefix is below the threshold, so a qualifying pair shares a stock in the
-    prefixes of both schemes: its first shared stock in the global order.
-    Candidate pairs come from joining prefixes on the stock; each candidate
-    is then scored exactly on all its shared stocks. Popular stocks sit at
-    the end of the order, so they rarely appear in a prefix.
+    One join on the stock brings each pair together at every stock it shares,
+    with the smaller of the two weights, and these are summed per pair. A
+    popular stock is split: one side of the join is dealt into
+    ``STOCK_BLOCKS`` blocks by scheme, and the other side goes to all of them.
     """
     weights = scheme_weights(ph, on_date)
-    holders = weights.groupBy("stock_symbol").agg(F.count(F.lit(1)).alias("holders"))
-    ordered = weights.join(holders, "stock_symbol")
-    # Weight of this stock and every later stock of the same scheme, in global order.
-    suffix = Window.partitionBy("amfi_code").orderBy(F.desc("holders"), F.desc("stock_symbol")).rowsBetween(
-        Window.unboundedPreceding, 0
+    block = F.pmod(F.xxhash64("amfi_code"), F.lit(STOCK_BLOCKS)).cast("int")
+    a = weights.select(F.col("amfi_code").alias("amfi_code_a"), "stock_symbol", F.col("weight").alias("wa"), block.alias("block"))
+    b = weights.select(
+        F.col("amfi_code").alias("amfi_code_b"), "stock_symbol", F.col("weight").alias("wb"),
+        F.explode(F.sequence(F.lit(0), F.lit(STOCK_BLOCKS - 1))).alias("block"),
     )
     threshold = F.lit(str(min_overlap)).cast("decimal(20,6)")
-    prefix = ordered.withColumn("_rest", F.sum("weight").over(suffix)).where(F.col("_rest") >= threshold)
-    a = prefix.select(F.col("amfi_code").alias("amfi_code_a"), "stock_symbol")
-    b = prefix.select(F.col("amfi_code").alias("amfi_code_b"), "stock_symbol")
-    candidates = (
-        a.join(b, "stock_symbol").where(F.col("amfi_code_a") < F.col("amfi_code_b")).select(
-            "amfi_code_a", "amfi_code_b"
-        )
-    ).distinct()
-    wa = weights.select(F.col("amfi_code").alias("amfi_code_a"), "stock_symbol", F.col("weight").alias("wa"))
-    wb = weights.select(F.col("amfi_code").alias("amfi_code_b"), "stock_symbol", F.col("weight").alias("wb"))
     scored = (
-        candidates.join(wa, "amfi_code_a")
-        .join(wb, ["amfi_code_b", "stock_symbol"])
+        a.join(b, ["stock_symbol", "block"])
+        .where(F.col("amfi_code_a") < F.col("amfi_code_b"))
         .groupBy("amfi_code_a", "amfi_code_b")
         .agg(
             F.count(F.lit(1)).alias("common_stocks"),

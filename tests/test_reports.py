@@ -27,7 +27,9 @@ def sp_rows(specs):
     """specs: (code, category, r1, r3, r5, bench3, sharpe, aum, rating, vol)."""
     out = []
     for code, cat, r1, r3, r5, b3, sharpe, aum, rating, vol in specs:
-        dec = lambda v: D(v) if v is not None else None
+        def dec(v):
+            return D(v) if v is not None else None
+
         out.append((code, f"Scheme {code}", "House", cat, "Direct", dec(r1), dec(r3), dec(r5), dec(b3), D("1.00"),
                     D("1.0000"), dec(sharpe), D("1.0000"), dec(vol), D("-10.00"), dec(aum), D("1.00"), rating, "Low"))
     return out
