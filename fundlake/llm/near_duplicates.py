@@ -1,13 +1,16 @@
 """Near-duplicate texts by ProbMinHash, banding and exact verification.
 
-A text is its multiset of five-word shingles. Exact copies are one text from
-the start. Each shingle sends out arrivals of a Poisson process whose rate is its
-weight (its count); every arrival hits a random signature component, and the
-first arrival there wins. A text is done once no later arrival can win
-anywhere. Two texts agree in a component with their probability Jaccard
-similarity. Bands of components are buckets, and texts that share a bucket are
-candidates; a link needs a Jaccard similarity of the shingle sets of at least
-``MIN_SIMILARITY``.
+A text is its five-word shingles. Exact copies are one text from the start.
+Each shingle sends out arrivals of a Poisson process whose rate is its weight;
+every arrival hits a random signature component, and the first arrival there
+wins. A text is done once no later arrival can win anywhere. Two texts agree in
+a component with their probability Jaccard similarity. Bands of components are
+buckets, and texts that share a bucket are candidates; a link needs a Jaccard
+similarity of the shingle sets of at least ``MIN_SIMILARITY``.
+
+Every text is signed with weight 1 for each distinct shingle, so candidates are
+found by the similarity that links need, however often a line repeats. A text
+with repeated shingles is also signed with their counts as weights.
 
 Buckets can be huge, so pairs are not listed. First every text is compared with
 two texts of each of its buckets: the most central one and a random one. That
@@ -84,15 +87,21 @@ def prob_min_hash(ids: np.ndarray, weights: np.ndarray, owner: np.ndarray, n: in
     return signature.reshape(n, size)
 
 
-def _band_keys(texts: list[str]) -> np.ndarray:
+def _band_keys(texts: list[str]) -> list[np.ndarray]:
+    """The distinct buckets of each text: those of its shingle set and, if shingles repeat, those of its multiset too."""
     sets = [np.unique(shingle_hashes(t), return_counts=True) for t in texts]
-    owner = np.repeat(np.arange(len(sets)), [len(s[0]) for s in sets])
-    ids, counts = (np.concatenate([s[i] for s in sets]) for i in (0, 1))
-    signature = prob_min_hash(ids, counts.astype(np.float64), owner, len(sets), BANDS * BAND_ROWS).reshape(len(sets), BANDS, BAND_ROWS)
-    keys = np.broadcast_to(_mix(np.arange(BANDS, dtype=np.uint64), 7), (len(sets), BANDS)).copy()
+    repeating = [i for i, (_, counts) in enumerate(sets) if counts.max() > 1]
+    signed = [(ids, np.ones(len(ids))) for ids, _ in sets] + [(sets[i][0], sets[i][1].astype(np.float64)) for i in repeating]
+    owner = np.repeat(np.arange(len(signed)), [len(ids) for ids, _ in signed])
+    ids, weights = (np.concatenate([s[i] for s in signed]) for i in (0, 1))
+    signature = prob_min_hash(ids, weights, owner, len(signed), BANDS * BAND_ROWS).reshape(len(signed), BANDS, BAND_ROWS)
+    keys = np.broadcast_to(_mix(np.arange(BANDS, dtype=np.uint64), 7), (len(signed), BANDS)).copy()
     for row in range(BAND_ROWS):
         keys = _mix(keys ^ signature[:, :, row], row)
-    return keys.view(np.int64)
+    out = list(keys.view(np.int64))
+    for at, i in enumerate(repeating, len(sets)):
+        out[i] = np.union1d(out[i], out[at])
+    return out[: len(sets)]
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
@@ -110,13 +119,9 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]
             yield ids, texts
 
 
-def _lists(rows: np.ndarray) -> pa.Array:
-    return pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), rows.shape[1]).cast(pa.list_(pa.int64()))
-
-
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, texts in _groups(batches):
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary()), _lists(_band_keys(texts))], names=["text_id", "bands"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary()), pa.array(_band_keys(texts), pa.list_(pa.int64()))], names=["text_id", "bands"])
 
 
 def _shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -43,6 +43,17 @@ def test_signatures_estimate_probability_jaccard():
     assert abs((a == b).mean() - 1 / 3) < 0.03
 
 
+def test_copies_that_repeat_a_line_are_found(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(10):
+        text, line = (" ".join(f"w{n}" for n in rng.integers(0, 10**6, size)) for size in (300, 10))
+        rows += [(i, f"{text}\n{line}"), (100 + i, text + f"\n{line}" * 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert all(got[100 + i] == i for i in range(10))
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(400, 8)).round(1)
