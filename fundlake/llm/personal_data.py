@@ -9,8 +9,9 @@ score of its distinct instances, an instance's score is 1 for a seed and else
 the confidence of its best pattern. Confident patterns are then applied to
 every text.
 
-All of it is DataFrame expressions. A text is searched where it lies; only
-identifiers with their contexts are shuffled, after map-side counting.
+All of it is DataFrame expressions. A text is searched where it lies. The
+identifiers with their contexts are a table of their own, which is joined with
+the patterns; what they reveal is joined to the texts by a digest of the text.
 """
 
 from __future__ import annotations
@@ -40,8 +41,6 @@ CONTEXT_CHARS = 40
 ROUNDS = 3
 MIN_CONFIDENCE = 0.9
 MIN_INSTANCES = 5
-# A pattern must hold this share of its kind's instances, so there are at most 1 / share patterns a kind.
-MIN_SHARE = 0.001
 
 
 def find_spans(text: Column, pattern: str) -> Column:
@@ -118,7 +117,6 @@ def learn_patterns(found: DataFrame) -> DataFrame:
     one = found.where("context != ''").groupBy("context", "shape", "value").agg(F.max("kind").alias("seed"))
     edges = stored(one, "identifier-contexts")
     kinds = F.array(*[F.lit(k) for k in KINDS])
-    per_kind = stored(edges.where("seed is not null").groupBy("seed").agg(F.count("*").alias("of")), "identifier-kinds").withColumnRenamed("seed", "kind")
     scored = edges.select("context", "shape", "value", "seed", F.lit(0.0).alias("score"), F.lit(None).cast("string").alias("guess"))
     for _ in range(ROUNDS):
         # Seeds count for their own kind, other instances for the kind they were revealed as.
@@ -129,7 +127,7 @@ def learn_patterns(found: DataFrame) -> DataFrame:
             "context", "shape", "n", F.array_max("sums").alias("mass"),
             F.get(kinds, F.array_position("sums", F.array_max("sums")).cast("int") - 1).alias("kind"),
         ).withColumn("confidence", F.col("mass") / F.col("n"))
-        strong = patterns.join(per_kind, "kind").where((F.col("n") >= MIN_INSTANCES) & (F.col("mass") >= MIN_SHARE * F.col("of")))
+        strong = patterns.where((F.col("n") >= MIN_INSTANCES) & (F.col("mass") > 0))
         strong = stored(strong.select("context", "shape", "kind", "confidence"), "identifier-patterns")
         instances = (
             edges.where("seed is null").join(strong, ["context", "shape"])
@@ -150,26 +148,31 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     ``spans`` is replaced.
     """
     base = docs.drop(*[c for c in docs.columns if c.lower() == "spans"])
-    b, l, p = (unused_name(base, n) for n in ("base_", "loose_", "patterns_"))
+    b, k, r = (unused_name(base, n) for n in ("base_", "text_key_", "revealed_"))
     found = computed(base, b, base_spans(whole_text(F.col(text))))
-    found = computed(found, l, _loose_spans(whole_text(F.col(text)), F.col(b)))
-    loose = _tagged(F.col(l), F.lit(None).cast("string"))
-    seen = found.select(F.explode(F.concat(F.col(b), loose)).alias("s")).select(
-        "s.kind", _context(F.col("s.before")).alias("context"), _shape(F.col("s.value")).alias("shape"), "s.value"
-    )
-    patterns = learn_patterns(seen)
-    # One row: at most 1 / MIN_SHARE patterns a kind.
-    table = stored(patterns.agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws(" ", "shape", "context"), F.col("kind")))).alias(p)), "identifier-table")
+    key = F.unhex(F.md5(whole_text(F.col(text))))
+    revealed = _revealed_spans(found.select(key.alias("text_key"), whole_text(F.col(text)).alias("text"), F.col(b).alias("base")))
+    joined = found.withColumn(k, key).join(revealed.select(F.col("text_key").alias(k), F.col("revealed").alias(r)), k, "left")
+    known = F.transform(b, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.lit(False).alias("revealed")))
+    ordered = F.concat(*[_of_kind(F.col(r), kind) for kind in KINDS])
+    every = F.concat(known, F.coalesce(ordered, F.array().cast("array<struct<kind:string,start:int,end:int,revealed:boolean>>")))
+    return joined.select(*[F.col(f"`{c}`") for c in base.columns], every.alias("spans"))
 
-    def reveal(s: Column) -> Column:
-        kind = F.element_at(F.col(p), F.concat_ws(" ", _shape(s["value"]), _context(s["before"])))
-        return F.struct(kind.alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.lit(True).alias("revealed"))
 
-    revealed = F.filter(F.transform(l, reveal), lambda s: s["kind"].isNotNull())
-    ordered = F.concat(*[_of_kind(revealed, k) for k in KINDS])
-    known = F.transform(b, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.lit(False).alias("revealed")))
-    every = F.concat(known, F.when(F.size(l) > 0, ordered).otherwise(F.array().cast("array<struct<kind:string,start:int,end:int,revealed:boolean>>")))
-    return found.crossJoin(F.broadcast(table)).select(*[F.col(f"`{c}`") for c in base.columns], every.alias("spans"))
+def _revealed_spans(found: DataFrame) -> DataFrame:
+    """(text_key, revealed) of the texts in which contexts reveal identifiers, by start, from (text_key, text, base)."""
+    loose = _tagged(_loose_spans(F.col("text"), F.col("base")), F.lit(None).cast("string"))
+    seen = found.select("text_key", F.explode(F.concat("base", loose)).alias("s")).select(
+        "text_key", "s.kind", _context(F.col("s.before")).alias("context"), _shape(F.col("s.value")).alias("shape"), "s.value", "s.start", "s.end"
+    )
+    seen = stored(seen, "identifiers")
+    patterns = stored(learn_patterns(seen).select("context", "shape", "kind"), "identifier-table")
+    # Copies of a text share its key and its spans.
+    spots = seen.where("kind is null and context != ''").select("text_key", "context", "shape", "start", "end").distinct()
+    span = F.struct("start", "end", "kind")
+    per_text = spots.join(patterns, ["context", "shape"]).groupBy("text_key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    told = F.transform("spans", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.lit(True).alias("revealed")))
+    return stored(per_text.select("text_key", told.alias("revealed")), "revealed-identifiers")
 
 
 def mask_spans(text: Column, spans: Column) -> Column:

@@ -77,6 +77,14 @@ def test_contexts_reveal_further_identifiers(spark):
     assert spans[41] == []
 
 
+def test_rare_contexts_reveal_identifiers_among_many_seeds(spark):
+    common = spark.range(6000).select("id", F.format_string("please dial +1 215 %07d today", "id").alias("text"))
+    rare = [(10000 + n, f"my pager +1 (310) 555-{n:04d} beeps") for n in range(5)] + [(20000, "my pager 310 555 9999 beeps")] * 2
+    docs = common.union(spark.createDataFrame(rare, "id long, text string"))
+    spans = personal_data.find_personal_data(docs).where("id = 20000").collect()
+    assert [[tuple(s) for s in r.spans] for r in spans] == [[("phone", 9, 21, True)]] * 2
+
+
 def test_bpe_equals_the_tokenizers_library(odd):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
