@@ -5,130 +5,77 @@ a vocabulary and their smoothing. A document's score is its mean loss per word
 under the background model minus that under the target model: the higher, the
 more it reads like the target.
 
-Counts cover both corpora in full. The vocabulary holds the words that make up
-at least ``WORD_SHARE`` of either corpus, all others are one unknown word, and
-only bigrams above ``BIGRAM_SHARE`` are kept beside the smoothed unigrams. So
-the models have a fixed greatest size, however large the corpora are.
+Counts cover both corpora in full and are exact, so the models grow with the
+corpora. Only words and bigrams that neither corpus has ``MIN_COUNT`` times are
+left out: they tell of one text, not of a corpus. Such words are one unknown
+word, and after or before it the unigrams decide.
+
+The counts stay a distributed table, in which words and bigrams are known by
+64-bit hashes. Documents are dealt into blocks of about ``BLOCK_CHARS``
+characters; each block asks once for every word and bigram that it holds.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.llm.common import stored, unused_name, whole_text
 
-WORD_SHARE = 1e-4
-BIGRAM_SHARE = 2e-6
+MIN_COUNT = 2
 PRIOR_WORDS = 100.0
-# Distinct entries that a task holds before it hands them on.
-HELD = 1_000_000
+BLOCK_CHARS = 4_000_000
 
+# Keys beside the hashes of words: the start of a text, and the number of all words.
+START, TOTAL = 1, 0
 
-def _words(text: str) -> list[str]:
-    return text.lower().split()
 
+def _ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(words of each text, keys of all words in order, of the word before each, of their bigrams)."""
+    split = [t.lower().split() for t in texts]
+    lengths = np.array([len(w) for w in split], np.int64)
+    word = pd.util.hash_array(np.array(list(chain.from_iterable(split)), dtype=object)) if lengths.any() else np.empty(0, np.uint64)
+    before = np.roll(word, 1)
+    before[(np.cumsum(lengths) - lengths)[lengths > 0]] = START
+    pair = pd.util.hash_array(pd.util.hash_array(before) + word)
+    return lengths, word.view(np.int64), before.view(np.int64), pair.view(np.int64)
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
-    for batch in batches:
-        for text in batch.column(0):
-            yield _words(text.as_py())
 
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, single, n): how often words, text starts and bigrams occur, in parts."""
 
-def _frequent_somewhere(texts: DataFrame) -> set[str]:
-    """Every word with a share of ``WORD_SHARE`` in the corpus, and some more.
+    def counted(texts: list[str]) -> Iterator[pa.RecordBatch]:
+        lengths, word, _, pair = _ngrams(texts)
+        starts = np.full((lengths > 0).sum(), START, np.int64)
+        for keys, single in ((np.concatenate([word, starts]), True), (pair, False)):
+            keys, n = np.unique(keys, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), single)), pa.array(n)], names=["key", "single", "n"])
+        yield pa.RecordBatch.from_pydict({"key": [TOTAL], "single": [False], "n": [len(word)]})
+
+    texts, chars = [], 0
+    for batch in batches:
+        for text in batch.column(0):
+            texts.append(text.as_py())
+            chars += len(texts[-1])
+            if chars > BLOCK_CHARS:
+                yield from counted(texts)
+                texts, chars = [], 0
+    yield from counted(texts)
 
-    A word cannot reach a share overall without reaching it in one of the parts
-    that tasks count, so each part reports only those words.
-    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-
-        def report() -> pa.RecordBatch:
-            least = WORD_SHARE * counts.total()
-            return pa.RecordBatch.from_pydict({"word": pa.array([w for w, n in counts.items() if n >= least], pa.string())})
-
-        for words in _texts(batches):
-            counts.update(words)
-            if len(counts) > HELD:
-                yield report()
-                counts.clear()
-        yield report()
-
-    return texts.mapInArrow(run, "word string").distinct()
-
-
-def _encode(words: list[str], ids: dict[str, int]) -> np.ndarray:
-    """Word ids with the text boundary (1) in front; unknown words are 0."""
-    return np.fromiter((1, *(ids.get(w, 0) for w in words)), np.int64, len(words) + 1)
-
-
-def _bigrams(texts: DataFrame, ids) -> DataFrame:
-    """(pair, n) over all texts; a pair is previous id times vocabulary size plus id."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, size = ids.value, len(ids.value) + 2
-        keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-        waiting, n = [], 0
-
-        def merge() -> None:
-            nonlocal keys, counts, waiting, n
-            new, times = np.unique(np.concatenate(waiting or [np.empty(0, np.int64)]), return_counts=True)
-            both, place = np.unique(np.concatenate([keys, new]), return_inverse=True)
-            counts = np.bincount(place, np.concatenate([counts, times]), len(both)).astype(np.int64)
-            keys, waiting, n = both, [], 0
-
-        for words in _texts(batches):
-            code = _encode(words, own)
-            waiting.append(code[:-1] * size + code[1:])
-            n += len(words)
-            if n > HELD:
-                merge()
-                if len(keys) > HELD:
-                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["pair", "n"])
-                    keys, counts = keys[:0], counts[:0]
-        merge()
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["pair", "n"])
-
-    return texts.mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-
-
-@dataclass(frozen=True)
-class BigramModel:
-    """Losses in nats: by word, by word before, and what a kept bigram changes."""
-
-    word: np.ndarray
-    before: np.ndarray
-    change: np.ndarray
-
-    @classmethod
-    def of(cls, unigrams: np.ndarray, seen_before: np.ndarray, pairs: np.ndarray, counts: np.ndarray) -> BigramModel:
-        """Bigram counts with ``PRIOR_WORDS`` imagined words spread like the unigrams."""
-        share = (unigrams + 0.5) / (unigrams.sum() + 0.5 * len(unigrams))
-        prior = PRIOR_WORDS * share[pairs % len(unigrams)]
-        return cls(-np.log(PRIOR_WORDS * share), np.log(seen_before + PRIOR_WORDS), -np.log((counts + prior) / prior))
-
-
-def _models(target: DataFrame, background: DataFrame, ids, size: int) -> tuple[np.ndarray, list[BigramModel]]:
-    both = _bigrams(target, ids).withColumnRenamed("n", "t").join(_bigrams(background, ids).withColumnRenamed("n", "b"), "pair", "full")
-    both = stored(both.select("pair", F.coalesce("t", F.lit(0)).alias("t"), F.coalesce("b", F.lit(0)).alias("b")), "bigrams")
-    sums = {}
-    for name, expression in (("word", F.col("pair") % size), ("before", F.floor(F.col("pair") / size))):
-        rows = both.groupBy(expression.alias("id")).agg(F.sum("t").alias("t"), F.sum("b").alias("b")).toPandas()
-        for corpus in "tb":
-            sums[name, corpus] = np.zeros(size)
-            sums[name, corpus][rows["id"].to_numpy(np.int64)] = rows[corpus]
-    least = {c: max(2.0, BIGRAM_SHARE * sums["word", c].sum()) for c in "tb"}
-    kept = both.where((F.col("t") >= least["t"]) | (F.col("b") >= least["b"])).toPandas().sort_values("pair")
-    pairs = kept["pair"].to_numpy(np.int64)
-    return pairs, [BigramModel.of(sums["word", c], sums["before", c], pairs, kept[c].to_numpy(np.float64)) for c in "tb"]
+def _ngram_counts(target: DataFrame, background: DataFrame) -> DataFrame:
+    """(key, single, t, b): exact counts in both corpora of all that one of them has often enough."""
+    none = F.lit(0).cast("long")
+    t, b = (df.mapInArrow(_count, "key long, single boolean, n long") for df in (target, background))
+    both = t.select("key", "single", F.col("n").alias("t"), none.alias("b")).union(b.select("key", "single", none.alias("t"), F.col("n").alias("b")))
+    sums = both.groupBy("key", "single").agg(F.sum("t").alias("t"), F.sum("b").alias("b"))
+    return stored(sums.where((F.greatest("t", "b") >= MIN_COUNT) | (F.col("key") == TOTAL)), "ngram-counts")
 
 
 def score_by_difference(docs: DataFrame, target: DataFrame, background: DataFrame | None = None, text: str = "text") -> DataFrame:
@@ -140,35 +87,53 @@ def score_by_difference(docs: DataFrame, target: DataFrame, background: DataFram
     target all its words are equally likely. A column already called ``lm`` is
     replaced.
     """
-    spark = docs.sparkSession
-    corpora = [df.select(whole_text(F.col(text)).alias("text")) for df in (target, docs if background is None else background)]
-    words = _frequent_somewhere(corpora[0]).union(_frequent_somewhere(corpora[1])).distinct()
-    vocabulary = {r["word"]: i + 2 for i, r in enumerate(words.orderBy("word").collect())}
-    size = len(vocabulary) + 2
-    ids = spark.sparkContext.broadcast(vocabulary)
-    model = spark.sparkContext.broadcast(_models(*corpora, ids, size))
+    counts = _ngram_counts(*[df.select(whole_text(F.col(text)).alias("text")) for df in (target, docs if background is None else background)])
+    is_word = F.col("single") & (F.col("key") != START)
+    facts = counts.agg(
+        F.count_if(is_word).alias("known"),
+        *[F.coalesce(F.sum(F.when(F.col("key") == TOTAL, F.col(c))), F.lit(0)).alias(f"all_{c}") for c in "tb"],
+        *[F.coalesce(F.sum(F.when(is_word, F.col(c))), F.lit(0)).alias(f"known_{c}") for c in "tb"],
+    ).first()
+    size = facts["known"] + 1
+    sums = [(facts[f"all_{c}"], facts[f"all_{c}"] - facts[f"known_{c}"]) for c in "tb"]
 
     kept = [c for c in docs.columns if c != text and c.lower() != "lm"]
-    body = unused_name(docs, "body_")
+    body, block = (unused_name(docs, n) for n in ("body_", "block_"))
     source = docs.select(*[F.col(f"`{c}`") for c in kept], whole_text(F.col(text)).alias(body))
     kind = "struct<n_words:bigint,target_loss:double,background_loss:double,score:double>"
     schema = source.drop(body).withColumn("lm", F.lit(None).cast(kind)).schema
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, (pairs, models) = ids.value, model.value
-        for batch in batches:
-            out: tuple[list, ...] = ([], [], [], [])
-            for value in batch.column(len(kept)):
-                code = _encode(_words(value.as_py()), own)
-                before, word = code[:-1], code[1:]
-                at = np.searchsorted(pairs, before * size + word)
-                at = at[(at < len(pairs)) & (pairs[np.minimum(at, len(pairs) - 1)] == before * size + word)] if len(pairs) else at[:0]
-                losses = [(m.word[word].sum() + m.before[before].sum() + m.change[at].sum()) / len(word) if len(word) else None for m in models]
-                score = losses[1] - losses[0] if len(word) else None
-                for column, x in zip(out, (len(word), *losses, score), strict=True):
-                    column.append(x)
-            names = ["n_words", "target_loss", "background_loss", "score"]
-            lm = pa.StructArray.from_arrays([pa.array(x, pa.float64() if i else pa.int64()) for i, x in enumerate(out)], names=names)
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], lm], names=[*kept, "lm"])
-
-    return source.mapInArrow(run, schema)
+    blocks = (source.agg(F.sum(F.length(body))).first()[0] or 0) // BLOCK_CHARS + 1
+    # Copies of a text differ in their other columns and so spread over the blocks; maps have no hash.
+    dealt = source.withColumn(block, F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c, of in source.dtypes if "map<" not in of]), F.lit(blocks)))
+
+    def ask(group: pa.Table) -> pa.Table:
+        _, word, before, pair = _ngrams(group.column(1).to_pylist())
+        keys = np.unique(np.concatenate([word, before, pair]))
+        return pa.table({"block": pa.array(np.full(len(keys), group.column(0)[0].as_py(), np.int64)), "key": keys})
+
+    def score(group: pa.Table, known: pa.Table) -> pa.Table:
+        lengths, word, before, pair = _ngrams(group.column(body).to_pylist())
+        order = np.argsort(known.column("key").to_numpy())
+        keys = np.append(known.column("key").to_numpy()[order], 0)
+
+        def places(wanted: np.ndarray) -> np.ndarray:
+            """Where the counts of the wanted keys are; the last place is that of unknown ones."""
+            at = np.searchsorted(keys[:-1], wanted)
+            return np.where(keys[at] == wanted, at, len(order))
+
+        at_word, at_before, at_pair = places(word), places(before), places(pair)
+        of_text = np.repeat(np.arange(len(lengths)), lengths)
+        losses = []
+        for c, (total, unknown) in zip("tb", sums, strict=True):
+            n = np.append(known.column(c).to_numpy()[order], 0).astype(np.float64)
+            share = (np.where(at_word == len(order), unknown, n[at_word]) + 0.5) / (total + 0.5 * size)
+            loss = np.log(n[at_before] + PRIOR_WORDS) - np.log(n[at_pair] + PRIOR_WORDS * share)
+            losses.append(np.bincount(of_text, loss, len(lengths)) / np.maximum(lengths, 1))
+        blank = lengths == 0
+        columns = [pa.array(lengths), *[pa.array(x, mask=blank) for x in (*losses, losses[1] - losses[0])]]
+        lm = pa.StructArray.from_arrays(columns, names=["n_words", "target_loss", "background_loss", "score"])
+        return group.select(kept).append_column("lm", lm)
+
+    asked = dealt.select(F.col(block).alias("block"), body).groupBy("block").applyInArrow(ask, "block long, key long")
+    answers = asked.join(counts.where(F.col("key") != TOTAL).select("key", "t", "b"), "key")
+    return dealt.groupBy(block).cogroup(answers.groupBy("block")).applyInArrow(score, schema)

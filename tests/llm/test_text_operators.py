@@ -164,3 +164,32 @@ def test_target_like_texts_score_higher(spark, odd):
     assert min(v for k, v in scores.items() if k % 2) > max(v for k, v in scores.items() if k % 2 == 0) + 1
     blank = {r.doc_id: r.lm.score for r in lm_scoring.score_by_difference(odd, odd.limit(0)).collect()}
     assert blank[0] is None and blank[6] is not None
+
+
+def test_lm_losses_equal_plain_counts(spark):
+    rng = np.random.default_rng(6)
+    # Most words are rare, and each is a tiny share of the corpus.
+    texts = [" ".join(f"w{n}" for n in rng.zipf(1.3, 400) % 50000) for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words, pairs, sums = [], [], []
+    for corpus in (texts[::4], texts):
+        split = [["", *t.split()] for t in corpus]
+        words.append(Counter(w for t in split for w in t))
+        pairs.append(Counter(p for t in split for p in zip(t, t[1:])))
+        sums.append(sum(len(t) - 1 for t in split))
+    known = {w for c in words for w, n in c.items() if w and n > 1}
+    often = {p for c in pairs for p, n in c.items() if n > 1}
+
+    def loss(text, c):
+        total = 0
+        for before, word in zip(["", *text], text):
+            n = words[c][word] if word in known else sums[c] - sum(words[c][w] for w in known)
+            prior = 100 * (n + 0.5) / (sums[c] + 0.5 * (len(known) + 1))
+            seen = words[c][before] if before in known or not before else 0
+            total -= np.log(((pairs[c][before, word] if (before, word) in often else 0) + prior) / (seen + 100))
+        return total / len(text)
+
+    got = {r.doc_id: r.lm for r in lm_scoring.score_by_difference(docs, docs.where("doc_id % 4 = 0")).collect()}
+    assert len(got) == 100
+    for i in range(5):
+        assert (got[i].target_loss, got[i].background_loss) == pytest.approx((loss(texts[i].split(), 0), loss(texts[i].split(), 1)))
