@@ -166,7 +166,7 @@ def test_target_like_texts_score_higher(spark, odd):
     assert blank[0] is None and blank[6] is not None
 
 
-def test_lm_losses_equal_plain_counts(spark):
+def test_lm_losses_equal_plain_counts_however_files_are_split(spark):
     rng = np.random.default_rng(6)
     # Most words are rare, and each is a tiny share of the corpus.
     texts = [" ".join(f"w{n}" for n in rng.zipf(1.3, 400) % 50000) for _ in range(100)]
@@ -189,7 +189,9 @@ def test_lm_losses_equal_plain_counts(spark):
             total -= np.log(((pairs[c][before, word] if (before, word) in often else 0) + prior) / (seen + 100))
         return total / len(text)
 
-    got = {r.doc_id: r.lm for r in lm_scoring.score_by_difference(docs, docs.where("doc_id % 4 = 0")).collect()}
-    assert len(got) == 100
-    for i in range(5):
-        assert (got[i].target_loss, got[i].background_loss) == pytest.approx((loss(texts[i].split(), 0), loss(texts[i].split(), 1)))
+    for parts in (1, 7):
+        dealt = docs.repartition(parts)
+        got = {r.doc_id: r.lm for r in lm_scoring.score_by_difference(dealt, dealt.where("doc_id % 4 = 0")).collect()}
+        assert len(got) == 100
+        for i in range(5):
+            assert (got[i].target_loss, got[i].background_loss) == pytest.approx((loss(texts[i].split(), 0), loss(texts[i].split(), 1)))
