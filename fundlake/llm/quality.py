@@ -8,8 +8,8 @@ when the Jensen-Shannon distances of its own two histograms from the
 reference are small enough. Distances of short texts are mostly noise, so each
 is judged only from a minimum number of words on.
 
-Everything is DataFrame expressions. One aggregation over words (a frequency sketch
-of bounded size per language) builds the references; texts are never shuffled.
+Everything is DataFrame expressions. Exact counts per language and word build the
+references; texts are never shuffled.
 """
 
 from __future__ import annotations
@@ -33,10 +33,6 @@ MAX_COMMON_DISTANCE = 0.45
 # Character classes as regular expressions of what they do not hold; the rest are other letters.
 CLASSES = {"upper": r"\P{Lu}+", "digit": r"\P{N}+", "mark": r"[\p{L}\p{N}\p{M}\x20\x09-\x0D]+"}
 
-# The frequency sketch holds this many words per language; a word's count is then off by at most
-# about 1 / SKETCH_WORDS of all words, far below COMMON_SHARE.
-SKETCH_WORDS = 10_000
-
 
 def _class_counts(text: Column) -> dict[str, Column]:
     return {name: F.length(F.regexp_replace(text, outside, "")) for name, outside in CLASSES.items()}
@@ -88,7 +84,7 @@ def _divergence(p: Column, q: Column) -> Column:
 
 
 def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """One row per language: class shares and common words with their shares, in one pass over all texts.
+    """One row per language: class shares and common words with their exact shares, in one pass over all texts.
 
     A row with a null ``lang_key`` describes the documents whose language is null.
     """
@@ -98,17 +94,19 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
     # Only the first word of a text carries its class counts.
     exploded = per_doc.select("lang_key", *[f"facts.{c}" for c in CLASSES], F.posexplode("facts.words").alias("at", "word"))
     first = F.col("at") == 0
-    totals = exploded.groupBy("lang_key").agg(
-        F.count("*").alias("n_words"),
-        F.sum(F.length("word")).alias("n_chars"),
-        *[F.sum(F.when(first, F.col(c))).alias(c) for c in CLASSES],
-        F.expr(f"approx_top_k(word, {int(1 / COMMON_SHARE)}, {SKETCH_WORDS})").alias("top"),
+    counts = exploded.groupBy("lang_key", "word").agg(F.count("*").alias("n"), *[F.sum(F.when(first, F.col(c))).alias(c) for c in CLASSES])
+    counts = stored(counts, "word-counts")
+    totals = counts.groupBy("lang_key").agg(
+        F.sum("n").alias("n_words"), F.sum(F.col("n") * F.length("word")).alias("n_chars"), *[F.sum(c).alias(c) for c in CLASSES]
     )
-    common = F.transform("top", lambda x: F.struct(x["item"].alias("word"), (x["count"] / F.col("n_words")).alias("share")))
-    return totals.select(
+    totals = stored(totals, "language-totals")
+    of_lang = F.broadcast(totals.select(F.col("lang_key").alias("of"), "n_words"))
+    shares = counts.join(of_lang, F.col("lang_key").eqNullSafe(F.col("of"))).select("of", "word", (F.col("n") / F.col("n_words")).alias("share"))
+    common = shares.where(F.col("share") >= COMMON_SHARE).groupBy("of").agg(F.sort_array(F.collect_list(F.struct("word", "share"))).alias("common"))
+    return totals.join(common, F.col("lang_key").eqNullSafe(F.col("of")), "left").select(
         "lang_key",
         F.struct(*[(F.col(c) / F.col("n_chars")).alias(c) for c in CLASSES]).alias("classes"),
-        F.sort_array(F.filter(common, lambda x: x["share"] >= COMMON_SHARE)).alias("common"),
+        F.coalesce("common", F.array().cast("array<struct<word:string,share:double>>")).alias("common"),
     )
 
 

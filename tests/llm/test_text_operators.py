@@ -52,6 +52,15 @@ def test_quality_keeps_usual_texts_and_columns(spark):
     assert quality.judge_quality(docs.limit(0)).count() == 0
 
 
+def test_common_words_are_counted_exactly(spark):
+    # After 99000 words that occur once come one word just common enough and one just not.
+    texts = [*(" ".join(f"w{i}x{n}" for n in range(990)) for i in range(100)), "often " * 1100 + "rare " * 1009]
+    rows = [(t, lang) for lang in (None, "en") for t in texts] + [(" ".join(f"v{n}" for n in range(200)), "xx")]
+    docs = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    common = {r.lang_key: [tuple(c) for c in r.common] for r in quality.language_references(docs).collect()}
+    assert common == {None: [("often", 1100 / 101109)], "en": [("often", 1100 / 101109)], "xx": []}
+
+
 def test_personal_data_matches_plain_patterns(spark):
     texts = [None, "", "é a@b.com_x@y.org", "1.2.3.4.5 999.1.1.1 01.2.3.004", "4111 1111-1111 1111", "+1 (215) 555-8778.", "a@b@c.com.", "9" * 30000]
     docs = spark.createDataFrame([(i, t, "en", "s", "q") for i, t in enumerate(texts)], SCHEMA)
