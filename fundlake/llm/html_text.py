@@ -1,13 +1,13 @@
-"""Main text of web pages by template deduction over equivalence classes.
+"""Main text of web pages by tag names and class words, with a deduced template for unclosed tags.
 
 Pages of one host come from one template. Its tags occur equally often on every
 page, so tags with the same vector of counts over the pages form a class. A class
 is valid if its tags also come in the same order in each of their rounds on
-every page; classes whose rounds always fall between the same two tags of
-another class nest there. Together the valid classes are the template, and the text
-between their tags lies in slots. A slot is named by the template tags that are
-open around it, which tells article slots from menus, adverts and the like; text
-outside articles that is the same on most pages belongs to the template.
+every page. The tags of the valid classes tell which open elements a stray
+closing tag may not reach past.
+
+Lists of tag names and class words decide which text is kept. On pages without an
+article or main element, text that most pages have in the same place is dropped.
 
 Pages are dealt into blocks of one host with about ``BLOCK_PAGES`` pages, so a host
 that holds a third of all pages is many small tasks.
