@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import bpe, html_text, language_id, lm_scoring, near_duplicates, personal_data, quality, source_mix, vector_search
+from fundlake.llm import bpe, html_text, language_id, lm_scoring, near_duplicates, personal_data, phrases, quality, source_mix, vector_search
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -70,3 +70,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The quality counts and verdict of every document."""
     docs = _table(spark, root, "documents").select("doc_id", "text", "lang")
     return quality.judge_quality(docs).select("doc_id", "quality.*")
+
+
+def document_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.find_phrases(_table(spark, root, "documents").select("text", "lang"))
