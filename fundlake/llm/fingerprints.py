@@ -18,9 +18,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from fundlake.llm.common import unused_name, whole_text
 
@@ -137,16 +139,16 @@ def add_fingerprints(docs: DataFrame, text: str = "text", name: str = "fingerpri
     return source.mapInArrow(add, schema)
 
 
-def likeness(a: Column, b: Column) -> Column:
+@F.pandas_udf(DoubleType())
+def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """The estimated share of phrases that two texts have in common, from their fingerprints; 1 for equal ones.
 
     Registers agree with the probability j that a phrase of either text is in
     both; the phrases in common are 2 j / (1 + j) of the phrases of one text, for
     texts of equal length.
     """
-    empty = f"{EMPTY:x}"
-    registers = F.sequence(F.lit(0), F.lit(REGISTERS - 1))
-    pairs = F.transform(registers, lambda i: F.struct(*[F.substring(c, i * DIGITS + 1, F.lit(DIGITS)).alias(n) for c, n in ((a, "a"), (b, "b"))]))
-    used = F.filter(pairs, lambda p: (p["a"] != empty) | (p["b"] != empty))
-    equal = F.filter(used, lambda p: p["a"] == p["b"])
-    return F.when(a == b, 1.0).otherwise(2 * F.size(equal) / (F.size(equal) + F.size(used)))
+    x, y = (np.frombuffer("".join(f).encode(), f"S{DIGITS}").reshape(-1, REGISTERS) for f in (a, b))
+    empty = f"{EMPTY:x}".encode()
+    used = ((x != empty) | (y != empty)).sum(axis=1)
+    equal = ((x == y) & (x != empty)).sum(axis=1)
+    return pd.Series(np.where(used == 0, 1.0, 2 * equal / np.maximum(equal + used, 1)))
