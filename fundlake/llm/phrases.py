@@ -16,7 +16,7 @@ length: a phrase can only be frequent if its parts are.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import count
 
@@ -38,7 +38,9 @@ TOP = 2000
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 TOKEN = re.compile(rb"[.,;:!?\x0a-\x0d]|[^\x20\x09.,;:!?\x0a-\x0d]+")
 
+# Characters of a block, all in one language, and of all texts that a task holds for its next blocks.
 BLOCK_CHARS = 8_000_000
+HELD_CHARS = 32_000_000
 SHARD_WORDS = 2_000_000
 BIT_TABLE_BITS = 27
 
@@ -60,15 +62,19 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = [pa.int64(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.int32(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], names=["block", "lang", "words", "counts", "size", "ids"])
 
-    held, chars = defaultdict(list), 0
+    held, chars = defaultdict(list), Counter()
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             # Bytes are lower-cased from A to Z only.
             held[lang].append(text.as_py().encode().lower())
-            chars += len(held[lang][-1])
-            if chars > BLOCK_CHARS:
+            chars[lang] += len(held[lang][-1])
+            if chars[lang] > BLOCK_CHARS:
+                yield block(lang, held.pop(lang))
+                del chars[lang]
+            elif chars.total() > HELD_CHARS:
                 yield from (block(*texts) for texts in held.items())
-                held, chars = defaultdict(list), 0
+                held.clear()
+                chars.clear()
     yield from (block(*texts) for texts in held.items())
 
 
