@@ -83,13 +83,13 @@ def failed_rules(rules: Sequence[ContractRule]) -> Column:
     return F.array_sort(F.array_compact(names))
 
 
-def enforce_contract(
+def flag_rows(
     df: DataFrame,
     rules: Sequence[ContractRule],
     references: Mapping[str, tuple[str, DataFrame, str]] | None = None,
     unique: Mapping[str, Sequence[str]] | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (passing, quarantined-with-``failed_rules``).
+) -> DataFrame:
+    """All rows with ``failed_rules``, the sorted names of the rules each breaks.
 
     ``references`` maps a rule name to (column, parent table, parent key): a
     foreign-key rule that passes on NULL. The parent key set is joined once
@@ -117,7 +117,17 @@ def enforce_contract(
         flagged = flagged.join(keys, col, "left")
         all_rules.append(ContractRule(name, F.col(col).isNotNull() & F.col(marker).isNull()))
     flagged = flagged.withColumn("failed_rules", failed_rules(all_rules))
-    flagged = flagged.select(*df.columns, "failed_rules")
+    return flagged.select(*df.columns, "failed_rules")
+
+
+def enforce_contract(
+    df: DataFrame,
+    rules: Sequence[ContractRule],
+    references: Mapping[str, tuple[str, DataFrame, str]] | None = None,
+    unique: Mapping[str, Sequence[str]] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows into (passing, quarantined-with-``failed_rules``); see :func:`flag_rows`."""
+    flagged = flag_rows(df, rules, references, unique)
     passing = flagged.where(F.size("failed_rules") == 0).drop("failed_rules")
     quarantined = flagged.where(F.size("failed_rules") > 0)
     return passing, quarantined
