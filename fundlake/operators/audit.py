@@ -96,7 +96,7 @@ def summary_rule(rows_in: Column, rows_out: Column, step: int | None = None) ->
         "*",
         "SUMMARY",
         rows_in - rows_out,
-        "Rows: {rows_in} -> {rows_out}",
+        "{rows_out} of {rows_in} rows are in the clean table",
         always=True,
         extra=(("rows_in", rows_in), ("rows_out", rows_out)),
         step=step,
@@ -111,7 +111,7 @@ def summary(dataset: str, raw: DataFrame, clean: DataFrame, step: int) -> DataFr
         F.lit(dataset).alias("dataset"),
         F.lit("*").alias("column"),
         F.lit("SUMMARY").alias("action"),
-        F.concat(F.lit("Rows: "), F.col("rows_in").cast("string"), F.lit(" -> "), F.col("rows_out").cast("string")).alias(
+        F.format_string("%d of %d rows are in the clean table", "rows_out", "rows_in").alias(
             "details"
         ),
         (F.col("rows_in") - F.col("rows_out")).alias("rows_affected"),

@@ -185,3 +185,24 @@ def box_stats(df: DataFrame, key: str, value: str, whisker: float = 1.5) -> Data
         .select(key, "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
         .orderBy(key)
     )
+
+
+def column_profile(name: str, df: DataFrame, n: int = 5, order: str = "line_no") -> DataFrame:
+    """Per column: its place and type, how many distinct values it has, and its values in the first ``n`` rows.
+
+    The distinct values of all columns are counted in one pass over the table.
+    """
+    types = [f.dataType.simpleString() for f in df.schema.fields]
+    counts = df.agg(*[F.count_distinct(f"`{c}`").alias(f"n{i}") for i, c in enumerate(df.columns)])
+    # A list leaves out NULLs, but not structs that hold one.
+    texts = F.struct(*[F.col(f"`{c}`").cast("string").alias(f"v{i}") for i, c in enumerate(df.columns)])
+    place = F.col(order) if order in df.columns else F.lit(0)
+    heads = first_rows(df, n, order).agg(F.sort_array(F.collect_list(F.struct(place.alias("at"), texts.alias("row")))).alias("head"))
+    rows = F.array(*[
+        F.struct(
+            F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"), F.lit(types[i]).alias("data_type"),
+            F.col(f"n{i}").alias("distinct_count"), F.col(f"head.row.v{i}").alias("first_values"),
+        )
+        for i, c in enumerate(df.columns)
+    ])
+    return counts.crossJoin(heads).select(F.inline(rows))

@@ -194,12 +194,12 @@ def clean_nav_history(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Cleaned
             Rule("date", "DROP_INVALID_DATE", F.sum("bad_date"), "{n} rows left out: date text names no calendar day"),
             Rule("nav", "DROP_INVALID_NAV", F.sum("bad_nav"), "{n} rows left out: NAV missing or not above zero"),
             Rule(
-                "amfi_code,nav_date",
+                "amfi_code+date",
                 "DROP_DUPLICATE",
                 F.sum(F.col("survivors") - F.col("kept")),
                 "{n} rows left out: the scheme already has a NAV for that day",
             ),
-            Rule("nav_date", "FUTURE_DATE_WARNING", F.sum("future"), "{n} rows stay although their day is later than " + str(as_of)),
+            Rule("date", "FUTURE_DATE_WARNING", F.sum("future"), "{n} rows stay although their day is later than " + str(as_of)),
             summary_rule(F.sum("rows_in"), F.sum("kept")),
         ]
         return findings("nav_history", flags.crossJoin(kept), rules)
@@ -516,7 +516,7 @@ def clean_portfolio_holdings(raw: DataFrame) -> Cleaned:
         overweight = findings(
             "portfolio_holdings",
             overweight_funds(table),
-            [Rule("weight_pct", "PORTFOLIO_OVERWEIGHT", F.count(F.lit(1)), "{n} schemes hold more than 101 percent on one day")],
+            [Rule("weight_pct", "PORTFOLIO_OVERWEIGHT", F.count(F.lit(1)), "{n} schemes hold more than 101 percent, all dates added up")],
             first_step=len(rules),
         )
         return union_all(

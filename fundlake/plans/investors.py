@@ -169,3 +169,59 @@ def approx_income_percentiles(
         .toDF("p", "income_value")
         .select(F.col("p").cast("double"), F.col("income_value").cast("double"))
     )
+
+
+def sip_cohort_retention(tx: DataFrame) -> DataFrame:
+    """Share of the investors who began SIPs in a month that pay an instalment in each later month."""
+    months = tx.where(F.col("transaction_type") == "SIP").groupBy("investor_id").agg(
+        F.collect_set(F.trunc("transaction_date", "month")).alias("months")
+    )
+    first = F.array_min("months")
+    active = months.select(first.alias("cohort_month"), F.explode("months").alias("month"))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    counts = active.groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("active_investors"))
+    # Everyone pays in the first month, so the largest count is the cohort's size.
+    size = F.max("active_investors").over(Window.partitionBy("cohort_month"))
+    return counts.select(
+        "cohort_month", "months_since", size.alias("cohort_investors"), "active_investors",
+        share_pct(F.col("active_investors"), size, 1, 4).alias("retention_pct"),
+    )
+
+
+def scheme_flow_by_category(tx: DataFrame, fm: DataFrame, inflows: DataFrame) -> DataFrame:
+    """Monthly flows per sub-category from transactions, beside the published net inflow."""
+    amount = F.col("amount_inr")
+    invested = F.coalesce(F.sum(F.when(F.col("transaction_type").isin(*PURCHASE_TYPES), amount)), F.lit(0))
+    redeemed = F.coalesce(F.sum(F.when(F.col("transaction_type") == "Redemption", amount)), F.lit(0))
+    # Summed per scheme before the join, which then moves no single transactions.
+    schemes = tx.groupBy("amfi_code", F.trunc("transaction_date", "month").alias("month")).agg(
+        invested.cast("decimal(24,2)").alias("invested"), redeemed.cast("decimal(24,2)").alias("redeemed")
+    )
+    flows = schemes.join(fm.select("amfi_code", F.col("sub_category").alias("category")), "amfi_code").select(
+        "month", "category", "invested", "redeemed", F.lit(None).cast("decimal(12,2)").alias("published")
+    )
+    nothing = F.lit(0).cast("decimal(24,2)")
+    published = inflows.where(F.col("month").isNotNull()).select("month", "category", nothing, nothing, "net_inflow_crore")
+    sums = flows.union(published).groupBy("month", "category").agg(
+        F.sum("invested").cast("decimal(24,2)").alias("invested_inr"),
+        F.sum("redeemed").cast("decimal(24,2)").alias("redeemed_inr"),
+        F.sum("published").cast("decimal(22,2)").alias("published_crore"),
+    )
+    net = (F.col("invested_inr") - F.col("redeemed_inr")).cast("decimal(25,2)")
+    in_crore = net * F.lit("0.0000001").cast("decimal(7,7)")
+    return sums.select(
+        "month", "category", "invested_inr", "redeemed_inr", net.alias("net_inr"), "published_crore",
+        F.round(in_crore - F.col("published_crore"), 2).cast("decimal(24,2)").alias("difference_crore"),
+    )
+
+
+def kyc_redemption_breaches(tx: DataFrame, limit: int = 50_000) -> DataFrame:
+    """Days on which an investor redeemed more than ``limit`` rupees, some of it without verified KYC."""
+    unverified = ~F.coalesce(F.col("kyc_status") == "Verified", F.lit(False))
+    days = tx.where(F.col("transaction_type") == "Redemption").groupBy("investor_id", "transaction_date").agg(
+        F.count(F.lit(1)).alias("redemptions"),
+        F.sum("amount_inr").cast("decimal(24,2)").alias("redeemed_inr"),
+        F.bool_or(unverified).alias("unverified"),
+    )
+    over = days.where(F.col("unverified") & (F.col("redeemed_inr") > limit)).drop("unverified")
+    return over.withColumn("excess_inr", (F.col("redeemed_inr") - F.lit(limit)).cast("decimal(25,2)"))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from fundlake.operators import profiling
 from fundlake.operators import validation
-from fundlake.plans import funds, investors, kpis, pipeline, portfolio, recommend, timeseries
+from fundlake.operators.audit import union_all
+from fundlake.plans import funds, investors, kpis, pipeline, portfolio, recommend, returns, timeseries, valuation, warehouse
 from fundlake.plans.catalog import Landing
 from fundlake.plans.cleaners import income_bounds
 from fundlake.schemas import DATASETS, FUND_CHILDREN
@@ -216,6 +217,19 @@ def fund_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return recommend.recommend_funds(land.clean(TX), land.clean(FM))
 
 
+def sip_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return investors.sip_cohort_retention(_tx(spark, root))
+
+
+def scheme_flow_by_category(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return investors.scheme_flow_by_category(land.clean(TX), land.clean(FM), land.clean(CI))
+
+
+def kyc_redemption_breaches(spark: SparkSession, root: str) -> DataFrame:
+    return investors.kyc_redemption_breaches(_tx(spark, root))
+
+
 # --- series ---------------------------------------------------------------------------------------
 
 
@@ -258,6 +272,29 @@ def fund_vs_benchmark_annual(spark: SparkSession, root: str) -> DataFrame:
     return timeseries.fund_vs_benchmark_annual(land.clean(FM), land.clean(NAV), land.clean(BI))
 
 
+def sip_returns_by_scheme(spark: SparkSession, root: str) -> DataFrame:
+    return returns.sip_returns_by_scheme(Landing(spark, root).clean(NAV))
+
+
+def nav_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    return returns.nav_gap_report(Landing(spark, root).clean(NAV))
+
+
+def rolling_returns(spark: SparkSession, root: str) -> DataFrame:
+    return returns.rolling_returns(Landing(spark, root).clean(NAV))
+
+
+def fund_benchmark_beta(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return returns.fund_benchmark_beta(land.clean(FM), land.clean(NAV), land.clean(BI))
+
+
+def published_metrics_check(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    nav = land.clean(NAV)
+    return returns.published_metrics_check(land.clean(SP), timeseries.trailing_returns_from_nav(nav), timeseries.nav_risk_metrics(nav))
+
+
 def first_fund_nav_series(spark: SparkSession, root: str) -> DataFrame:
     land = Landing(spark, root)
     return timeseries.first_fund_nav_series(land.raw(FM), land.clean(FM), land.clean(NAV))
@@ -283,6 +320,39 @@ def fund_overlap_clusters(spark: SparkSession, root: str) -> DataFrame:
     return portfolio.fund_overlap_clusters(Landing(spark, root).clean(PH))
 
 
+def portfolio_changes(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.portfolio_changes(Landing(spark, root).clean(PH))
+
+
+# --- holdings of investors ------------------------------------------------------------------------
+
+
+def _priced_transactions(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Price the transactions into ``out/transactions``; those with a price. The others lie under ``is_priced=false``."""
+    land = Landing(spark, root)
+    rows = valuation.price_transactions(land.clean(TX), land.clean(NAV)).withColumn("is_priced", F.col("price").isNotNull())
+    rows.write.partitionBy("is_priced").parquet(f"{out}/transactions")
+    return spark.read.schema(rows.schema).parquet(f"{out}/transactions").where("is_priced").drop("is_priced")
+
+
+def investor_portfolio_valuation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What every investor's holding in each scheme cost and is worth; transactions without a price stay in ``out``."""
+    priced = _priced_transactions(spark, root, out or _run_folder(spark, "valuation"))
+    return valuation.investor_positions(priced, Landing(spark, root).clean(NAV))
+
+
+def realised_gains(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Capital gains of all redeemed units, oldest purchases first; writes ``uncovered_redemptions`` to ``out``."""
+    folder = out or _run_folder(spark, "gains")
+    matched, uncovered = valuation.matched_units(_priced_transactions(spark, root, folder))
+    uncovered.write.parquet(f"{folder}/uncovered_redemptions")
+    return valuation.realised_gains(matched)
+
+
+def investor_sector_exposure(spark: SparkSession, root: str) -> DataFrame:
+    return valuation.investor_sector_exposure(investor_portfolio_valuation(spark, root), Landing(spark, root).clean(PH))
+
+
 # --- dashboard and verification -------------------------------------------------------------------
 
 
@@ -309,6 +379,12 @@ def profile_tables(spark: SparkSession, root: str, out: str | None = None) -> Da
     return profiling.profile_tables(tables)
 
 
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every column of the landed datasets with its type, cardinality and first values."""
+    land = Landing(spark, root)
+    return union_all([profiling.column_profile(name, land.raw(name)) for name in DATASETS])
+
+
 def missing_value_report(spark: SparkSession, root: str) -> DataFrame:
     land = Landing(spark, root)
     return profiling.missing_value_report({name: land.raw(name) for name in DATASETS})
@@ -378,6 +454,11 @@ def nav_feed_merge(spark: SparkSession, root: str, out: str | None = None) -> Da
     return spark.read.parquet(stored)
 
 
+def nav_restatements(spark: SparkSession, root: str) -> DataFrame:
+    land = Landing(spark, root)
+    return nav_feed.nav_restatements(land.clean(NAV), nav_feed.flatten_nav_feed(land.raw("nav_feed")))
+
+
 # --- batch pipeline -------------------------------------------------------------------------------
 
 
@@ -405,6 +486,12 @@ def load_fund_tables(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.load_tables(spark, {n: land.clean(n) for n in DATASETS}, _run_folder(spark, "load"))
 
 
+def constrained_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load all clean tables under their constraints; rows in, loaded and rejected per table."""
+    land = Landing(spark, root)
+    return warehouse.load_warehouse(spark, {n: land.clean(n) for n in DATASETS}, _run_folder(spark, "warehouse"))
+
+
 def load_contract_quarantine(spark: SparkSession, root: str) -> DataFrame:
     land = Landing(spark, root)
     return pipeline.load_with_quarantine(land.clean(TX), land.clean(FM), _run_folder(spark, "quarantine"))

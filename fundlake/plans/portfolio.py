@@ -102,3 +102,31 @@ def fund_overlap_clusters(ph: DataFrame, min_overlap: float = 50, on_date: dt.da
     return comp.join(sizes, "component").select(
         F.col("id").alias("amfi_code"), F.col("component").alias("cluster_id"), "cluster_size"
     )
+
+
+def portfolio_changes(ph: DataFrame) -> DataFrame:
+    """What each scheme bought, sold, raised and cut between consecutive portfolio dates.
+
+    A holding also counts as the previous weight of the scheme's next date, so
+    one aggregation puts both weights of a stock beside each other.
+    """
+    weights = ph.where(F.col("portfolio_date").isNotNull() & (F.col("weight_pct") > 0)).groupBy(
+        "amfi_code", "portfolio_date", "stock_symbol"
+    ).agg(F.max("weight_pct").alias("weight"))
+    scheme = Window.partitionBy("amfi_code").orderBy("portfolio_date")
+    dates = weights.select("amfi_code", "portfolio_date").distinct().select(
+        "*", F.lag("portfolio_date").over(scheme).alias("before"), F.lead("portfolio_date").over(scheme).alias("after")
+    )
+    dated = weights.join(dates, ["amfi_code", "portfolio_date"])
+    nothing = F.lit(0).cast("decimal(6,2)")
+    now = dated.where(F.col("before").isNotNull()).select("amfi_code", "portfolio_date", "stock_symbol", nothing.alias("old"), F.col("weight").alias("new"))
+    then = dated.where(F.col("after").isNotNull()).select("amfi_code", "after", "stock_symbol", "weight", nothing)
+    both = now.union(then).groupBy("amfi_code", "portfolio_date", "stock_symbol").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    old, new = F.col("old"), F.col("new")
+    action = (
+        F.when(old == 0, "entered").when(new == 0, "exited").when(new > old, "increased").when(new < old, "reduced").otherwise("unchanged")
+    )
+    return both.select(
+        "amfi_code", "portfolio_date", "stock_symbol", old.alias("previous_weight_pct"), new.alias("weight_pct"),
+        (new - old).cast("decimal(7,2)").alias("change_pct"), action.alias("action"),
+    )

@@ -60,7 +60,7 @@ def nav_moving_averages(nav: DataFrame, fm: DataFrame) -> DataFrame:
         round_to(exact_mean(F.col("nav")), 4, 12).alias("avg_monthly_nav")
     )
     w = Window.partitionBy("amfi_code").orderBy("month")
-    out = monthly.join(fm.select("amfi_code", "scheme_name"), "amfi_code", "inner").select(
+    return monthly.join(fm.select("amfi_code", "scheme_name"), "amfi_code", "inner").select(
         "amfi_code",
         "scheme_name",
         "month",
@@ -68,7 +68,6 @@ def nav_moving_averages(nav: DataFrame, fm: DataFrame) -> DataFrame:
         round_to(_window_mean("avg_monthly_nav", w.rowsBetween(-2, 0)), 4, 12).alias("nav_3m_moving_avg"),
         round_to(_window_mean("avg_monthly_nav", w.rowsBetween(-11, 0)), 4, 12).alias("nav_12m_moving_avg"),
     )
-    return out.orderBy(F.asc_nulls_last("scheme_name"), "month", "amfi_code")
 
 
 def yearly_endpoints(series: DataFrame, key: str, date: str, value: str) -> DataFrame:
@@ -94,7 +93,6 @@ def annual_nav_returns(nav: DataFrame, fm: DataFrame) -> DataFrame:
             round_to(F.col("end_value"), 2, 12).alias("year_end_nav"),
             round_to(change, 2, 12).alias("annual_return_pct"),
         )
-        .orderBy(F.asc_nulls_last("scheme_name"), "nav_year", "amfi_code")
     )
 
 

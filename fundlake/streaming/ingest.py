@@ -64,14 +64,14 @@ def transaction_batch_audit(normalized: DataFrame, batch_id: int) -> DataFrame:
     date_ok, amount_ok = F.col("_date_ok"), F.col("_amount_ok")
     rules = [
         Rule("*", "ROWS_IN", F.count(F.lit(1)), "{n} rows arrived", always=True),
-        Rule("transaction_date", "DROP_INVALID_DATE", F.count_if(~date_ok), "Dropped {n} rows with invalid dates"),
+        Rule("transaction_date", "DROP_INVALID_DATE", F.count_if(~date_ok), "{n} rows left out: transaction date names no calendar day"),
         Rule(
             "transaction_type",
             "ENUM_VIOLATION",
             F.count_if(date_ok & ~in_set(F.col("transaction_type"), CANONICAL_TYPES)),
-            "{n} rows with unknown transaction types",
+            "{n} rows have a transaction type outside the known ones",
         ),
-        Rule("amount_inr", "DROP_NON_POSITIVE", F.count_if(date_ok & ~amount_ok), "Dropped {n} rows"),
+        Rule("amount_inr", "DROP_NON_POSITIVE", F.count_if(date_ok & ~amount_ok), "{n} rows left out: amount missing or not above zero"),
         Rule("*", "ROWS_KEPT", F.count_if(date_ok & amount_ok), "{n} rows appended", always=True),
     ]
     return findings("investor_transactions", normalized, rules).withColumn("batch_id", F.lit(batch_id).cast("long"))

@@ -83,8 +83,8 @@ def test_nav_drops_bad_rows_before_keeping_the_first(raw):
     counts = audit_counts(cleaned)
     assert counts[("date", "DROP_INVALID_DATE")] == 2
     assert counts[("nav", "DROP_INVALID_NAV")] == 3
-    assert counts[("amfi_code,nav_date", "DROP_DUPLICATE")] == 1
-    assert counts[("nav_date", "FUTURE_DATE_WARNING")] == 1
+    assert counts[("amfi_code+date", "DROP_DUPLICATE")] == 1
+    assert counts[("date", "FUTURE_DATE_WARNING")] == 1
     assert counts[("*", "SUMMARY")] == 6
 
 

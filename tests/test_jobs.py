@@ -116,6 +116,30 @@ SCHEMAS = {
     "income_outlier_bounds": "lower_bound double, upper_bound double, flagged_rows bigint",
     "approx_distinct_investors_by_fund": "amfi_code bigint, approx_investors bigint, transactions bigint",
     "approx_income_percentiles": "p double, income_value double",
+    "constrained_warehouse_load": "table_name string, rows_in bigint, rows_loaded bigint, rows_rejected bigint",
+    "investor_portfolio_valuation": "investor_id string, amfi_code bigint, invested_inr decimal(24,2), redeemed_inr decimal(24,2), "
+    "units decimal(24,4), market_value_inr decimal(32,2), gain_inr decimal(33,2)",
+    "realised_gains": "investor_id string, amfi_code bigint, bought_on date, sold_on date, units decimal(24,4), "
+    "cost_inr decimal(32,2), proceeds_inr decimal(32,2), gain_inr decimal(33,2), holding_days int",
+    "investor_sector_exposure": "investor_id string, sector string, exposure_inr double, share_pct double",
+    "published_metrics_check": "amfi_code bigint, metric string, published_pct decimal(8,2), computed_pct double, "
+    "difference_pct double, verdict string",
+    "scheme_flow_by_category": "month date, category string, invested_inr decimal(24,2), redeemed_inr decimal(24,2), "
+    "net_inr decimal(25,2), published_crore decimal(22,2), difference_crore decimal(24,2)",
+    "nav_gap_report": "amfi_code bigint, first_nav_date date, last_nav_date date, missing_days bigint, "
+    "longest_gap_days bigint, missing_dates array<date>",
+    "sip_returns_by_scheme": "amfi_code bigint, instalments bigint, invested_inr double, final_value_inr double, sip_return_pct double",
+    "fund_benchmark_beta": "amfi_code bigint, benchmark string, observations bigint, beta double, alpha_ann_pct double, "
+    "correlation double, tracking_error_pct double",
+    "portfolio_changes": "amfi_code bigint, portfolio_date date, stock_symbol string, previous_weight_pct decimal(6,2), "
+    "weight_pct decimal(6,2), change_pct decimal(7,2), action string",
+    "sip_cohort_retention": "cohort_month date, months_since int, cohort_investors bigint, active_investors bigint, "
+    "retention_pct decimal(4,1)",
+    "column_profile": "table_name string, column_name string, position int, data_type string, distinct_count bigint, first_values array<string>",
+    "rolling_returns": "amfi_code bigint, holding_years int, periods bigint, worst_pct double, median_pct double, best_pct double, "
+    "loss_share_pct double",
+    "kyc_redemption_breaches": "investor_id string, transaction_date date, redemptions bigint, redeemed_inr decimal(24,2), excess_inr decimal(25,2)",
+    "nav_restatements": "amfi_code bigint, nav_date date, stored_nav decimal(12,4), feed_nav decimal(12,4), fetched_at timestamp, change_pct double",
 }
 SCHEMAS.update({f"clean_{n}": ddl for n, ddl in CLEAN_DDL.items()})
 

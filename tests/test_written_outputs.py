@@ -22,7 +22,7 @@ def test_cleaning_writes_table_and_audit(spark, data_dir, out, name):
     audit = spark.read.json(f"{out}/audit_log")
     assert {r["dataset"] for r in audit.collect()} == {name}
     rows_in = spark.read.parquet(f"{data_dir}/odd/{name}.parquet").count()
-    assert audit.where("action = 'SUMMARY'").first()["details"] == f"Rows: {rows_in} -> {table.count()}"
+    assert audit.where("action = 'SUMMARY'").first()["details"] == f"{table.count()} of {rows_in} rows are in the clean table"
 
 
 def test_reports_written_beside_results(spark, data_dir, out):
