@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.llm.bit_table import BITS, bit_table, in_table
 from fundlake.llm.common import stored, unused_name, whole_text
 
 MIN_COUNT = 2
@@ -106,9 +107,13 @@ def score_by_difference(docs: DataFrame, target: DataFrame, background: DataFram
     # Copies of a text differ in their other columns and so spread over the blocks; maps have no hash.
     dealt = source.withColumn(block, F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c, of in source.dtypes if "map<" not in of]), F.lit(blocks)))
 
+    counted = bit_table(counts.select(F.shiftrightunsigned("key", 64 - BITS)))
+
     def ask(group: pa.Table) -> pa.Table:
         _, word, before, pair = _ngrams(group.column(1).to_pylist())
         keys = np.unique(np.concatenate([word, before, pair]))
+        # Most n-grams of a block are too rare to have been counted.
+        keys = keys[in_table(counted, keys.view(np.uint64) >> np.uint64(64 - BITS))]
         return pa.table({"block": pa.array(np.full(len(keys), group.column(0)[0].as_py(), np.int64)), "key": keys})
 
     def score(group: pa.Table, known: pa.Table) -> pa.Table:

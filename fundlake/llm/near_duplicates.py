@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundlake.llm.bit_table import BITS, bit_table, in_table
 from fundlake.llm.common import WORD_BREAKS, stored, unused_name, whole_text
 from fundlake.operators.graph import connected_components
 
@@ -137,7 +138,19 @@ def text_id(text: Column) -> Column:
 
 def _shingle_sets(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """(text_id, shingles) of the wanted text ids; exact copies are read once."""
-    once = texts.join(stored(wanted.distinct(), "wanted-texts"), "text_id", "left_semi").groupBy("text_id").agg(F.first("text").alias("text"))
+    wanted = stored(wanted.distinct(), "wanted-texts")
+    first_bits = F.conv(F.hex(F.substring("text_id", 1, 4)), 16, 10).cast("long")
+    table = bit_table(wanted.select(F.shiftright(first_bits, 32 - BITS)))
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Leave out nearly all other texts, and copies within a batch, before texts are exchanged."""
+        for batch in batches:
+            ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), ">u4").reshape(-1, 4)
+            once = np.unique(ids, axis=0, return_index=True)[1]
+            yield batch.take(pa.array(np.sort(once[in_table(table, (ids[once, 0] >> (32 - BITS)).astype(np.int64))])))
+
+    some = texts.mapInArrow(select, "text_id binary, text string")
+    once = some.groupBy("text_id").agg(F.first("text").alias("text")).join(wanted, "text_id", "left_semi")
     return stored(once.mapInArrow(_shingle, "text_id binary, shingles array<long>"), "shingle-sets")
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from fundlake.llm.bit_table import BITS, bit_table, in_table
 from fundlake.llm.common import stored, whole_text
 from fundlake.llm.quotient_filter import Grams, from_planes, to_planes
 
@@ -42,7 +43,6 @@ TOKEN = re.compile(rb"[.,;:!?\x0a-\x0d]|[^\x20\x09.,;:!?\x0a-\x0d]+")
 BLOCK_CHARS = 8_000_000
 HELD_CHARS = 32_000_000
 SHARD_WORDS = 2_000_000
-BIT_TABLE_BITS = 27
 
 BLOCK = "block long, lang string, words array<string>, counts array<long>, size int, ids binary"
 COUNTERS = "lang string, shard int, size int, quotient_bits int, quotients binary, left_rest binary, right binary, counts binary"
@@ -108,24 +108,15 @@ def _with_ids(blocks: DataFrame, parts: DataFrame, words: DataFrame) -> DataFram
 
 
 def _slots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Where the bit table notes these n-grams, from 1."""
+    """Where the bit table notes these n-grams."""
     mixed = (left * np.uint64(0x9E3779B97F4A7C15) ^ right) * np.uint64(0xD6E8FEB86659FD93)
-    return (mixed >> np.uint64(64 - BIT_TABLE_BITS)).astype(np.int64) + 1
-
-
-def _bit_table(frequent: DataFrame) -> np.ndarray:
-    """The slots of the frequent phrases: at most 2**BIT_TABLE_BITS bits, whatever the corpus."""
-    bits = frequent.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
-    table = np.zeros((1 << BIT_TABLE_BITS) // 8, np.uint8)
-    for bucket, data in bits.toLocalIterator():
-        table[(bucket - 1) * len(data) : bucket * len(data)] = np.frombuffer(data, np.uint8)
-    return table
+    return (mixed >> np.uint64(64 - BITS)).astype(np.int64)
 
 
 def _frequent_phrases(ids: DataFrame, size: int, bits: int, shard_bits: int, least: int, shorter: DataFrame | None) -> DataFrame:
     """(gram, f, slot) of the frequent phrases of ``size`` words; ``shorter`` are those of one word less."""
     grams, parts = Grams(size, bits), Grams(size - 1, bits)
-    table = None if shorter is None else _bit_table(shorter)
+    table = None if shorter is None else bit_table(shorter.select("slot"))
 
     def counters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,9 +129,8 @@ def _frequent_phrases(ids: DataFrame, size: int, bits: int, shard_bits: int, lea
                     # Now: where size - 1 known words start; of these keep the frequent phrases.
                     starts = np.flatnonzero(known & np.append(words != 0, False))
                     starts = starts[starts + size - 1 <= len(words)]
-                    slots = _slots(*parts.pack(words, starts)) - 1
                     known = np.zeros(len(words) + 1, bool)
-                    known[starts] = (table[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1
+                    known[starts] = in_table(table, _slots(*parts.pack(words, starts)))
                 starts = np.flatnonzero(known[:-1] & known[1:])
                 filters = grams.write(*grams.count(*grams.pack(words, starts)), shard_bits)
                 if filters:
