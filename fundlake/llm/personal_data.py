@@ -207,7 +207,11 @@ def span_digests(found: DataFrame) -> DataFrame:
         return F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
 
     base = F.filter(spans, lambda s: ~s["revealed"])
-    by_kind = F.array_join(F.flatten(F.array(*[F.transform(_of_kind(spans, k), told) for k in KINDS])), ",")
+    def by_start(kind: str) -> Column:
+        """The spans of a kind in text order, those that contexts revealed among the others."""
+        return F.sort_array(F.transform(_of_kind(spans, kind), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+
+    by_kind = F.array_join(F.flatten(F.array(*[F.transform(by_start(k), told) for k in KINDS])), ",")
     return found.select(
         "doc_id",
         *[F.size(_of_kind(base, k)).cast("long").alias(f"n_{k}") for k in KINDS],

@@ -45,7 +45,6 @@ def threshold_top_k(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray
         fresh = np.unique(np.concatenate(shown)) if upto < n else np.arange(n)
         fresh = fresh[~seen[fresh]]
         seen[fresh] = True
-        # Integers below 2**53 are exact in doubles, and their product runs in BLAS.
         scores = q @ rows[fresh].T
         low, high = values[upto - 1], values[n - upto]
         bound = np.where(q > 0, q * high, q * low).sum(axis=1)
@@ -72,7 +71,13 @@ def threshold_top_k(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     flat = pa.concat_arrays([c.flatten() for c in column.chunks]) if column.num_chunks else pa.array([], pa.int64())
-    return flat.to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
+    return flat.to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def _exact(queries: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both as doubles, whose product runs in BLAS, if every score stays below 2**53 and so is exact; else as they are."""
+    largest = [max(int(m.max(initial=0)), -int(m.min(initial=0))) for m in (queries, rows)]
+    return (queries, rows) if largest[0] * largest[1] * rows.shape[1] >= 2**53 else (queries.astype(np.float64), rows.astype(np.float64))
 
 
 def top_k_inner_product(queries: DataFrame, candidates: DataFrame, k: int = 5, key: str = "vec_id", vector: str = "vector") -> DataFrame:
@@ -82,6 +87,7 @@ def top_k_inner_product(queries: DataFrame, candidates: DataFrame, k: int = 5, k
     query's own key takes no part; all are returned if there are fewer than
     ``k``. Null keys and null or empty vectors are left out, exact repeated
     rows count once, and vectors are compared only with those of equal length.
+    Scores are exact as long as they fit 64 bits.
     """
     def tidy(df: DataFrame) -> DataFrame:
         rows = df.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<bigint>").alias("v"))
@@ -102,7 +108,8 @@ def top_k_inner_product(queries: DataFrame, candidates: DataFrame, k: int = 5, k
         out = ([], [], [])
         if a.num_rows and b.num_rows:
             ids, row_ids = a["id"].to_numpy(), b["id"].to_numpy()
-            for at, rows, scores in threshold_top_k(_matrix(a["v"]), ids, _matrix(b["v"]), row_ids, k):
+            q, r = _exact(_matrix(a["v"]), _matrix(b["v"]))
+            for at, rows, scores in threshold_top_k(q, ids, r, row_ids, k):
                 for column, part in zip(out, (np.full(len(rows), ids[at]), row_ids[rows], scores), strict=True):
                     column.append(part)
         columns = [pa.array(np.concatenate(x) if x else [], pa.int64()) for x in out]

@@ -69,6 +69,13 @@ def test_top_k_equals_brute_force(spark):
     assert got == expected
 
 
+def test_scores_beyond_doubles_are_exact(spark):
+    big = 134217729
+    df = spark.createDataFrame([(1, [big, 0]), (2, [big, 1]), (3, [-big, 5])], "vec_id long, vector array<long>")
+    got = sorted(map(tuple, vector_search.top_k_inner_product(df.where("vec_id = 1"), df).collect()))
+    assert got == [(1, 1, 2, big**2), (1, 2, 3, -(big**2))]
+
+
 def test_page_text(spark):
     page = (
         '<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href="/">Home {i}</a></nav><div class="cookie notice">We use cookies</div>'

@@ -204,3 +204,12 @@ def test_lm_losses_equal_plain_counts_however_files_are_split(spark):
         assert len(got) == 100
         for i in range(5):
             assert (got[i].target_loss, got[i].background_loss) == pytest.approx((loss(texts[i].split(), 0), loss(texts[i].split(), 1)))
+
+
+def test_all_spans_are_told_in_text_order(spark):
+    span = "struct<kind:string,start:int,end:int,revealed:boolean>"
+    rows = [(1, [("email", 60, 70, False), ("phone", 34, 51, False), ("phone", 12, 24, True)])]
+    told = personal_data.span_digests(spark.createDataFrame(rows, f"doc_id long, spans array<{span}>")).first()
+    assert told.spans == "email:60:70,phone:12:24,phone:34:51"
+    assert (told.n_phone, told.n_email) == (1, 1)
+    assert told.base_sha256 == hashlib.sha256(b"email:60:70,phone:34:51").hexdigest()
