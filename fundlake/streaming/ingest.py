@@ -10,6 +10,7 @@ so nothing is lost or written twice.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fundlake.operators.audit import Rule, findings
 from fundlake.operators.cleaning import in_set
 from fundlake.plans.cleaners import CANONICAL_TYPES, kept_transactions, normalize_transactions
-from fundlake.schemas import raw_schema
+from fundlake.schemas import clean_schema, raw_schema
 from fundlake.session import checkpoint_dir
 from fundlake.sinks.tables import table_path
 from fundlake.sources.landing import path_exists
@@ -115,13 +116,25 @@ def ingest_transactions(
 
 
 def read_batches(spark: SparkSession, target: str) -> DataFrame:
-    """All rows committed by a batch-partitioned streaming sink, without the batch column."""
-    return spark.read.parquet(target).drop("batch_id")
+    """All rows committed by a batch-partitioned streaming sink, without the columns it is partitioned by."""
+    return spark.read.parquet(target).drop("batch_id", "nav_year")
 
 
 # --- NAV feed: insert-if-absent -------------------------------------------------------------------
 
 
+def _write_navs(navs: DataFrame, path: str) -> None:
+    """Store NAVs by year, so that a batch reads only the years it touches."""
+    columns = navs.select("amfi_code", "nav_date", "nav", F.year("nav_date").alias("nav_year"))
+    columns.write.mode("overwrite").partitionBy("nav_year").parquet(path)
+
+
+def stored_navs(spark: SparkSession, target: str, years: Sequence[int], except_batch: int) -> DataFrame:
+    """The stored NAVs of these years, without those that a batch wrote itself before it was run again."""
+    stored = spark.read.schema(clean_schema("nav_history").add("nav_year", "integer").add("batch_id", "long")).parquet(target)
+    return stored.where(F.col("nav_year").isin(list(years)) & (F.col("batch_id") != except_batch))
+
+
 def merge_nav_feed_stream(
     spark: SparkSession,
     feed_source: str,
@@ -134,15 +147,15 @@ def merge_nav_feed_stream(
 ) -> StreamingQuery:
     """Merge landed feed documents into the stored NAV table as they arrive; stored keys never change.
 
-    The stored table is ``target``, partitioned by batch id: the NAV history
-    is its base partition, each micro-batch adds the rows of keys not stored
-    yet. Broken or empty documents go to ``<target>_rejects``. A re-executed
+    The stored table is ``target``, partitioned by batch id and year: the NAV
+    history is its base batch, each micro-batch adds the rows of keys not stored
+    yet, and reads only the years that its rows fall in. Broken or empty documents go to ``<target>_rejects``. A re-executed
     batch ignores its own earlier output and overwrites it, so a restart
     never inserts a key twice.
     """
     checkpoint_dir(spark)
     if not path_exists(spark, table_path(_batch_path(target, BASE_BATCH), "_SUCCESS")):
-        history.select("amfi_code", "nav_date", "nav").write.mode("overwrite").parquet(_batch_path(target, BASE_BATCH))
+        _write_navs(history, _batch_path(target, BASE_BATCH))
     rejects_root = target.rstrip("/") + "_rejects"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -150,12 +163,13 @@ def merge_nav_feed_stream(
         docs = batch.persist()
         try:
             rows = flatten_nav_feed(docs)
-            stored = spark.read.parquet(target).where(F.col("batch_id") != batch_id)
+            years = [r[0] for r in rows.where("nav_date is not null").select(F.year("nav_date")).distinct().collect()]
+            stored = stored_navs(spark, target, years, batch_id)
             keys = ["amfi_code", "nav_date"]
             new = insert_if_absent(stored, feed_batch(rows), keys).select("amfi_code", "nav_date", "nav")
             # Cut the plan's dependency on the stored table before overwriting one of its partitions.
             new = new.checkpoint()
-            new.write.mode("overwrite").parquet(_batch_path(target, batch_id))
+            _write_navs(new, _batch_path(target, batch_id))
             rejected_documents(docs).write.mode("overwrite").parquet(_batch_path(rejects_root, batch_id))
         finally:
             docs.unpersist()

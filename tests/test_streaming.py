@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fundlake.plans.catalog import Landing
 from fundlake.plans.cleaners import clean_investor_transactions
 from fundlake.sources.nav_feed import flatten_nav_feed, merge_nav_feed
-from fundlake.streaming.ingest import daily_flows_stream, ingest_transactions, merge_nav_feed_stream, read_batches
+from fundlake.streaming.ingest import daily_flows_stream, ingest_transactions, merge_nav_feed_stream, read_batches, stored_navs
 
 
 def land_in_parts(raw, folder, parts):
@@ -84,3 +84,8 @@ def test_nav_feed_stream_merge_equals_batch_merge(spark, data_dir):
     got = Counter(map(tuple, read_batches(spark, target).collect()))
     want = Counter(map(tuple, merge_nav_feed(history, flatten_nav_feed(feed)).collect()))
     assert got == want
+    # A batch with NAVs of one year reads that year's files only.
+    year = stored_navs(spark, target, [2024], 0)
+    assert {r[0] for r in year.select(F.year("nav_date")).distinct().collect()} == {2024}
+    plan = year._jdf.queryExecution().executedPlan().toString()
+    assert "nav_year" in plan.split("PartitionFilters: [")[1].split("]")[0]
