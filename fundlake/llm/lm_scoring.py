@@ -23,7 +23,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.llm.bit_table import BITS, bit_table, in_table
@@ -32,6 +32,9 @@ from fundlake.llm.common import stored, unused_name, whole_text
 MIN_COUNT = 2
 PRIOR_WORDS = 100.0
 BLOCK_CHARS = 4_000_000
+# Distinct n-grams that a task holds before it passes their counts on, and the rows of one batch of them.
+HELD_KEYS = 4_000_000
+TOLD_ROWS = 500_000
 
 # Keys beside the hashes of words: the start of a text, and the number of all words.
 START, TOTAL = 1, 0
@@ -48,47 +51,84 @@ def _ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return lengths, word.view(np.int64), before.view(np.int64), pair.view(np.int64)
 
 
+def _sums(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys in order, with the sums of their counts."""
+    distinct, at = np.unique(keys, return_inverse=True)
+    return distinct, *[np.bincount(at, c, len(distinct)).astype(np.int64) for c in counts]
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, single, n): how often words, text starts and bigrams occur, in parts."""
+    """(key, single, t, b): how often words, text starts and bigrams occur in the target and the background, in parts.
 
-    def counted(texts: list[str]) -> Iterator[pa.RecordBatch]:
-        lengths, word, _, pair = _ngrams(texts)
-        starts = np.full((lengths > 0).sum(), START, np.int64)
-        for keys, single in ((np.concatenate([word, starts]), True), (pair, False)):
-            keys, n = np.unique(keys, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), single)), pa.array(n)], names=["key", "single", "n"])
-        yield pa.RecordBatch.from_pydict({"key": [TOTAL], "single": [False], "n": [len(word)]})
+    The batches hold texts and whether each belongs to the target and to the background.
+    """
 
-    texts, chars = [], 0
+    def counted(texts: list[str], corpora: list[tuple[bool, bool]]) -> Iterator[tuple[bool, tuple[np.ndarray, ...]]]:
+        lengths, word, _, pair = _ngrams(texts)
+        of_text = [np.array([c[i] for c in corpora], np.int64) for i in (0, 1)]
+        of_word = [np.repeat(c, lengths) for c in of_text]
+        starts = [c[lengths > 0] for c in of_text]
+        yield True, _sums(np.append(word, np.full(len(starts[0]), START)), *[np.append(w, s) for w, s in zip(of_word, starts, strict=True)])
+        yield False, _sums(np.append(pair, TOTAL), *[np.append(w, w.sum()) for w in of_word])
+
+    def told(single: bool, sums: tuple[np.ndarray, ...]) -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(sums[0]), TOLD_ROWS):
+            key, t, b = (pa.array(c[at : at + TOLD_ROWS]) for c in sums)
+            yield pa.RecordBatch.from_arrays([key, pa.array(np.full(len(key), single)), t, b], names=["key", "single", "t", "b"])
+
+    held: dict[bool, tuple[np.ndarray, ...]] = {}
+    for texts, corpora in _blocks(batches):
+        for single, sums in counted(texts, corpora):
+            if single in held:
+                sums = _sums(*[np.append(a, b) for a, b in zip(held.pop(single), sums, strict=True)])
+            if len(sums[0]) > HELD_KEYS:
+                yield from told(single, sums)
+            else:
+                held[single] = sums
+    for single, sums in held.items():
+        yield from told(single, sums)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], list[tuple[bool, bool]]]]:
+    """Texts and their corpora in parts of about ``BLOCK_CHARS`` characters."""
+    texts, corpora, chars = [], [], 0
     for batch in batches:
-        for text in batch.column(0):
-            texts.append(text.as_py())
-            chars += len(texts[-1])
+        for text, *corpus in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+            texts.append(text)
+            corpora.append(tuple(corpus))
+            chars += len(text)
             if chars > BLOCK_CHARS:
-                yield from counted(texts)
-                texts, chars = [], 0
-    yield from counted(texts)
+                yield texts, corpora
+                texts, corpora, chars = [], [], 0
+    if texts:
+        yield texts, corpora
 
 
-def _ngram_counts(target: DataFrame, background: DataFrame) -> DataFrame:
+def _ngram_counts(corpora: DataFrame) -> DataFrame:
     """(key, single, t, b): exact counts in both corpora of all that one of them has often enough."""
-    none = F.lit(0).cast("long")
-    t, b = (df.mapInArrow(_count, "key long, single boolean, n long") for df in (target, background))
-    both = t.select("key", "single", F.col("n").alias("t"), none.alias("b")).union(b.select("key", "single", none.alias("t"), F.col("n").alias("b")))
-    sums = both.groupBy("key", "single").agg(F.sum("t").alias("t"), F.sum("b").alias("b"))
+    parts = corpora.mapInArrow(_count, "key long, single boolean, t long, b long")
+    sums = parts.groupBy("key", "single").agg(F.sum("t").alias("t"), F.sum("b").alias("b"))
     return stored(sums.where((F.greatest("t", "b") >= MIN_COUNT) | (F.col("key") == TOTAL)), "ngram-counts")
 
 
-def score_by_difference(docs: DataFrame, target: DataFrame, background: DataFrame | None = None, text: str = "text") -> DataFrame:
+def score_by_difference(docs: DataFrame, target: DataFrame | Column, background: DataFrame | None = None, text: str = "text") -> DataFrame:
     """``docs`` without the text, with ``lm``: n_words, target_loss, background_loss and score.
 
-    ``target`` and ``background`` (``docs`` if None) have the text column too.
+    ``target`` and ``background`` (``docs`` if None) have the text column too. A
+    target that is part of the background is better given as a condition on its
+    rows: both are then counted in one pass.
     Losses are means per word in nats, score is background minus target loss.
     A null or blank text has no words, and null losses and score. With an empty
     target all its words are equally likely. A column already called ``lm`` is
     replaced.
     """
-    counts = _ngram_counts(*[df.select(whole_text(F.col(text)).alias("text")) for df in (target, docs if background is None else background)])
+    yes, no, whole = F.lit(True), F.lit(False), whole_text(F.col(text)).alias("text")
+    behind = docs if background is None else background
+    if isinstance(target, Column):
+        corpora = behind.select(whole, F.coalesce(target, no).alias("t"), yes.alias("b"))
+    else:
+        corpora = behind.select(whole, no.alias("t"), yes.alias("b")).union(target.select(whole, yes, no))
+    counts = _ngram_counts(corpora)
     is_word = F.col("single") & (F.col("key") != START)
     facts = counts.agg(
         F.count_if(is_word).alias("known"),
@@ -110,11 +150,11 @@ def score_by_difference(docs: DataFrame, target: DataFrame, background: DataFram
     counted = bit_table(counts.select(F.shiftrightunsigned("key", 64 - BITS)))
 
     def ask(group: pa.Table) -> pa.Table:
-        _, word, before, pair = _ngrams(group.column(1).to_pylist())
+        _, word, before, pair = _ngrams(group.column(body).to_pylist())
         keys = np.unique(np.concatenate([word, before, pair]))
         # Most n-grams of a block are too rare to have been counted.
         keys = keys[in_table(counted, keys.view(np.uint64) >> np.uint64(64 - BITS))]
-        return pa.table({"block": pa.array(np.full(len(keys), group.column(0)[0].as_py(), np.int64)), "key": keys})
+        return pa.table({"block": pa.array(np.full(len(keys), group.column(block)[0].as_py(), np.int64)), "key": keys})
 
     def score(group: pa.Table, known: pa.Table) -> pa.Table:
         lengths, word, before, pair = _ngrams(group.column(body).to_pylist())
@@ -139,6 +179,7 @@ def score_by_difference(docs: DataFrame, target: DataFrame, background: DataFram
         lm = pa.StructArray.from_arrays(columns, names=["n_words", "target_loss", "background_loss", "score"])
         return group.select(kept).append_column("lm", lm)
 
-    asked = dealt.select(F.col(block).alias("block"), body).groupBy("block").applyInArrow(ask, "block long, key long")
+    # Asking and scoring group the same columns, so that the texts are exchanged once for both.
+    asked = dealt.groupBy(block).applyInArrow(ask, "block long, key long")
     answers = asked.join(counts.where(F.col("key") != TOTAL).select("key", "t", "b"), "key")
     return dealt.groupBy(block).cogroup(answers.groupBy("block")).applyInArrow(score, schema)

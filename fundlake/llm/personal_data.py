@@ -4,10 +4,10 @@ Emails, IP addresses, card and phone numbers that their patterns match and
 that pass their checks are the seeds. The word before an identifier is a
 lexical pattern: a word that mostly stands before phone numbers reveals
 further phone numbers that the phone pattern misses. Patterns and instances
-form a graph that is scored in a few rounds: a pattern's confidence is the mean
-score of its distinct instances, an instance's score is 1 for a seed and else
-the confidence of its best pattern. Confident patterns are then applied to
-every text.
+form a graph: a pattern's confidence is the share of its distinct instances that
+are known to be of its kind, and what a confident pattern reveals is known from
+then on. Both are counted in turn until no further pattern becomes confident.
+Confident patterns are then applied to every text.
 
 All of it is DataFrame expressions. A text is searched where it lies. The
 identifiers with their contexts are a table of their own, which is joined with
@@ -16,6 +16,8 @@ the patterns; what they reveal is joined to the texts by a digest of the text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,20 +38,32 @@ PATTERNS = {
 # What may be an identifier in a revealing context: an address-like token or seven digits and more.
 LOOSE_GATE = r"@|[0-9](?:[\x20().-]{0,3}[0-9]){6}"
 LOOSE = r"(?<!\S)[^\s@]++@[^\s@]++|\+?\(?[0-9](?:[\x20().-]{0,3}[0-9]){6,}+"
+# How far before an identifier its context may begin.
 CONTEXT_CHARS = 40
+CHUNK = 256
 
-ROUNDS = 3
-MIN_CONFIDENCE = 0.9
+MIN_CONFIDENCE = 0.55
 MIN_INSTANCES = 5
 
 
+def _chunks(n: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of the first index, from 1, of each chunk of ``CHUNK`` out of ``n`` elements.
+
+    Growing an array copies it, which takes quadratic time for long ones; by chunks it stays near linear.
+    """
+    return F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1)), F.lit(CHUNK)), body)
+
+
 def find_spans(text: Column, pattern: str) -> Column:
     """Array of (start, end, value, before) of the leftmost non-overlapping matches, in code points.
 
     ``before`` is the end of the text between this match and the one before it.
     """
+    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
+
+    def place(gaps: Column, hits: Column) -> Column:
+        """(at, spans) of a chunk, counted from its own beginning."""
 
-    def place(gaps: Column) -> Column:
         def add(acc: Column, hit: Column) -> Column:
             gap = F.get(gaps, F.size(acc["spans"]))
             start = acc["at"] + F.length(gap)
@@ -57,11 +71,26 @@ def find_spans(text: Column, pattern: str) -> Column:
             span = F.struct(start.alias("start"), end.alias("end"), hit.alias("value"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("before"))
             return F.struct(end.alias("at"), F.array_append(acc["spans"], span).alias("spans"))
 
-        none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
-        zero = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-        return F.aggregate(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), zero, add, lambda acc: acc["spans"])
+        return F.aggregate(hits, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)
+
+    def shifted(chunks: Column) -> Column:
+        zero = F.array(F.lit(0))
+        begins = F.aggregate(chunks, zero, lambda acc, c: F.array_append(acc, F.element_at(acc, -1) + c["at"]))
+
+        def shift(chunk: Column, begin: Column) -> Column:
+            return F.transform(
+                chunk["spans"],
+                lambda s: F.struct((s["start"] + begin).alias("start"), (s["end"] + begin).alias("end"), s["value"].alias("value"), s["before"].alias("before")),
+            )
+
+        return F.flatten(bind(begins, lambda b: F.transform(chunks, lambda c, i: shift(c, F.get(b, i)))))
+
+    def spans(found: Column) -> Column:
+        cut = lambda name, first: F.slice(found[name], first, F.lit(CHUNK))
+        return bind(_chunks(F.size(found["hits"]), lambda first: bind(cut("gaps", first), lambda g: place(g, cut("hits", first)))), shifted)
 
-    return bind(F.split(text, pattern, -1), place)
+    found = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits"))
+    return bind(found, spans)
 
 
 def _of_kind(spans: Column, kind: str) -> Column:
@@ -99,8 +128,20 @@ def base_spans(text: Column) -> Column:
 def _loose_spans(text: Column, base: Column) -> Column:
     """Possible identifiers that no base span overlaps."""
     none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
-    free = F.filter(find_spans(text, LOOSE), lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return F.when(text.rlike(LOOSE_GATE), free).otherwise(none)
+
+    def overlap(a: Column, b: Column) -> Column:
+        return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+    def free(spans: Column) -> Column:
+        """The spans of a chunk, each compared with the base spans between the chunk's ends only."""
+        reach = F.struct(F.get(spans, F.lit(0))["start"].alias("start"), F.element_at(spans, -1)["end"].alias("end"))
+        near = bind(reach, lambda r: F.filter(base, lambda b: overlap(b, r)))
+        return F.when(F.size(spans) == 0, spans).otherwise(bind(near, lambda n: F.filter(spans, lambda s: ~F.exists(n, lambda b: overlap(b, s)))))
+
+    def all_free(spans: Column) -> Column:
+        return F.flatten(_chunks(F.size(spans), lambda first: bind(F.slice(spans, first, F.lit(CHUNK)), free)))
+
+    return F.when(text.rlike(LOOSE_GATE), bind(find_spans(text, LOOSE), all_free)).otherwise(none)
 
 
 def _context(before: Column) -> Column:
@@ -117,26 +158,21 @@ def learn_patterns(found: DataFrame) -> DataFrame:
     one = found.where("context != ''").groupBy("context", "shape", "value").agg(F.max("kind").alias("seed"))
     edges = stored(one, "identifier-contexts")
     kinds = F.array(*[F.lit(k) for k in KINDS])
-    scored = edges.select("context", "shape", "value", "seed", F.lit(0.0).alias("score"), F.lit(None).cast("string").alias("guess"))
-    for _ in range(ROUNDS):
-        # Seeds count for their own kind, other instances for the kind they were revealed as.
-        each = scored.select("context", "shape", F.coalesce("seed", "guess").alias("kind"), F.when(F.col("seed").isNotNull(), 1.0).otherwise(F.col("score")).alias("score"))
-        sums = [F.sum(F.when(F.col("kind") == k, F.col("score")).otherwise(0.0)) for k in KINDS]
-        best = each.groupBy("context", "shape").agg(F.count("*").alias("n"), F.array(*sums).alias("sums"))
-        patterns = best.select(
-            "context", "shape", "n", F.array_max("sums").alias("mass"),
-            F.get(kinds, F.array_position("sums", F.array_max("sums")).cast("int") - 1).alias("kind"),
-        ).withColumn("confidence", F.col("mass") / F.col("n"))
-        strong = patterns.where((F.col("n") >= MIN_INSTANCES) & (F.col("mass") > 0))
-        strong = stored(strong.select("context", "shape", "kind", "confidence"), "identifier-patterns")
-        instances = (
-            edges.where("seed is null").join(strong, ["context", "shape"])
-            .groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
-        )
-        scored = edges.alias("e").join(instances.alias("i"), "value", "left").select(
-            "context", "shape", "value", "seed", F.coalesce("best.confidence", F.lit(0.0)).alias("score"), F.col("best.kind").alias("guess")
+    counts = [F.count_if(F.col("kind") == k) for k in KINDS]
+    judged, patterns = edges.withColumnRenamed("seed", "kind"), None
+    while True:
+        best = judged.groupBy("context", "shape").agg(F.count("*").alias("n"), F.array(*counts).alias("counts"))
+        most = F.array_max("counts")
+        sure = best.where((F.col("n") >= MIN_INSTANCES) & (most >= MIN_CONFIDENCE * F.col("n"))).select(
+            "context", "shape", (most / F.col("n")).alias("confidence"), F.get(kinds, F.array_position("counts", most).cast("int") - 1).alias("kind")
         )
-    return strong.where(F.col("confidence") >= MIN_CONFIDENCE)
+        new = stored(sure if patterns is None else sure.join(patterns, ["context", "shape"], "left_anti"), "identifier-patterns")
+        patterns = new if patterns is None else patterns.unionByName(new)
+        if new.isEmpty():
+            return patterns
+        # What the patterns reveal counts from now on, also where it stands in other contexts.
+        revealed = edges.where("seed is null").join(patterns, ["context", "shape"]).groupBy("value").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("guess"))
+        judged = edges.join(revealed, "value", "left").select("context", "shape", F.coalesce("seed", "guess").alias("kind"))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -178,17 +214,33 @@ def _revealed_spans(found: DataFrame) -> DataFrame:
 def mask_spans(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in angle brackets; overlapping spans become one."""
 
-    def step(acc: Column, s: Column) -> Column:
-        gap = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
-        label = F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">"))
-        inside = s["start"] < acc["at"]
-        out = F.when(inside, acc["out"]).otherwise(F.concat(acc["out"], gap, label))
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), out.alias("out"))
+    def mask(part: Column, begin: Column, chunk: Column) -> Column:
+        """(at, out) after the spans of a chunk; ``part`` is the text from ``begin`` to the last of them."""
+
+        def step(acc: Column, s: Column) -> Column:
+            gap = F.substring(part, acc["at"] - begin + 1, s["start"] - acc["at"])
+            label = F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">"))
+            out = F.when(s["start"] < acc["at"], acc["out"]).otherwise(F.concat(acc["out"], gap, label))
+            return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), out.alias("out"))
+
+        return F.aggregate(chunk, F.struct(begin.alias("at"), F.lit("").alias("out")), step)
+
+    def all_masked(by_start: Column) -> Column:
+        def step(acc: Column, first: Column) -> Column:
+            def add(chunk: Column) -> Column:
+                end = F.array_max(F.transform(chunk, lambda s: s["end"]))
+                part = F.substring(text, acc["at"] + 1, F.greatest(end - acc["at"], F.lit(0)))
+                done = bind(part, lambda p: mask(p, acc["at"], chunk))
+                return bind(done, lambda d: F.struct(d["at"].alias("at"), F.concat(acc["out"], d["out"]).alias("out")))
+
+            return bind(F.slice(by_start, first, F.lit(CHUNK)), add)
+
+        firsts = _chunks(F.size(by_start), lambda first: first)
+        zero = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+        return F.aggregate(firsts, zero, step, lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
 
     by_start = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    zero = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    whole = F.aggregate(by_start, zero, step, lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) == 0, text).otherwise(whole)
+    return F.when(F.size(spans) == 0, text).otherwise(bind(by_start, all_masked))
 
 
 def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -44,13 +44,12 @@ def _repeated_words(hashes: Column) -> Column:
     Sorting puts equal windows side by side, so time is n log n in the length of the text.
     """
 
-    def covered(repeated: Column) -> Column:
-        places = F.filter(
-            F.transform(hashes, lambda h, i: F.when(F.array_contains(repeated, h), i)), lambda i: i.isNotNull()
-        )
+    def covered(placed: Column) -> Column:
+        """Words covered by the windows whose neighbour in the sorted (hash, at) pairs has the same hash."""
+        twice = F.filter(placed, lambda x, i: F.get(placed, i + 1)["h"].eqNullSafe(x["h"]) | F.get(placed, i - 1)["h"].eqNullSafe(x["h"]))
         zero = F.struct(F.lit(0).alias("end"), F.lit(0).alias("n"))
         return F.aggregate(
-            places,
+            F.sort_array(F.transform(twice, lambda x: x["at"])),
             zero,
             lambda acc, at: F.struct(
                 (at + WINDOW_WORDS).alias("end"),
@@ -59,8 +58,10 @@ def _repeated_words(hashes: Column) -> Column:
             lambda acc: acc["n"],
         )
 
-    twice = bind(F.sort_array(hashes), lambda s: F.array_distinct(F.filter(s, lambda h, i: F.get(s, i + 1) == h)))
-    return bind(twice, lambda repeated: F.when(F.size(repeated) == 0, F.lit(0)).otherwise(covered(repeated)))
+    # Most texts repeat no window; counting distinct hashes tells so without sorting.
+    repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
+    pairs = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("at"))))
+    return F.when(repeats, bind(pairs, covered)).otherwise(F.lit(0))
 
 
 def _window_hashes(tokens: Column) -> Column:

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -200,7 +201,8 @@ def test_lm_losses_equal_plain_counts_however_files_are_split(spark):
 
     for parts in (1, 7):
         dealt = docs.repartition(parts)
-        got = {r.doc_id: r.lm for r in lm_scoring.score_by_difference(dealt, dealt.where("doc_id % 4 = 0")).collect()}
+        fourth = F.col("doc_id") % 4 == 0
+        got = {r.doc_id: r.lm for r in lm_scoring.score_by_difference(dealt, dealt.where(fourth) if parts == 1 else fourth).collect()}
         assert len(got) == 100
         for i in range(5):
             assert (got[i].target_loss, got[i].background_loss) == pytest.approx((loss(texts[i].split(), 0), loss(texts[i].split(), 1)))
@@ -213,3 +215,31 @@ def test_all_spans_are_told_in_text_order(spark):
     assert told.spans == "email:60:70,phone:12:24,phone:34:51"
     assert (told.n_phone, told.n_email) == (1, 1)
     assert told.base_sha256 == hashlib.sha256(b"email:60:70,phone:34:51").hexdigest()
+
+
+def test_patterns_spread_until_none_is_added(spark):
+    """Made-up numbers: 'dial' stands before seeds and bare numbers, which alone make 'pager' known, which reveals the last."""
+    dial = [f"dial +1 (215) 555-{n:04d} now" for n in range(20)] + [f"dial 310 555 {n:04d} now" for n in range(6)]
+    pager = [f"pager 310 555 {n:04d} now" for n in range(6)] + ["pager 310 555 7777 now"]
+    docs = spark.createDataFrame(list(enumerate(dial + pager)), "id long, text string")
+    spans = {r.id: [tuple(s) for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
+    assert spans[len(dial + pager) - 1] == [("phone", 6, 18, True)]
+
+
+def test_texts_with_thousands_of_matches_and_repeats(spark):
+    n = 3000
+    text = " ".join(f"a{i}@x.org 555 123 {i:04d}" for i in range(n))
+    docs = spark.createDataFrame([(1, text)], "id long, text string")
+    found = docs.select(personal_data.find_spans(F.col("text"), r"[a-z0-9]+@x\.org").alias("s")).first().s
+    assert [(s.start, s.end, s.value) for s in found] == [(m.start(), m.end(), m[0]) for m in re.finditer(r"[a-z0-9]+@x\.org", text)]
+    masked = personal_data.mask_personal_data(docs).first().text
+    assert masked == re.sub(r"[a-z0-9]+@x\.org", "<EMAIL>", text)
+
+    def seconds(words):
+        long = spark.range(1).select(F.array_join(F.transform(F.sequence(F.lit(1), F.lit(words)), lambda i: i % (words // 2)), " ").alias("text"), F.lit("en").alias("lang"))
+        start = time.monotonic()
+        assert quality.judge_quality(long).first().quality.n_repeat_words == words
+        return time.monotonic() - start
+
+    seconds(1000)
+    assert seconds(160_000) < 8 * seconds(40_000) + 2
