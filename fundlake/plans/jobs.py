@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fundlake.operators import profiling
 from fundlake.operators import validation
 from fundlake.operators.audit import union_all
-from fundlake.plans import funds, investors, kpis, pipeline, portfolio, recommend, returns, timeseries, valuation, warehouse
+from fundlake.plans import funds, investors, kpis, pipeline, portfolio, recommend, returns, scheme_months, timeseries, valuation, warehouse
 from fundlake.plans.catalog import Landing
 from fundlake.plans.cleaners import income_bounds
 from fundlake.schemas import DATASETS, FUND_CHILDREN
@@ -511,6 +511,18 @@ def star_schema_build(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.build_star_schema(spark, {n: land.clean(n) for n in DATASETS}, _run_folder(spark, "star"))
 
 
+def scheme_month_refresh(
+    spark: SparkSession, root: str, out: str | None = None, cutoff: str = "2025-12-01", as_of: str = "2025-12-31"
+) -> DataFrame:
+    """Flows and month-end NAV per scheme and month: a first run over what came before ``cutoff``, then one over the rest."""
+    land, target = Landing(spark, root), f"{out or _run_folder(spark, 'scheme-months')}/scheme_months"
+    transactions = land.clean(TX)
+    scheme_months.refresh_scheme_months(transactions, land.clean(NAV), target, as_of, received_before=cutoff)
+    feed = nav_feed.feed_batch(nav_feed.flatten_nav_feed(land.raw("nav_feed")))
+    scheme_months.refresh_scheme_months(transactions, feed, target, as_of)
+    return scheme_months.scheme_months(spark, target)
+
+
 # --- streaming ------------------------------------------------------------------------------------
 
 

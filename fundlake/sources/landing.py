@@ -68,7 +68,8 @@ def _numbered_rows(text: DataFrame) -> DataFrame:
     return numbered.select(*text.columns, "line_no")
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """All existing paths that match a pattern of the file system, in order."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(pattern)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -84,7 +85,7 @@ def locate(spark: SparkSession, root: str, name: str) -> tuple[str, str] | None:
     csv = _path(root, name, "csv")
     if path_exists(spark, csv):
         return "csv", csv
-    numbered = _glob(spark, f"{root.rstrip('/')}/[0-9][0-9]_{name}.csv")
+    numbered = matching_paths(spark, f"{root.rstrip('/')}/[0-9][0-9]_{name}.csv")
     if len(numbered) > 1:
         raise ValueError(f"several files for dataset {name!r}: {', '.join(numbered)}; put them in one folder {name}.csv")
     if numbered:
