@@ -81,7 +81,7 @@ def _phrases(symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def phrase_names(texts: list[bytes], levels: tuple[int, ...] = LEVELS) -> tuple[np.ndarray, np.ndarray]:
     """(number of the text, name) of every phrase of these levels; empty texts have none."""
-    sizes = np.array([len(t) for t in texts])
+    sizes = np.array([len(t) for t in texts], np.int64)
     filled = np.flatnonzero(sizes)
     symbols = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint32)
     first = np.zeros(len(symbols), bool)

@@ -49,6 +49,14 @@ def test_registers_hold_the_smallest_names(monkeypatch):
     assert pieces[1:] == whole[1:]
 
 
+def test_last_text_may_fill_a_chunk(monkeypatch):
+    texts = [prose(11, 40), prose(12, 50)]
+    want = fingerprints.fingerprints(texts)
+    monkeypatch.setattr(fingerprints, "CHUNK_BYTES", len(texts[1]))
+    assert fingerprints.fingerprints(texts[1:]) == want[1:]
+    assert fingerprints.fingerprints([]) == []
+
+
 def test_likeness_of_documents(spark):
     a, b = prose(9, 600).decode(), prose(10, 600).decode()
     half = a[: len(a) // 2] + b[: len(b) // 2]
