@@ -140,6 +140,8 @@ SCHEMAS = {
     "loss_share_pct double",
     "kyc_redemption_breaches": "investor_id string, transaction_date date, redemptions bigint, redeemed_inr decimal(24,2), excess_inr decimal(25,2)",
     "nav_restatements": "amfi_code bigint, nav_date date, stored_nav decimal(12,4), feed_nav decimal(12,4), fetched_at timestamp, change_pct double",
+    "scheme_month_refresh": "amfi_code bigint, month date, transactions bigint, invested_inr decimal(24,2), redeemed_inr decimal(24,2), "
+    "month_end_nav decimal(12,4)",
 }
 SCHEMAS.update({f"clean_{n}": ddl for n, ddl in CLEAN_DDL.items()})
 
