@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.numeric import exact_mean, round_to
 from fundlake.operators.graph import connected_components
-
-# Parts into which the holders of one stock are dealt when schemes are compared.
-STOCK_BLOCKS = 8
+from fundlake.operators.shared_weight import pairs_by_shared_weight
 
 
 def sector_concentration(ph: DataFrame, fm: DataFrame) -> DataFrame:
@@ -61,42 +61,28 @@ def scheme_weights(ph: DataFrame, on_date: dt.date | None = None) -> DataFrame:
     return rows.groupBy("amfi_code", "stock_symbol").agg(F.max("weight_pct").alias("weight"))
 
 
-def fund_pair_overlap(ph: DataFrame, min_overlap: float = 25, on_date: dt.date | None = None) -> DataFrame:
-    """Pairs of schemes (a < b) whose shared weight sum(min(w_a, w_b)) reaches ``min_overlap``.
-
-    One join on the stock brings each pair together at every stock it shares,
-    with the smaller of the two weights, and these are summed per pair. A
-    popular stock is split: one side of the join is dealt into
-    ``STOCK_BLOCKS`` blocks by scheme, and the other side goes to all of them.
-    """
-    weights = scheme_weights(ph, on_date)
-    block = F.pmod(F.xxhash64("amfi_code"), F.lit(STOCK_BLOCKS)).cast("int")
-    a = weights.select(F.col("amfi_code").alias("amfi_code_a"), "stock_symbol", F.col("weight").alias("wa"), block.alias("block"))
-    b = weights.select(
-        F.col("amfi_code").alias("amfi_code_b"), "stock_symbol", F.col("weight").alias("wb"),
-        F.explode(F.sequence(F.lit(0), F.lit(STOCK_BLOCKS - 1))).alias("block"),
+def _overlapping_pairs(ph: DataFrame, min_overlap: float, on_date: dt.date | None) -> DataFrame:
+    """(a, b, common, shared) of the schemes that overlap enough; weights are hundredths of a percent."""
+    holdings = scheme_weights(ph, on_date).select(
+        F.col("amfi_code").alias("owner"), F.col("stock_symbol").alias("item"), (F.col("weight") * 100).cast("long").alias("weight")
     )
-    threshold = F.lit(str(min_overlap)).cast("decimal(20,6)")
-    scored = (
-        a.join(b, ["stock_symbol", "block"])
-        .where(F.col("amfi_code_a") < F.col("amfi_code_b"))
-        .groupBy("amfi_code_a", "amfi_code_b")
-        .agg(
-            F.count(F.lit(1)).alias("common_stocks"),
-            F.sum(F.least("wa", "wb")).cast("decimal(12,2)").alias("overlap_pct"),
-        )
-    )
-    return scored.where(F.col("overlap_pct") >= threshold).select(
-        "amfi_code_a", "amfi_code_b", "common_stocks", "overlap_pct"
+    return pairs_by_shared_weight(holdings, ceil(Decimal(str(min_overlap)) * 100))
+
+
+def fund_pair_overlap(ph: DataFrame, min_overlap: float = 25, on_date: dt.date | None = None) -> DataFrame:
+    """Pairs of schemes (a < b) whose shared weight sum(min(w_a, w_b)) reaches ``min_overlap``."""
+    return _overlapping_pairs(ph, min_overlap, on_date).select(
+        F.col("a").alias("amfi_code_a"),
+        F.col("b").alias("amfi_code_b"),
+        F.col("common").alias("common_stocks"),
+        (F.col("shared").cast("decimal(14,0)") / 100).cast("decimal(12,2)").alias("overlap_pct"),
     )
 
 
 def fund_overlap_clusters(ph: DataFrame, min_overlap: float = 50, on_date: dt.date | None = None) -> DataFrame:
     """Connected components of schemes linked by portfolio overlap >= ``min_overlap``."""
     nodes = scheme_weights(ph, on_date).select(F.col("amfi_code").alias("id")).distinct()
-    edges = fund_pair_overlap(ph, min_overlap, on_date).select(
-        F.col("amfi_code_a").alias("src"), F.col("amfi_code_b").alias("dst")
-    )
+    edges = _overlapping_pairs(ph, min_overlap, on_date).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     comp = connected_components(nodes, edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "component").select(

@@ -5,6 +5,10 @@ import random
 from decimal import Decimal as D
 from itertools import combinations
 
+import pyarrow as pa
+import pytest
+
+from fundlake.operators import shared_weight
 from fundlake.plans.portfolio import fund_overlap_clusters, fund_pair_overlap
 from fundlake.schemas import clean_schema
 
@@ -74,3 +78,27 @@ def test_clusters_match_union_find(spark):
     want = {c: (min(members[find(c)]), len(members[find(c)])) for c in weights}
     got = {r["amfi_code"]: (r["cluster_id"], r["cluster_size"]) for r in fund_overlap_clusters(ph, 30).collect()}
     assert got == want
+
+
+def test_pairs_below_the_threshold_never_become_rows(spark):
+    # 300 schemes hold one popular stock: 44850 pairs share it, three of them enough of it.
+    rows = [(code, "POPULAR", "Popular", "IT", D("30") if code in (7, 70, 170) else D("1.25"), None, None, DAY) for code in range(300)]
+    pairs = fund_pair_overlap(spark.createDataFrame(rows, clean_schema("portfolio_holdings")))
+    assert sorted(map(tuple, pairs.collect())) == [(a, b, 1, D("30.00")) for a, b in ((7, 70), (7, 170), (70, 170))]
+    # The only join picks the latest date; schemes are not joined on their stocks.
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == plan.count("Join LeftSemi") == 1
+
+
+@pytest.mark.parametrize("high", [0, 1])
+def test_small_tables_of_columns_give_all_pairs(monkeypatch, high):
+    monkeypatch.setattr(shared_weight, "CELLS", 90)
+    weights, pairs = brute_pairs(random_holdings(11, schemes=40), 30)
+    block = {code: code % 2 * high for code in weights}
+    group = pa.Table.from_pylist([
+        {"owner": code, "block": block[code], "low": 0, "high": high, "items": list(held), "weights": [int(w * 100) for w in held.values()]}
+        for code, held in weights.items()
+    ])
+    want = {(*pair, n, int(w * 100)) for pair, (n, w) in pairs.items() if not high or block[pair[0]] != block[pair[1]]}
+    found = [row for part in shared_weight._pairs(group, 3000, False) for row in zip(*(c.tolist() for c in part), strict=True)]
+    assert len(found) == len(want) > 20 and set(found) == want
