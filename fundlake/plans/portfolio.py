@@ -61,12 +61,12 @@ def scheme_weights(ph: DataFrame, on_date: dt.date | None = None) -> DataFrame:
     return rows.groupBy("amfi_code", "stock_symbol").agg(F.max("weight_pct").alias("weight"))
 
 
-def _overlapping_pairs(ph: DataFrame, min_overlap: float, on_date: dt.date | None) -> DataFrame:
+def _overlapping_pairs(ph: DataFrame, min_overlap: float, on_date: dt.date | None, links_only: bool = False) -> DataFrame:
     """(a, b, common, shared) of the schemes that overlap enough; weights are hundredths of a percent."""
     holdings = scheme_weights(ph, on_date).select(
         F.col("amfi_code").alias("owner"), F.col("stock_symbol").alias("item"), (F.col("weight") * 100).cast("long").alias("weight")
     )
-    return pairs_by_shared_weight(holdings, ceil(Decimal(str(min_overlap)) * 100))
+    return pairs_by_shared_weight(holdings, ceil(Decimal(str(min_overlap)) * 100), links_only)
 
 
 def fund_pair_overlap(ph: DataFrame, min_overlap: float = 25, on_date: dt.date | None = None) -> DataFrame:
@@ -82,7 +82,7 @@ def fund_pair_overlap(ph: DataFrame, min_overlap: float = 25, on_date: dt.date |
 def fund_overlap_clusters(ph: DataFrame, min_overlap: float = 50, on_date: dt.date | None = None) -> DataFrame:
     """Connected components of schemes linked by portfolio overlap >= ``min_overlap``."""
     nodes = scheme_weights(ph, on_date).select(F.col("amfi_code").alias("id")).distinct()
-    edges = _overlapping_pairs(ph, min_overlap, on_date).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    edges = _overlapping_pairs(ph, min_overlap, on_date, links_only=True).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     comp = connected_components(nodes, edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "component").select(

@@ -102,3 +102,16 @@ def test_small_tables_of_columns_give_all_pairs(monkeypatch, high):
     want = {(*pair, n, int(w * 100)) for pair, (n, w) in pairs.items() if not high or block[pair[0]] != block[pair[1]]}
     found = [row for part in shared_weight._pairs(group, 3000, False) for row in zip(*(c.tolist() for c in part), strict=True)]
     assert len(found) == len(want) > 20 and set(found) == want
+
+
+@pytest.mark.parametrize("high", [0, 1])
+def test_links_connect_what_all_pairs_connect(high):
+    # 60 schemes in two groups that hold the same stock each: 870 pairs, of which a chain of 58 is enough.
+    group = pa.Table.from_pylist([
+        {"owner": n, "block": n // 2 % 2 * high, "low": 0, "high": high, "items": ["odd" if n % 2 else "even"], "weights": [6000]} for n in range(60)
+    ])
+    parts = list(range(60))
+    links = [pair for part in shared_weight._pairs(group, 5000, True) for pair in zip(part[0].tolist(), part[1].tolist(), strict=True)]
+    for a, b in links:
+        parts = [parts[a] if p == parts[b] else p for p in parts]
+    assert len(links) == 58 and len(set(parts)) == 2 and len(set(parts[::2])) == 1
