@@ -26,9 +26,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def document_lm_scores(spark: SparkSession, root: str) -> DataFrame:
     """How much more every document reads like the documents labelled good than like the whole corpus."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
-    good = _table(spark, root, "labels").where("quality = 1").select("doc_id").distinct()
-    marked = docs.join(good.withColumn("good", F.lit(True)), "doc_id", "left")
-    return lm_scoring.score_by_difference(docs, F.col("good"), marked).select("doc_id", "lm.*")
+    good = _table(spark, root, "labels").where("quality = 1")
+    return lm_scoring.score_by_difference(docs, good, key="doc_id").select("doc_id", "lm.*")
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:

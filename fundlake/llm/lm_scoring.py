@@ -10,176 +10,180 @@ corpora. Only words and bigrams that neither corpus has ``MIN_COUNT`` times are
 left out: they tell of one text, not of a corpus. Such words are one unknown
 word, and after or before it the unigrams decide.
 
-The counts stay a distributed table, in which words and bigrams are known by
-64-bit hashes. Documents are dealt into blocks of about ``BLOCK_CHARS``
-characters; each block asks once for every word and bigram that it holds.
+Words and bigrams are known by 64-bit hashes. Texts are dealt into blocks of
+about ``BLOCK_CHARS`` characters. A block sends the counts of its distinct
+n-grams, in order, to the shards of the hash range; a shard adds up what all
+blocks sent and answers each with the sums in the order of its n-grams. So
+neither the n-grams nor the texts are exchanged a second time for scoring.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.bit_table import BITS, bit_table, in_table
-from fundlake.llm.common import stored, unused_name, whole_text
+from fundlake.llm.common import unused_name, whole_text
+from fundlake.llm.quotient_filter import from_planes, to_planes
 
 MIN_COUNT = 2
 PRIOR_WORDS = 100.0
-BLOCK_CHARS = 4_000_000
-# Distinct n-grams that a task holds before it passes their counts on, and the rows of one batch of them.
-HELD_KEYS = 4_000_000
-TOLD_ROWS = 500_000
+BLOCK_CHARS = 8_000_000
+# Characters of all texts for each shard of the hash range.
+SHARD_CHARS = 16_000_000
 
-# Keys beside the hashes of words: the start of a text, and the number of all words.
-START, TOTAL = 1, 0
+# The key beside the hashes of words that stands for the start of a text.
+START = 1
 
+COUNTS = "shard int, block long, size int, keys binary, t binary, b binary"
+FACTS = "known long, all_t long, all_b long, known_t long, known_b long"
 
-def _ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(words of each text, keys of all words in order, of the word before each, of their bigrams)."""
+
+def _ngrams(texts: list[str]) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """(words of each text, distinct words and where each word is among them, the same of bigrams).
+
+    The first of the words' places is that of the start of a text.
+    """
     split = [t.lower().split() for t in texts]
     lengths = np.array([len(w) for w in split], np.int64)
     word = pd.util.hash_array(np.array(list(chain.from_iterable(split)), dtype=object)) if lengths.any() else np.empty(0, np.uint64)
     before = np.roll(word, 1)
     before[(np.cumsum(lengths) - lengths)[lengths > 0]] = START
     pair = pd.util.hash_array(pd.util.hash_array(before) + word)
-    return lengths, word.view(np.int64), before.view(np.int64), pair.view(np.int64)
+    return lengths, np.unique(np.append(np.uint64(START), word), return_inverse=True), np.unique(pair, return_inverse=True)
+
+
+def _counts(block: int, first_shard: int, keys: np.ndarray, t: np.ndarray, b: np.ndarray, shard_bits: int) -> list[dict]:
+    """The counts of sorted keys by shard, numbered from ``first_shard``; of each key only the distance from the one before is written."""
+    starts = [shard << (64 - shard_bits) for shard in range(1 << shard_bits)]
+    edges = [*np.searchsorted(keys, np.array(starts, np.uint64)).tolist(), len(keys)]
+    rows = []
+    for shard, (first, after) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
+        if first < after:
+            steps = np.diff(keys[first:after], prepend=np.uint64(starts[shard]))
+            sums = {"t": _planes(t[first:after]), "b": _planes(b[first:after])}
+            rows.append({"shard": first_shard + shard, "block": block, "size": after - first, "keys": _planes(steps), **sums})
+    return rows
+
 
+def _planes(values: np.ndarray) -> bytes:
+    return to_planes(values, int(values.max()).bit_length())
 
-def _sums(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct keys in order, with the sums of their counts."""
+
+def _sums(group: pa.Table, shard_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(distinct keys of a shard, where the keys of all blocks are among them, their counts in both corpora)."""
+    sizes, shard = group.column("size").to_pylist(), group.column("shard")[0].as_py() % (1 << shard_bits)
+    keys = np.concatenate([np.cumsum(from_planes(k.as_py(), n)) for k, n in zip(group.column("keys"), sizes, strict=True)]) + np.uint64(shard << (64 - shard_bits))
     distinct, at = np.unique(keys, return_inverse=True)
-    return distinct, *[np.bincount(at, c, len(distinct)).astype(np.int64) for c in counts]
+    parts = [np.concatenate([from_planes(x.as_py(), n) for x, n in zip(group.column(c), sizes, strict=True)]) for c in "tb"]
+    return distinct, at, *[np.bincount(at, n, len(distinct)).astype(np.int64) for n in parts]
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, single, t, b): how often words, text starts and bigrams occur in the target and the background, in parts.
+def _rows(docs: DataFrame, target: DataFrame | Column, background: DataFrame | None) -> list[tuple[DataFrame, Column, Column, bool]]:
+    """Rows with whether they belong to the target and to the background, and whether they are to be scored."""
+    yes, no = F.lit(True), F.lit(False)
+    if isinstance(target, Column):
+        within = F.coalesce(target, no)
+        return [(docs, within, yes, True)] if background is None else [(docs, no, no, True), (background, within, yes, False)]
+    own = [(docs, no, F.lit(background is None), True), (target, yes, no, False)]
+    return own if background is None else [*own, (background, no, yes, False)]
 
-    The batches hold texts and whether each belongs to the target and to the background.
-    """
 
-    def counted(texts: list[str], corpora: list[tuple[bool, bool]]) -> Iterator[tuple[bool, tuple[np.ndarray, ...]]]:
-        lengths, word, _, pair = _ngrams(texts)
-        of_text = [np.array([c[i] for c in corpora], np.int64) for i in (0, 1)]
-        of_word = [np.repeat(c, lengths) for c in of_text]
-        starts = [c[lengths > 0] for c in of_text]
-        yield True, _sums(np.append(word, np.full(len(starts[0]), START)), *[np.append(w, s) for w, s in zip(of_word, starts, strict=True)])
-        yield False, _sums(np.append(pair, TOTAL), *[np.append(w, w.sum()) for w in of_word])
-
-    def told(single: bool, sums: tuple[np.ndarray, ...]) -> Iterator[pa.RecordBatch]:
-        for at in range(0, len(sums[0]), TOLD_ROWS):
-            key, t, b = (pa.array(c[at : at + TOLD_ROWS]) for c in sums)
-            yield pa.RecordBatch.from_arrays([key, pa.array(np.full(len(key), single)), t, b], names=["key", "single", "t", "b"])
-
-    held: dict[bool, tuple[np.ndarray, ...]] = {}
-    for texts, corpora in _blocks(batches):
-        for single, sums in counted(texts, corpora):
-            if single in held:
-                sums = _sums(*[np.append(a, b) for a, b in zip(held.pop(single), sums, strict=True)])
-            if len(sums[0]) > HELD_KEYS:
-                yield from told(single, sums)
-            else:
-                held[single] = sums
-    for single, sums in held.items():
-        yield from told(single, sums)
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[str], list[tuple[bool, bool]]]]:
-    """Texts and their corpora in parts of about ``BLOCK_CHARS`` characters."""
-    texts, corpora, chars = [], [], 0
-    for batch in batches:
-        for text, *corpus in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-            texts.append(text)
-            corpora.append(tuple(corpus))
-            chars += len(text)
-            if chars > BLOCK_CHARS:
-                yield texts, corpora
-                texts, corpora, chars = [], [], 0
-    if texts:
-        yield texts, corpora
-
-
-def _ngram_counts(corpora: DataFrame) -> DataFrame:
-    """(key, single, t, b): exact counts in both corpora of all that one of them has often enough."""
-    parts = corpora.mapInArrow(_count, "key long, single boolean, t long, b long")
-    sums = parts.groupBy("key", "single").agg(F.sum("t").alias("t"), F.sum("b").alias("b"))
-    return stored(sums.where((F.greatest("t", "b") >= MIN_COUNT) | (F.col("key") == TOTAL)), "ngram-counts")
-
-
-def score_by_difference(docs: DataFrame, target: DataFrame | Column, background: DataFrame | None = None, text: str = "text") -> DataFrame:
+def score_by_difference(
+    docs: DataFrame, target: DataFrame | Column, background: DataFrame | None = None, text: str = "text", key: str | None = None
+) -> DataFrame:
     """``docs`` without the text, with ``lm``: n_words, target_loss, background_loss and score.
 
     ``target`` and ``background`` (``docs`` if None) have the text column too. A
     target that is part of the background is better given as a condition on its
-    rows: both are then counted in one pass.
+    rows, or, if it is part of ``docs``, by its values of the column ``key``:
+    ``target`` then needs no texts, and every text is exchanged once.
     Losses are means per word in nats, score is background minus target loss.
     A null or blank text has no words, and null losses and score. With an empty
     target all its words are equally likely. A column already called ``lm`` is
     replaced.
     """
-    yes, no, whole = F.lit(True), F.lit(False), whole_text(F.col(text)).alias("text")
-    behind = docs if background is None else background
-    if isinstance(target, Column):
-        corpora = behind.select(whole, F.coalesce(target, no).alias("t"), yes.alias("b"))
-    else:
-        corpora = behind.select(whole, no.alias("t"), yes.alias("b")).union(target.select(whole, yes, no))
-    counts = _ngram_counts(corpora)
-    is_word = F.col("single") & (F.col("key") != START)
-    facts = counts.agg(
-        F.count_if(is_word).alias("known"),
-        *[F.coalesce(F.sum(F.when(F.col("key") == TOTAL, F.col(c))), F.lit(0)).alias(f"all_{c}") for c in "tb"],
-        *[F.coalesce(F.sum(F.when(is_word, F.col(c))), F.lit(0)).alias(f"known_{c}") for c in "tb"],
-    ).first()
-    size = facts["known"] + 1
-    sums = [(facts[f"all_{c}"], facts[f"all_{c}"] - facts[f"known_{c}"]) for c in "tb"]
-
+    if key is not None:
+        target = target.select(key).distinct().withColumn(text, F.lit(""))
     kept = [c for c in docs.columns if c != text and c.lower() != "lm"]
-    body, block = (unused_name(docs, n) for n in ("body_", "block_"))
-    source = docs.select(*[F.col(f"`{c}`") for c in kept], whole_text(F.col(text)).alias(body))
+    body, block, in_t, in_b, own = (unused_name(docs, n) for n in ("body_", "block_", "target_", "background_", "scored_"))
+    rows = _rows(docs, target, background)
+    chars = sum(df.agg(F.sum(F.length(text))).first()[0] or 0 for df, *_ in rows)
+    blocks, shard_bits = chars // BLOCK_CHARS + 1, (chars // SHARD_CHARS).bit_length()
+
+    dealt = None
+    for df, t, b, scored in rows:
+        # Copies of a text differ in their other columns and so spread over the blocks; maps have no hash.
+        by = [key] if key else [c for c, of in df.dtypes if "map<" not in of]
+        place = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in by]), F.lit(blocks))
+        columns = [F.col(f"`{c}`") for c in (kept if scored else [key] if key else [])]
+        part = df.select(*columns, whole_text(F.col(text)).alias(body), t.alias(in_t), b.alias(in_b), F.lit(scored).alias(own), place.alias(block))
+        dealt = part if dealt is None else dealt.unionByName(part, allowMissingColumns=True)
     kind = "struct<n_words:bigint,target_loss:double,background_loss:double,score:double>"
-    schema = source.drop(body).withColumn("lm", F.lit(None).cast(kind)).schema
-    blocks = (source.agg(F.sum(F.length(body))).first()[0] or 0) // BLOCK_CHARS + 1
-    # Copies of a text differ in their other columns and so spread over the blocks; maps have no hash.
-    dealt = source.withColumn(block, F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c, of in source.dtypes if "map<" not in of]), F.lit(blocks)))
-
-    counted = bit_table(counts.select(F.shiftrightunsigned("key", 64 - BITS)))
-
-    def ask(group: pa.Table) -> pa.Table:
-        _, word, before, pair = _ngrams(group.column(body).to_pylist())
-        keys = np.unique(np.concatenate([word, before, pair]))
-        # Most n-grams of a block are too rare to have been counted.
-        keys = keys[in_table(counted, keys.view(np.uint64) >> np.uint64(64 - BITS))]
-        return pa.table({"block": pa.array(np.full(len(keys), group.column(block)[0].as_py(), np.int64)), "key": keys})
-
-    def score(group: pa.Table, known: pa.Table) -> pa.Table:
-        lengths, word, before, pair = _ngrams(group.column(body).to_pylist())
-        order = np.argsort(known.column("key").to_numpy())
-        keys = np.append(known.column("key").to_numpy()[order], 0)
-
-        def places(wanted: np.ndarray) -> np.ndarray:
-            """Where the counts of the wanted keys are; the last place is that of unknown ones."""
-            at = np.searchsorted(keys[:-1], wanted)
-            return np.where(keys[at] == wanted, at, len(order))
-
-        at_word, at_before, at_pair = places(word), places(before), places(pair)
-        of_text = np.repeat(np.arange(len(lengths)), lengths)
-        losses = []
-        for c, (total, unknown) in zip("tb", sums, strict=True):
-            n = np.append(known.column(c).to_numpy()[order], 0).astype(np.float64)
-            share = (np.where(at_word == len(order), unknown, n[at_word]) + 0.5) / (total + 0.5 * size)
-            loss = np.log(n[at_before] + PRIOR_WORDS) - np.log(n[at_pair] + PRIOR_WORDS * share)
+    schema = docs.select(*[F.col(f"`{c}`") for c in kept], F.lit(None).cast(kind).alias("lm")).schema
+
+    def count(group: pa.Table) -> pa.Table:
+        number = group.column(block)[0].as_py()
+        within = [group.column(c).to_numpy() for c in (in_t, in_b)]
+        if key:
+            named = group.filter(pc.invert(group.column(own))).column(key).combine_chunks()
+            within[0] = pc.is_in(group.column(key), value_set=named, skip_nulls=True).to_numpy()
+        lengths, (words, at_word), (pairs, at_pair) = _ngrams(group.column(body).to_pylist())
+        weights = [np.repeat(w, lengths) for w in within]
+        starts = [np.count_nonzero(w & (lengths > 0)) for w in within]
+        of_words = [np.bincount(at_word, np.append(s, w), len(words)).astype(np.int64) for s, w in zip(starts, weights, strict=True)]
+        of_pairs = [np.bincount(at_pair, w, len(pairs)).astype(np.int64) for w in weights]
+        rows = _counts(number, 0, words, *of_words, shard_bits) + _counts(number, 1 << shard_bits, pairs, *of_pairs, shard_bits)
+        return pa.Table.from_pylist(rows, schema=counts_schema)
+
+    def tally(group: pa.Table) -> pa.Table:
+        """What the models need to know of all words of a shard."""
+        if group.column("shard")[0].as_py() >= 1 << shard_bits:
+            return facts_schema.empty_table()
+        keys, _, *counts = _sums(group, shard_bits)
+        t, b = (c[keys != START] for c in counts)
+        known = np.maximum(t, b) >= MIN_COUNT
+        values = [np.count_nonzero(known), t.sum(), b.sum(), t[known].sum(), b[known].sum()]
+        return pa.table([pa.array([int(v)], pa.int64()) for v in values], schema=facts_schema)
+
+    def answer(group: pa.Table) -> pa.Table:
+        """The sums for every block in the order of its keys; 0 in both corpora for what is too rare."""
+        _, at, t, b = _sums(group, shard_bits)
+        rare = np.maximum(t, b) < MIN_COUNT
+        t[rare] = b[rare] = 0
+        edges = np.cumsum(group.column("size").to_numpy())[:-1]
+        sums = [pa.array([_planes(c[part]) for part in np.split(at, edges)], pa.binary()) for c in (t, b)]
+        return pa.table([*group.select(["shard", "block", "size"]).columns, *sums], names=["shard", "block", "size", "t", "b"])
+
+    def score(group: pa.Table, answers: pa.Table) -> pa.Table:
+        lengths, (words, at_word), (_, at_pair) = _ngrams(group.column(body).to_pylist())
+        answers = answers.sort_by("shard")
+        sizes, facts = answers.column("size").to_pylist(), answers.column("facts")[0].as_py()
+        counts = [np.concatenate([from_planes(x.as_py(), n) for x, n in zip(answers.column(c), sizes, strict=True)]).astype(np.float64) for c in "tb"]
+        known = np.maximum(*counts)[at_word[1:]] > 0
+        at_before = np.roll(at_word[1:], 1)
+        at_before[(np.cumsum(lengths) - lengths)[lengths > 0]] = at_word[0]
+        of_text, losses = np.repeat(np.arange(len(lengths)), lengths), []
+        for c, n in zip("tb", counts, strict=True):
+            total, unknown = facts[f"all_{c}"], facts[f"all_{c}"] - facts[f"known_{c}"]
+            share = (np.where(known, n[at_word[1:]], unknown) + 0.5) / (total + 0.5 * (facts["known"] + 1))
+            loss = np.log(n[at_before] + PRIOR_WORDS) - np.log(n[len(words) + at_pair] + PRIOR_WORDS * share)
             losses.append(np.bincount(of_text, loss, len(lengths)) / np.maximum(lengths, 1))
         blank = lengths == 0
         columns = [pa.array(lengths), *[pa.array(x, mask=blank) for x in (*losses, losses[1] - losses[0])]]
         lm = pa.StructArray.from_arrays(columns, names=["n_words", "target_loss", "background_loss", "score"])
-        return group.select(kept).append_column("lm", lm)
-
-    # Asking and scoring group the same columns, so that the texts are exchanged once for both.
-    asked = dealt.groupBy(block).applyInArrow(ask, "block long, key long")
-    answers = asked.join(counts.where(F.col("key") != TOTAL).select("key", "t", "b"), "key")
+        return group.append_column("lm", lm).filter(group.column(own)).select([*kept, "lm"])
+
+    whole, binary = pa.int32(), pa.binary()
+    counts_schema = pa.schema(list(zip([c.split()[0] for c in COUNTS.split(", ")], [whole, pa.int64(), whole, binary, binary, binary], strict=True)))
+    facts_schema = pa.schema([(c.split()[0], pa.int64()) for c in FACTS.split(", ")])
+    # Counting and scoring group the same columns, and both readers of the counts too: each is exchanged once.
+    shards = dealt.groupBy(block).applyInArrow(count, COUNTS).groupBy("shard")
+    facts = shards.applyInArrow(tally, FACTS).agg(F.struct(*[F.sum(c).alias(c) for c in facts_schema.names]).alias("facts"))
+    answers = shards.applyInArrow(answer, "shard int, block long, size int, t binary, b binary").withColumn("facts", facts.scalar())
     return dealt.groupBy(block).cogroup(answers.groupBy("block")).applyInArrow(score, schema)

@@ -208,6 +208,21 @@ def test_lm_losses_equal_plain_counts_however_files_are_split(spark):
             assert (got[i].target_loss, got[i].background_loss) == pytest.approx((loss(texts[i].split(), 0), loss(texts[i].split(), 1)))
 
 
+def test_lm_texts_and_counts_are_exchanged_once(spark, monkeypatch):
+    """A target told by its keys gives the scores of one told by a condition, over many blocks and shards too."""
+    rng = np.random.default_rng(8)
+    docs = spark.createDataFrame([(i, " ".join(f"w{n}" for n in rng.zipf(1.3, 200) % 5000)) for i in range(90)], "doc_id long, text string")
+    fourth = F.col("doc_id") % 4 == 0
+    whole = {r.doc_id: r.lm for r in lm_scoring.score_by_difference(docs, fourth).collect()}
+    monkeypatch.setattr(lm_scoring, "BLOCK_CHARS", 9_000)
+    monkeypatch.setattr(lm_scoring, "SHARD_CHARS", 20_000)
+    scored = lm_scoring.score_by_difference(docs, docs.where(fourth).select("doc_id"), key="doc_id")
+    got = {r.doc_id: r.lm for r in scored.collect()}
+    assert len(got) == 90
+    assert all(tuple(got[i]) == pytest.approx(tuple(whole[i])) for i in whole)
+    assert "ReusedExchange" in scored._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
 def test_all_spans_are_told_in_text_order(spark):
     span = "struct<kind:string,start:int,end:int,revealed:boolean>"
     rows = [(1, [("email", 60, 70, False), ("phone", 34, 51, False), ("phone", 12, 24, True)])]
