@@ -5,7 +5,8 @@ length: a phrase can only be frequent if its parts are.
 
 1. Each task turns its texts into blocks of word numbers with the block's own
    dictionary. Dictionaries, not words, are exchanged to count words and to give
-   every frequent word of a language an id.
+   every frequent word of a language an id. Blocks get the ids of their words as
+   arrays, one for each shard of the dictionaries.
 2. For each length, every task counts the phrases of its blocks in counting
    quotient filters (see :mod:`quotient_filter`), one per shard; the filters of a
    shard are merged and its frequent phrases kept. A bit table of fixed size tells
@@ -19,9 +20,11 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import count
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +46,8 @@ TOKEN = re.compile(rb"[.,;:!?\x0a-\x0d]|[^\x20\x09.,;:!?\x0a-\x0d]+")
 BLOCK_CHARS = 8_000_000
 HELD_CHARS = 32_000_000
 SHARD_WORDS = 2_000_000
+# Dictionary entries of all blocks for each shard of the dictionaries.
+SHARD_ENTRIES = 500_000
 
 BLOCK = "block long, lang string, words array<string>, counts array<long>, size int, ids binary"
 COUNTERS = "lang string, shard int, size int, quotient_bits int, quotients binary, left_rest binary, right binary, counts binary"
@@ -89,9 +94,40 @@ def _frequent_words(parts: DataFrame, least: int) -> tuple[DataFrame, int]:
     return placed.withColumn("id", task * width + row + 1).drop("at"), (((tasks or 0) + 1) * width).bit_length()
 
 
-def _with_ids(blocks: DataFrame, parts: DataFrame, words: DataFrame) -> DataFrame:
+def _known_words(blocks: DataFrame, words: DataFrame) -> DataFrame:
+    """(block, numbers, known): numbers of frequent words in a block's dictionary and their ids, in parts."""
+    shards = (blocks.agg(F.sum(F.size("words"))).first()[0] or 0) // SHARD_ENTRIES + 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The dictionaries cut into shards."""
+        for batch in batches:
+            for lang, block, entries in zip(*batch.columns, strict=True):
+                shard = np.array([crc32(w.encode()) % shards for w in entries.values.to_pylist()], np.int64)
+                order = np.argsort(shard, kind="stable")
+                present, firsts = np.unique(shard[order], return_index=True)
+                edges, n = pa.array(np.append(firsts, len(order)), pa.int32()), len(present)
+                lists = [pa.ListArray.from_arrays(edges, v) for v in (pa.array(order + 1), entries.values.take(pa.array(order)))]
+                keys = [pa.array([lang.as_py()] * n, pa.string()), pa.array(present), pa.array([block.as_py()] * n, pa.int64())]
+                yield pa.RecordBatch.from_arrays([*keys, *lists], names=["lang", "shard", "block", "numbers", "words"])
+
+    def look_up(dictionaries: pa.Table, frequent: pa.Table) -> pa.Table:
+        numbers, entries = (dictionaries.column(c).combine_chunks() for c in ("numbers", "words"))
+        at = pc.index_in(entries.flatten(), value_set=frequent.column("word").combine_chunks())
+        found = at.is_valid().to_numpy(zero_copy_only=False)
+        # Where each block's entries end among those found.
+        ends = np.append(0, np.cumsum(found))[np.append(0, np.cumsum(entries.value_lengths().to_numpy()))]
+        values = numbers.flatten().to_numpy()[found], frequent.column("id").to_numpy()[at.drop_null().to_numpy()]
+        lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(v)) for v in values]
+        return pa.table([dictionaries.column("block"), *lists], names=["block", "numbers", "known"])
+
+    dealt = blocks.select("lang", "block", "words").mapInArrow(deal, "lang string, shard long, block long, numbers array<long>, words array<string>")
+    frequent = words.select("lang", F.pmod(F.crc32("word"), F.lit(shards)).alias("shard"), "word", "id")
+    return dealt.groupBy("lang", "shard").cogroup(frequent.groupBy("lang", "shard")).applyInArrow(look_up, "block long, numbers array<long>, known array<long>")
+
+
+def _with_ids(blocks: DataFrame, words: DataFrame) -> DataFrame:
     """(lang, size, ids): the blocks with the ids of frequent words and 0 for all else."""
-    known = parts.join(words, ["lang", "word"]).groupBy("block").agg(F.collect_list("number").alias("numbers"), F.collect_list("id").alias("known"))
+    known = _known_words(blocks, words).groupBy("block").agg(*[F.flatten(F.collect_list(c)).alias(c) for c in ("numbers", "known")])
 
     def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,12 +202,10 @@ def find_phrases(
     """
     source = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), whole_text(F.col(text)).alias("text"))
     blocks = stored(source.mapInArrow(_blocks, BLOCK), "phrase-blocks")
-    parts = blocks.select("lang", "block", F.posexplode(F.arrays_zip("words", "counts"))).select(
-        "lang", "block", (F.col("pos") + 1).alias("number"), F.col("col.words").alias("word"), F.col("col.counts").alias("n")
-    )
+    parts = blocks.select("lang", F.explode(F.arrays_zip("words", "counts"))).select("lang", F.col("col.words").alias("word"), F.col("col.counts").alias("n"))
     totals = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y)).alias("n"))
     words, bits = _frequent_words(parts, least)
-    ids = _with_ids(blocks, parts, words)
+    ids = _with_ids(blocks, words)
     shard_bits = ((totals.agg(F.sum("n")).first()[0] or 0) // SHARD_WORDS).bit_length()
 
     levels: list[DataFrame] = []

@@ -60,3 +60,16 @@ def test_phrases_match_a_plain_count(spark, monkeypatch):
     found = phrases.find_phrases(docs, least=12, top=150).collect()
     assert sorted(map(tuple, found)) == plain_phrases(rows, 12, 5, 150)
     assert phrases.find_phrases(docs.limit(0)).count() == 0
+
+
+def test_blocks_get_the_ids_of_their_words_as_arrays(spark, monkeypatch):
+    """One row for a block and shard, however many of its words are frequent."""
+    monkeypatch.setattr(phrases, "SHARD_ENTRIES", 300)
+    entries = [[f"w{n}" for n in range(k, 1000, k)] for k in (1, 2, 3)]
+    blocks = spark.createDataFrame([(k, "a", words) for k, words in enumerate(entries)], "block long, lang string, words array<string>")
+    frequent = {f"w{n}": n + 1 for n in range(0, 1000, 6)}
+    words = spark.createDataFrame([*[("a", w, i) for w, i in frequent.items()], ("b", "w1", 5000)], "lang string, word string, id long")
+    rows = phrases._known_words(blocks, words).collect()
+    assert 3 < len(rows) <= 3 * 7
+    got = sorted((r.block, n, i) for r in rows for n, i in zip(r.numbers, r.known, strict=True))
+    assert got == sorted((k, n, frequent[w]) for k, words in enumerate(entries) for n, w in enumerate(words, 1) if w in frequent)
