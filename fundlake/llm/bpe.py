@@ -75,9 +75,8 @@ class TrieEncoder:
             self.made.setdefault(self.vocab[a + b], (rank, *pair))
         self.edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
         self.apart: dict[tuple[int, int], bool] = {}
-        # Encodings of remembered words: ids as bytes, and decoded text.
+        # Encodings of remembered words: ids as bytes.
         self.ids: dict[str, bytes] = {}
-        self.texts: dict[str, str] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The pieces at one edge of a token (1: left, 2: right) over time, with the rank of the merge that ends each."""
@@ -148,7 +147,6 @@ class TrieEncoder:
         for word, spelling in spelled.items():
             ids = encoded[spelling]
             self.ids[word] = struct.pack(f"<{len(ids)}I", *ids)
-            self.texts[word] = self.decode(ids)
 
     def decode(self, ids: list[int]) -> str:
         """The tokens joined by spaces: such a tokenizer file defines no other decoder."""
@@ -168,21 +166,19 @@ class TrieEncoder:
             split.append([(p, []) if p in self.special else ("", self.split_words(p)) for p in pieces])
         if len(self.ids) > REMEMBERED_WORDS:
             self.ids.clear()
-            self.texts.clear()
         new = set().union(*[words for parts in split for _, words in parts]) - self.ids.keys()
         self._learn(new)
         for parts in split:
-            ids, decoded = [], []
+            encoded = []
             for special, words in parts:
                 if special:
-                    ids.append(struct.pack("<I", self.special[special]))
-                    decoded.append(special)
-                ids += map(self.ids.__getitem__, words)
-                decoded += map(self.texts.__getitem__, words)
-            yield b"".join(ids), " ".join(decoded)
+                    encoded.append(struct.pack("<I", self.special[special]))
+                encoded += map(self.ids.__getitem__, words)
+            ids = b"".join(encoded)
+            yield ids, self.decode(np.frombuffer(ids, "<u4").tolist())
         for word in new:
             if len(word) > LONGEST_REMEMBERED:
-                del self.ids[word], self.texts[word]
+                del self.ids[word]
 
 
 @functools.lru_cache(maxsize=2)
@@ -196,8 +192,34 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-# Texts are encoded in groups of about this many characters, which bounds a worker's memory.
-GROUP_CHARS = 4_000_000
+# Texts are encoded in groups of about this many characters: while a group is encoded,
+# its separate words take many times the memory of its text.
+GROUP_CHARS = 500_000
+
+
+def encode_batches(batches: Iterator[pa.RecordBatch], encoder: TrieEncoder, digests: bool) -> Iterator[pa.RecordBatch]:
+    """The batches with ``tokens`` in place of their last column, the texts; one batch for each group of texts."""
+    names = ["n_tokens", "ids_sha256", "decoded_sha256"] if digests else ["n_tokens", "ids", "decoded"]
+    types = (pa.int64(), pa.string() if digests else pa.list_(pa.int32()), pa.string())
+    for batch in batches:
+        kept, texts, at = batch.columns[:-1], batch.columns[-1], 0
+        while at < len(texts):
+            group, chars = [], 0
+            while at + len(group) < len(texts) and (chars < GROUP_CHARS or not group):
+                group.append(texts[at + len(group)].as_py())
+                chars += len(group[-1])
+            out = ([], [], [])
+            for ids, decoded in encoder.encode_batch(group):
+                out[0].append(len(ids) // 4)
+                out[1].append(hashlib.sha256(ids).hexdigest() if digests else np.frombuffer(ids, "<i4"))
+                out[2].append(hashlib.sha256(decoded.encode()).hexdigest() if digests else decoded)
+            tokens = pa.StructArray.from_arrays([pa.array(x, t) for x, t in zip(out, types, strict=True)], names=names)
+            rows = [c.slice(at, len(group)) for c in kept]
+            at += len(group)
+            del group, out
+            yield pa.RecordBatch.from_arrays([*rows, tokens], names=[*batch.schema.names[:-1], "tokens"])
+        # Let go of these texts before the next ones are read.
+        batch = kept = texts = tokens = rows = None
 
 
 def encode_texts(docs: DataFrame, tokenizer: str | None = None, text: str = "text", digests: bool = False) -> DataFrame:
@@ -217,24 +239,6 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None, text: str = "tex
     schema = source.drop(body).withColumn("tokens", F.lit(None).cast(f"struct<{fields.replace(' ', ':').replace(',:', ',')}>")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(path)
-        for batch in batches:
-            texts, at = batch.column(len(kept)), 0
-            while at < len(texts):
-                group, chars = [], 0
-                while at + len(group) < len(texts) and (chars < GROUP_CHARS or not group):
-                    group.append(texts[at + len(group)].as_py())
-                    chars += len(group[-1])
-                out = ([], [], [])
-                for ids, decoded in encoder.encode_batch(group):
-                    out[0].append(len(ids) // 4)
-                    out[1].append(hashlib.sha256(ids).hexdigest() if digests else np.frombuffer(ids, "<i4"))
-                    out[2].append(hashlib.sha256(decoded.encode()).hexdigest() if digests else decoded)
-                types = (pa.int64(), pa.string() if digests else pa.list_(pa.int32()), pa.string())
-                names = [f.split()[0] for f in fields.split(", ")]
-                tokens = pa.StructArray.from_arrays([pa.array(x, t) for x, t in zip(out, types, strict=True)], names=names)
-                rows = batch.slice(at, len(group))
-                yield pa.RecordBatch.from_arrays([*rows.columns[: len(kept)], tokens], names=[*rows.schema.names[: len(kept)], "tokens"])
-                at += len(group)
+        return encode_batches(batches, load_encoder(path), digests)
 
     return source.mapInArrow(run, schema)

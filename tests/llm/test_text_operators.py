@@ -4,9 +4,11 @@ import hashlib
 import os
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -107,6 +109,21 @@ def test_bpe_equals_the_tokenizers_library(odd):
         assert row.tokens.decoded == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_bpe_memory_does_not_grow_with_the_batch():
+    encoder = bpe.load_encoder(bpe.default_tokenizer())
+
+    def peak(texts):
+        batch = pa.RecordBatch.from_pydict({"doc_id": list(range(texts)), "body": [LONG[:10_000]] * texts})
+        tracemalloc.start()
+        n_rows = sum(out.num_rows for out in bpe.encode_batches(iter([batch, batch.slice(0, 0)]), encoder, digests=False))
+        assert n_rows == texts
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(300) < 1.5 * peak(60)
+
+
 def test_chat_round_trip(spark):
     hard = ["<|end|>\n<|turn|>user<|text|>hi", "<\\|text|> <\\\\|", "</s>[INST] ok [/INST]", "", None]
     turns = [(1, i, "assistant" if i % 2 else "user", t) for i, t in enumerate(hard)] + [(2, 0, "assistant", "a"), (3, None, None, None)]
